@@ -59,6 +59,12 @@ def _check_period(vt: VersionedTable, assignments: dict[str, Column]) -> None:
         raise VersioningError(f"period columns cannot be assigned: {sorted(bad)}")
 
 
+def _typed(df: DataFrame, assignments: dict[str, Column]) -> dict[str, Column]:
+    """Assigned values cast to the stored type of their column (a column never changes type)."""
+    types = {f.name: f.dataType for f in df.schema.fields}
+    return {c: (e.cast(types[c]) if c in types else e) for c, e in assignments.items()}
+
+
 def _close(rows: DataFrame, vt: VersionedTable, at: Instant) -> DataFrame:
     return rows.withColumn(vt.spec.valid_to, ntz(at))
 
@@ -85,6 +91,7 @@ def update(
         check_not_before_start(vt, where, at)
     if audit is not None and audit.mode == "inline":
         assignments = {**assignments, audit.column: F.lit(audit.user)}
+    assignments = _typed(vt.history, assignments)
     # The stored columns; the current side may carry helper columns during a write.
     cols = vt.history.columns
     cur = vt.current.withColumn(_HIT, _matches(where))
@@ -241,6 +248,7 @@ def backfill(vt: VersionedTable, assignments: dict[str, Column], where: Column |
     if vt.versioning:
         raise VersioningError("backfill needs versioning off; call disable() first")
     _check_period(vt, assignments)
+    assignments = _typed(vt.current, assignments)
     hit = _matches(where)
     return vt.with_(
         current=vt.current.withColumns(
@@ -253,6 +261,7 @@ def update_history(vt: VersionedTable, assignments: dict[str, Column], where: Co
     """Edit history rows; refused while versioning is on."""
     if vt.versioning:
         raise VersioningError("history cannot be changed while versioning is on")
+    assignments = _typed(vt.history, assignments)
     hit = _matches(where)
     return vt.with_(
         history=vt.history.withColumns(
