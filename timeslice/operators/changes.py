@@ -28,7 +28,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from timeslice.operators.scan import Next, Prev, keyed_scan, time_bucket
+from timeslice.operators.scan import Next, Position, Prev, keyed_scan, time_bucket
 from timeslice.spec import VersionSpec, open_end
 from timeslice.table import VersionedTable
 
@@ -166,3 +166,73 @@ def apply_changes(
     result = vt.with_(current=current, history=vt.history.unionByName(closed))
     rejects = invalid.unionByName(early_rejects).unionByName(late_rejects)
     return result, rejects
+
+
+def apply_updates(
+    vt: VersionedTable,
+    changes: DataFrame,
+    ts: str,
+    order: list[str],
+    values: dict[str, tuple[Column, bool]],
+    version_col: str = "version_no",
+    bucket_minutes: int | None = 60,
+) -> tuple[DataFrame, DataFrame]:
+    """Apply update-only changes to a keyed table, numbering the versions.
+
+    ``values`` maps a column to ``(new value, keep_previous_if_null)``.  A change is
+    accepted when its key has a current row and its time is not before that row's
+    start; accepted changes of a key apply in ``[ts] + order`` order.  Each one closes
+    the version before it at ``ts`` and opens a new one; equal times leave zero-length
+    versions.  Columns not in ``values`` keep the loaded row's value.
+
+    One ordered scan per key (see :mod:`timeslice.operators.scan`) yields the version
+    number, the carried values and each version's end together.  Returns (versions with
+    ``origin``, ``version_col`` and every table column; rejected changes with ``reason``).
+    """
+    (key,) = vt.spec.key
+    vf, vto = vt.spec.period
+    cols = vt.current.columns
+    starts = vt.current.select(F.col(key), F.col(vf).alias("__start"))
+    known = changes.join(starts, key, "left")
+    rejected = known.where(F.col("__start").isNull() | (F.col(ts) < F.col("__start"))).select(
+        *changes.columns,
+        F.when(F.col("__start").isNull(), F.lit("unknown item")).otherwise(F.lit("before load")).alias("reason"),
+    )
+    accepted = known.where(F.col(ts) >= F.col("__start"))
+
+    carried = [c for c in cols if c not in (key, vf, vto)]
+    order_cols = ["__t", "__kind"] + [f"__o{i}" for i in range(len(order))]
+    init = vt.current.select(
+        F.col(key),
+        F.col(vf).alias("__t"),
+        F.lit(0).alias("__kind"),
+        *[F.lit(None).cast(changes.schema[c].dataType).alias(f"__o{i}") for i, c in enumerate(order)],
+        *[F.col(c).alias(f"__v_{c}") for c in carried],
+    )
+    upd = accepted.select(
+        F.col(key),
+        F.col(ts).alias("__t"),
+        F.lit(1).alias("__kind"),
+        *[F.col(c).alias(f"__o{i}") for i, c in enumerate(order)],
+        *[
+            (values[c][0] if c in values else F.lit(None)).cast(init.schema[f"__v_{c}"].dataType).alias(f"__v_{c}")
+            for c in carried
+        ],
+    )
+    events = init.unionByName(upd)
+    scans = [Position("__pos"), Next("__next", F.col("__t"))]
+    for c in carried:
+        if c not in values or values[c][1]:
+            scans.append(Prev(f"__c_{c}", F.col(f"__v_{c}"), inclusive=True))
+    bucket = time_bucket("__t", bucket_minutes) if bucket_minutes else None
+    out = keyed_scan(events, [key], order_cols, scans, bucket)
+    picked = {c: (F.col(f"__c_{c}") if c not in values or values[c][1] else F.col(f"__v_{c}")) for c in carried}
+    versions = out.select(
+        F.when(F.col("__next").isNull(), F.lit("current")).otherwise(F.lit("history")).alias("origin"),
+        (F.col("__pos") - 1).cast("long").alias(version_col),
+        F.col(key),
+        *[picked[c].alias(c) for c in carried],
+        F.col("__t").alias(vf),
+        F.coalesce(F.col("__next"), open_end()).alias(vto),
+    )
+    return versions.select("origin", version_col, *cols), rejected
