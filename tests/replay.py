@@ -54,3 +54,38 @@ def replay_customer_changes(current_rows, changes, key, payload, vf="c_valid_fro
                 state[k] = {key: k, **{p: c[p] for p in payload}, vf: t, vto: OPEN_END}
     out = [("current", r) for r in state.values()] + [("history", r) for r in history]
     return out, rejected
+
+
+def replay_customer_stream(current_rows, changes, key, payload, vf="c_valid_from", vto="c_valid_to"):
+    """Arrival-order replay with the late rule; returns (stored rows with origin, rejected ids)."""
+    state = {r[key]: dict(r) for r in current_rows}
+    hist_end, last_ts, history, rejected = {}, {}, [], {}
+    seen = set()
+    for c in sorted(changes, key=lambda c: (c["ingested_at"], c["change_id"])):
+        if c["change_id"] in seen:
+            continue
+        seen.add(c["change_id"])
+        k, t = c[key], c["change_ts"]
+        op = c["op"].strip().upper() if c["op"] is not None else None
+        cur = state.get(k)
+        if op not in ("I", "U", "D"):
+            rejected[c["change_id"]] = "invalid"
+        elif k in last_ts and t < last_ts[k]:
+            rejected[c["change_id"]] = "late"
+        elif op in ("U", "D") and (cur is None or t < cur[vf]):
+            rejected[c["change_id"]] = "no row or before start"
+        elif op == "I" and (cur is not None or (k in hist_end and t < hist_end[k])):
+            rejected[c["change_id"]] = "insert refused"
+        else:
+            if op in ("U", "D"):
+                old = dict(cur)
+                old[vto] = t
+                history.append(old)
+                hist_end[k] = max(hist_end.get(k, t), t)
+            if op == "D":
+                del state[k]
+            else:
+                state[k] = {key: k, **{p: c[p] for p in payload}, vf: t, vto: OPEN_END}
+            last_ts[k] = t
+    out = [("current", r) for r in state.values()] + [("history", r) for r in history]
+    return out, rejected
