@@ -89,3 +89,45 @@ def replay_customer_stream(current_rows, changes, key, payload, vf="c_valid_from
             last_ts[k] = t
     out = [("current", r) for r in state.values()] + [("history", r) for r in history]
     return out, rejected
+
+
+def counter(b):
+    return int.from_bytes(bytes(b), "big") if b is not None else None
+
+
+def replay_production_stream(line_rows, changes):
+    """Arrival-order replay of status updates; returns (versions, rejects {change_id: reason})."""
+    items = {}
+    for r in line_rows:
+        items[r["production_id"]] = {
+            "version_no": 0, "production_date": r["production_date"], "station": r["production_station_id"],
+            "employee": r["production_employee_id"], "status": counter(r["production_status_id"]),
+            "valid_from": r["valid_from"], "load_from": r["valid_from"], "last_ts": None,
+        }
+    history, rejects, seen = [], {}, set()
+    for c in sorted(changes, key=lambda c: (c["ingested_at"], c["change_id"])):
+        if c["change_id"] in seen:
+            continue
+        seen.add(c["change_id"])
+        it = items.get(c["production_id"])
+        t = c["change_ts"]
+        if it is None:
+            rejects[c["change_id"]] = "unknown item"
+            continue
+        if t < it["load_from"]:
+            rejects[c["change_id"]] = "before load"
+            continue
+        if it["last_ts"] is not None and t < it["last_ts"]:
+            rejects[c["change_id"]] = "late"
+            continue
+        history.append((c["production_id"], it["version_no"], "history", it["production_date"], it["station"],
+                        it["employee"], it["status"], it["valid_from"], t))
+        it["version_no"] += 1
+        if c["production_station_id"] is not None:
+            it["station"] = c["production_station_id"]
+        it["status"] = counter(c["production_status_id"])
+        it["valid_from"] = t
+        it["last_ts"] = t
+    current = [(k, it["version_no"], "current", it["production_date"], it["station"], it["employee"],
+                it["status"], it["valid_from"], OPEN_END) for k, it in items.items()]
+    return current + history, rejects

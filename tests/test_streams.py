@@ -70,3 +70,59 @@ def test_customer_stream_matches_arrival_replay_and_restarts(spark, sf001):
     store = cs.run_customer_stream(spark, src, accepted, root)
     assert _counter(cs.stored_rows(store)) == want
     assert {r.change_id for r in cs.rejected_changes(store).collect()} == set(rejected)
+
+
+def test_production_stream_matches_arrival_replay_and_restarts(spark, sf001):
+    from tests.replay import replay_production_stream
+    from timeslice.streaming import production_stream as ps
+
+    line = spark.read.parquet(f"{sf001}/production_line.parquet")
+    changes = spark.read.parquet(f"{sf001}/production_changes.parquet")
+    versions, rejects = replay_production_stream(
+        [r.asDict() for r in line.collect()], [r.asDict() for r in changes.collect()]
+    )
+    want = Counter(tuple(norm(v) for v in r) for r in versions)
+
+    assert _counter(ps.production_change_stream(spark, sf001)) == want
+    got_rejects = {r.change_id: r.reason for r in ps.production_stream_rejects(spark, sf001).collect()}
+    assert got_rejects == rejects
+
+    _, paths = _split_source(spark, sf001, "production_changes", 5)
+    dest = tempfile.mkdtemp(prefix="stream-in-")
+    root = tempfile.mkdtemp(prefix="stream-out-")
+    _stage(spark, paths[:3], dest)
+    src = spark.readStream.format("parquet").schema(ps.CHANGES_SCHEMA).option("maxFilesPerTrigger", 1).load(dest)
+    ps.run_production_stream(spark, src, line, root)
+    _stage(spark, paths[3:], dest)
+    src = spark.readStream.format("parquet").schema(ps.CHANGES_SCHEMA).option("maxFilesPerTrigger", 1).load(dest)
+    store = ps.run_production_stream(spark, src, line, root)
+    assert _counter(ps.stored_versions(store)) == want
+    assert {r.change_id: r.reason for r in ps.stored_rejects(store).collect()} == rejects
+
+
+def test_log_stream_equals_batch_shred_and_restarts(spark, sf001):
+    from timeslice.plans import eventlog
+    from timeslice.streaming import eventlog_stream as es
+
+    want = _counter(eventlog.xevent_shred(spark, sf001).select(*es.EVENT_COLUMNS))
+    assert _counter(es.xevent_stream_ingest(spark, sf001)) == want
+
+    logs = spark.read.parquet(f"{sf001}/xevent_logs.parquet")
+    src_dir = tempfile.mkdtemp(prefix="logs-src-")
+    paths = []
+    rows = logs.orderBy("captured_at", "log_id").collect()
+    # The last part repeats the first logs: a log exported again must add nothing.
+    chunks = [rows[:15], rows[15:30], rows[30:] + rows[:5]]
+    for i, chunk in enumerate(chunks):
+        p = os.path.join(src_dir, f"part{i}")
+        spark.createDataFrame(chunk, logs.schema).coalesce(1).write.parquet(p)
+        paths.append(p)
+    dest = tempfile.mkdtemp(prefix="logs-in-")
+    root = tempfile.mkdtemp(prefix="logs-out-")
+    _stage(spark, paths[:1], dest)
+    src = spark.readStream.format("parquet").schema(es.LOGS_SCHEMA).option("maxFilesPerTrigger", 1).load(dest)
+    es.run_log_stream(spark, src, root)
+    _stage(spark, paths[1:], dest)
+    src = spark.readStream.format("parquet").schema(es.LOGS_SCHEMA).option("maxFilesPerTrigger", 1).load(dest)
+    store = es.run_log_stream(spark, src, root)
+    assert _counter(es.stored_events(store)) == want

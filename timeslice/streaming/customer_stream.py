@@ -140,7 +140,7 @@ class CustomerVersioner:
 def start_store(spark: SparkSession, root: str, initial_current: DataFrame) -> BatchStore:
     """Create the store with the initial current rows as batch -1 (once per store)."""
     store = BatchStore(spark, root)
-    if not _exists(spark, store.path("output")):
+    if not store.exists("output"):
         base = initial_current.select(
             F.lit(STATE).alias("kind"),
             *CUSTOMER_COLUMNS[:-1],
@@ -152,14 +152,6 @@ def start_store(spark: SparkSession, root: str, initial_current: DataFrame) -> B
     return store
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.parquet(path).limit(0).collect()
-        return True
-    except Exception:
-        return False
-
-
 def change_source(spark: SparkSession, folder: str, table: str, schema: StructType, max_files: int | None = None) -> DataFrame:
     """A change log read as a stream of Parquet files with a fixed schema."""
     reader = spark.readStream.format("parquet").schema(schema).option("pathGlobFilter", f"{table}.parquet")

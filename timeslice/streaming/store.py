@@ -10,6 +10,7 @@ exactly-once results across stops and restarts.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
@@ -40,6 +41,14 @@ class BatchStore:
             .parquet(self.path(name))
         )
 
+    def exists(self, name: str) -> bool:
+        """Whether the table has been written at least once (a restart finds it)."""
+        try:
+            self.spark.read.parquet(self.path(name))
+            return True
+        except AnalysisException:
+            return False
+
     def create(self, name: str, schema: StructType) -> None:
         """Create an empty table so that reads before the first batch succeed."""
         self.write(self.spark.createDataFrame([], schema), name, -1)
