@@ -24,7 +24,6 @@ The work per batch and key is bounded by the micro-batch size, which the source'
 
 from __future__ import annotations
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -34,6 +33,7 @@ from timeslice.plans.common import customer_current
 from timeslice.sources.tables import new_run_folder
 from timeslice.spec import CUSTOMER_COLUMNS, CUSTOMER_PAYLOAD, CUSTOMERS, open_end
 from timeslice.streaming.arrow import arrow_schema, flat_schema
+from timeslice.streaming.key_replay import key_replayer
 from timeslice.streaming.store import BATCH, BatchStore
 
 CHANGES_SCHEMA = flat_schema(
@@ -49,61 +49,9 @@ OUTPUT_SCHEMA = flat_schema(
     " last_ts timestamp_ntz, hist_end timestamp_ntz, change_id bigint, op string,"
     " change_ts timestamp_ntz, seq int, changed_by string, ingested_at timestamp_ntz, reason string"
 )
-_ARROW_OUTPUT = arrow_schema(OUTPUT_SCHEMA)
 STATE, HISTORY, REJECT, SEEN = "state", "history", "reject", "seen"
 
 
-def _replay_key(key, changes: pa.Table, state: pa.Table) -> pa.Table:
-    """Apply one key's changes in arrival order to its stored state."""
-    out = []
-    st = state.to_pylist()
-    cur = st[0] if st else None
-    alive = bool(cur and cur["alive"])
-    image = {c: cur[c] for c in CUSTOMER_PAYLOAD} if alive else None
-    start = cur["c_valid_from"] if alive else None
-    last_ts = cur["last_ts"] if cur else None
-    hist_end = cur["hist_end"] if cur else None
-    k = key[0]
-    touched = False
-    rows = sorted(changes.to_pylist(), key=lambda r: (r["ingested_at"], r["change_id"]))
-    for ch in rows:
-        out.append({"kind": SEEN, "change_id": ch["change_id"]})
-        op = ch["op"].strip().upper() if ch["op"] is not None else None
-        t = ch["change_ts"]
-        reason = None
-        if op not in ("I", "U", "D"):
-            reason = "invalid change kind"
-        elif last_ts is not None and t < last_ts:
-            reason = "late: before the latest accepted change of the key"
-        elif op in ("U", "D") and not alive:
-            reason = "no current row"
-        elif op in ("U", "D") and t < start:
-            reason = "stamped before the current row's start"
-        elif op == "I" and alive:
-            reason = "insert of an existing key"
-        elif op == "I" and hist_end is not None and t < hist_end:
-            reason = "insert stamped before the key's latest history end"
-        if reason is not None:
-            out.append({**{c: ch[c] for c in CHANGES_SCHEMA.names}, "kind": REJECT, "reason": reason})
-            continue
-        touched = True
-        if op in ("U", "D"):
-            out.append({"kind": HISTORY, "c_custkey": k, **image, "c_valid_from": start, "c_valid_to": t})
-            hist_end = t if hist_end is None or t > hist_end else hist_end
-        if op == "D":
-            alive, image, start = False, None, None
-        else:
-            alive, image, start = True, {c: ch[c] for c in CUSTOMER_PAYLOAD}, t
-        last_ts = t
-    if touched:
-        snap = {"kind": STATE, "c_custkey": k, "alive": alive, "last_ts": last_ts, "hist_end": hist_end}
-        if alive:
-            snap.update(image)
-            snap["c_valid_from"] = start
-        out.append(snap)
-    return pa.Table.from_pylist(out, schema=_ARROW_OUTPUT)
-
-
 def _latest_state(output: DataFrame) -> DataFrame:
     """The newest state snapshot of each key (one row per key)."""
     w = Window.partitionBy("c_custkey").orderBy(F.desc(BATCH))
@@ -129,10 +77,11 @@ class CustomerVersioner:
         changes = batch.dropDuplicates(["change_id"]).join(seen, "change_id", "left_anti")
         keys = changes.select("c_custkey").distinct()
         state = _latest_state(before.join(keys, "c_custkey", "left_semi")).drop(BATCH)
+        replay = key_replayer(CHANGES_SCHEMA.names, CUSTOMER_PAYLOAD, arrow_schema(OUTPUT_SCHEMA))
         out = (
             changes.groupBy("c_custkey")
             .cogroup(state.groupBy("c_custkey"))
-            .applyInArrow(_replay_key, OUTPUT_SCHEMA)
+            .applyInArrow(replay, OUTPUT_SCHEMA)
         )
         store.write(out, "output", batch_id)
 
