@@ -29,12 +29,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from timeslice.operators.scan import Next, Position, Prev, keyed_scan, time_bucket
+from timeslice.sources.tables import shared_root
 from timeslice.spec import VersionSpec, open_end
 from timeslice.table import VersionedTable
 
 INSERT, UPDATE, DELETE = "I", "U", "D"
 
 
+def _materialize(df: DataFrame, enabled: bool) -> DataFrame:
+    """Write ``df`` once to the shared checkpoint folder and continue from there."""
+    if not enabled:
+        return df
+    shared_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def from_changes(
     log: DataFrame,
     spec: VersionSpec,
@@ -81,6 +90,7 @@ def apply_changes(
     ts: str,
     order: list[str],
     bucket_minutes: int | None = 60,
+    materialize: bool = True,
 ) -> tuple[VersionedTable, DataFrame]:
     """Apply a log of I/U/D changes as if run one by one; return (table, rejects).
 
@@ -88,6 +98,10 @@ def apply_changes(
     for every non-period column of the table.  ``op`` must evaluate to 'I', 'U' or 'D';
     anything else is rejected as an invalid kind.  Rejects keep the change columns and
     add ``reason``.  Current rows are assumed unique per key.
+
+    With ``materialize`` the output of each scan is checkpointed to the shared
+    checkpoint folder: the rejects, the current side and the history side all read it
+    instead of recomputing the scans, and the lineage is cut.
     """
     (key,) = vt.spec.key
     vf, vto = vt.spec.period
@@ -142,7 +156,7 @@ def apply_changes(
     setter = (
         F.when(F.col("__op").isin("S", INSERT), F.lit("E")).when(F.col("__op") == DELETE, F.lit("N"))
     )
-    events = keyed_scan(events, [key], order_cols, [Prev("__state", setter)], bucket)
+    events = _materialize(keyed_scan(events, [key], order_cols, [Prev("__state", setter)], bucket), materialize)
     exists = F.coalesce(F.col("__state"), F.lit("N")) == "E"
     accepted = (F.col("__op") == "S") | F.when(F.col("__op") == INSERT, ~exists).otherwise(exists)
     late_rejects = events.where(~accepted).select(
@@ -161,6 +175,7 @@ def apply_changes(
         F.coalesce(F.col("__next"), open_end()).alias(vto),
         F.col("__next").isNull().alias("__current"),
     )
+    versions = _materialize(versions, materialize)
     current = versions.where(F.col("__current")).select(*cols)
     closed = versions.where(~F.col("__current")).select(*cols)
     result = vt.with_(current=current, history=vt.history.unionByName(closed))
@@ -176,6 +191,7 @@ def apply_updates(
     values: dict[str, tuple[Column, bool]],
     version_col: str = "version_no",
     bucket_minutes: int | None = 60,
+    materialize: bool = True,
 ) -> tuple[DataFrame, DataFrame]:
     """Apply update-only changes to a keyed table, numbering the versions.
 
@@ -235,4 +251,4 @@ def apply_updates(
         F.col("__t").alias(vf),
         F.coalesce(F.col("__next"), open_end()).alias(vto),
     )
-    return versions.select("origin", version_col, *cols), rejected
+    return _materialize(versions.select("origin", version_col, *cols), materialize), rejected

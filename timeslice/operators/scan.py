@@ -106,8 +106,11 @@ def keyed_scan(
     if bucket is None:
         return _local(d, keys, order, scans, values, carries=None).drop(*values.values())
 
-    b = "__scan_bucket"
-    d = d.withColumn(b, bucket)
+    # One shuffle of the rows on (key, bucket); the summary, the join back and the local
+    # window all reuse it.  The key is wrapped in a struct so that NULL keys group and
+    # join like any other value.
+    k, b = "__scan_key", "__scan_bucket"
+    d = d.withColumn(k, F.struct(*[F.col(c) for c in keys])).withColumn(b, bucket).repartition(k, b)
     order_cols = [F.col(c) for c in order]
 
     aggs = []
@@ -125,9 +128,9 @@ def keyed_scan(
             aggs.append(F.max(v).alias(f"__scan_s{i}"))
         elif isinstance(s, Position):
             aggs.append(F.sum(F.when(v, 1).otherwise(0)).cast("long").alias(f"__scan_s{i}"))
-    summary = d.groupBy(*keys, b).agg(*aggs)
+    summary = d.groupBy(k, b).agg(*aggs)
 
-    wk = Window.partitionBy(*keys).orderBy(b)
+    wk = Window.partitionBy(k).orderBy(b)
     before = wk.rowsBetween(Window.unboundedPreceding, -1)
     after = wk.rowsBetween(1, Window.unboundedFollowing)
     carried = []
@@ -142,21 +145,12 @@ def keyed_scan(
         else:
             c = F.sum(src).over(before)
         carried.append(c.alias(f"__scan_c{i}"))
-    key_alias = {k: f"__scan_k{j}" for j, k in enumerate(keys)}
-    summary = summary.select(
-        *[F.col(k).alias(key_alias[k]) for k in keys], F.col(b).alias("__scan_b2"), *carried
-    )
-
-    cond = None
-    for k in keys:
-        c = d[k].eqNullSafe(summary[key_alias[k]])
-        cond = c if cond is None else cond & c
-    cond = cond & d[b].eqNullSafe(summary["__scan_b2"])
-    joined = d.join(summary, cond, "inner").drop(*key_alias.values(), "__scan_b2")
+    summary = summary.select(k, b, *carried)
 
+    joined = d.join(summary, [k, b], "inner")
     carries = {i: f"__scan_c{i}" for i in range(len(scans))}
-    out = _local(joined, keys + [b], order, scans, values, carries)
-    return out.drop(b, *values.values(), *carries.values())
+    out = _local(joined, [k, b], order, scans, values, carries)
+    return out.drop(k, b, *values.values(), *carries.values())
 
 
 def _local(d, part_keys, order, scans, values, carries):
