@@ -29,19 +29,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from timeslice.operators.scan import Next, Position, Prev, keyed_scan, time_bucket
-from timeslice.sources.tables import shared_root
-from timeslice.spec import VersionSpec, open_end
+from timeslice.sources.tables import materialize
+from timeslice.spec import VersionSpec, ntz, open_end
 from timeslice.table import VersionedTable
 
 INSERT, UPDATE, DELETE = "I", "U", "D"
 
 
 def _materialize(df: DataFrame, enabled: bool) -> DataFrame:
-    """Write ``df`` once to the shared checkpoint folder and continue from there."""
-    if not enabled:
-        return df
-    shared_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """Write ``df`` once to the shared folder and continue from the stored table."""
+    return materialize(df, "scan") if enabled else df
 
 
 def from_changes(
@@ -99,9 +96,9 @@ def apply_changes(
     anything else is rejected as an invalid kind.  Rejects keep the change columns and
     add ``reason``.  Current rows are assumed unique per key.
 
-    With ``materialize`` the output of each scan is checkpointed to the shared
-    checkpoint folder: the rejects, the current side and the history side all read it
-    instead of recomputing the scans, and the lineage is cut.
+    With ``materialize`` the output of each scan is stored once in the shared folder:
+    the rejects, the current side and the history side all read it instead of
+    recomputing the scans, and the lineage is cut.
     """
     (key,) = vt.spec.key
     vf, vto = vt.spec.period
@@ -252,3 +249,68 @@ def apply_updates(
         F.coalesce(F.col("__next"), open_end()).alias(vto),
     )
     return _materialize(versions.select("origin", version_col, *cols), materialize), rejected
+
+
+def snapshot_from_changes(
+    log: DataFrame,
+    key: str,
+    ts: str,
+    order: list[str],
+    is_delete: Column,
+    payload: dict[str, Column],
+    t,
+) -> DataFrame:
+    """Rows of an upsert/delete log's table as of ``t``, without building every version.
+
+    The version valid at ``t`` is the one opened by the key's latest change at or before
+    ``t`` (in ``[ts] + order`` order), unless that change is a delete.  That is one
+    aggregation per key, combined map-side, with the time filter pushed into the scan;
+    it equals ``from_changes(..).as_of(t)``.
+    """
+    tt = ntz(t)
+    ordering = F.struct(F.col(ts), *[F.col(c) for c in order])
+    image = F.struct(F.coalesce(is_delete, F.lit(False)).alias("__del"), *[e.alias(n) for n, e in payload.items()])
+    latest = log.where(F.col(ts) <= tt).groupBy(key).agg(F.max_by(image, ordering).alias("__s"))
+    return latest.where(~F.col("__s.__del")).select(key, *[F.col(f"__s.{n}").alias(n) for n in payload])
+
+
+def snapshot_updates_at(
+    vt: VersionedTable,
+    changes: DataFrame,
+    ts: str,
+    order: list[str],
+    values: dict[str, tuple[Column, bool]],
+    t,
+) -> DataFrame:
+    """The keyed table at ``t`` after update-only changes, without building every version.
+
+    Same acceptance as :func:`apply_updates` (key exists, not before the row's start).
+    Per key: the latest accepted change at or before ``t`` gives each value; a value that
+    keeps its previous one when NULL takes the latest non-NULL one instead.  Keys whose
+    row starts after ``t`` have no state.  One aggregation and one join on the key.
+    """
+    (key,) = vt.spec.key
+    vf, vto = vt.spec.period
+    tt = ntz(t)
+    starts = vt.current.select(F.col(key), F.col(vf).alias("__start"))
+    accepted = (
+        changes.where(F.col(ts) <= tt)
+        .join(starts, key, "inner")
+        .where(F.col(ts) >= F.col("__start"))
+    )
+    ordering = F.struct(F.col(ts), *[F.col(c) for c in order])
+    aggs = [F.max(F.col(ts)).alias("__last_ts")]
+    for c, (expr, keep) in values.items():
+        when = F.when(expr.isNotNull(), ordering) if keep else ordering
+        aggs.append(F.max_by(expr, when).alias(f"__new_{c}"))
+    latest = accepted.groupBy(key).agg(*aggs)
+    base = vt.current.where((F.col(vf) <= tt) & (F.col(vto) > tt))
+    out = base.join(latest, key, "left")
+    return out.select(
+        *[
+            F.coalesce(F.col(f"__new_{c}"), F.col(c)).alias(c) if c in values else F.col(c)
+            for c in vt.current.columns
+            if c != vf and c != vto
+        ],
+        F.coalesce(F.col("__last_ts"), F.col(vf)).alias(vf),
+    )

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from timeslice.operators.scan import Next, RunningMax, keyed_scan, time_bucket
-from timeslice.sources.tables import shared_root
+from timeslice.sources.tables import materialize
 from timeslice.spec import VersionSpec, ntz
 from timeslice.table import Instant, VersionedTable
 
@@ -146,8 +146,7 @@ def adopt(
     cur = current.dropDuplicates()
     his = stitch(drop_invalid(history.dropDuplicates(), spec), spec, bucket_minutes)
     # The stitched history feeds the alignment, the checks and the output: store it once.
-    shared_root(spark)
-    his = his.checkpoint(eager=True)
+    his = materialize(his, "stitched_history")
     cur = align_current(cur, his, spec)
     t = ntz(now)
     cur_bad = cur.groupBy(key).agg(

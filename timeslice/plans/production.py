@@ -2,7 +2,9 @@
 
 The production line is a keyed table whose status counter advances through a high
 volume of small updates (``production_changes``).  ``production_versions`` turns the
-whole update log into versions in one batch; the reports read those versions.
+whole update log into versions in one batch; reports over many instants read those
+versions, and reports at one instant read ``production_state_at`` instead, which needs
+only the updates up to that instant.
 """
 
 from __future__ import annotations
@@ -11,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from timeslice.functions.scalars import counter_to_long, long_to_counter
-from timeslice.operators.changes import apply_updates
+from timeslice.operators.changes import apply_updates, snapshot_updates_at
 from timeslice.plans.common import distinct_changes as _distinct_changes
 from timeslice.sources.pairs import save_table
 from timeslice.sources.tables import new_run_folder, read_table
@@ -24,6 +26,14 @@ DIFF_FROM, DIFF_TO = "2025-10-10 00:00:00", "2025-10-20 00:00:00"
 SERIES_DAYS = ("2025-10-06", "2025-11-05")
 SAMPLE_SEED = 42
 
+def update_values() -> dict:
+    """How an update changes an item: the status always, the station only when given."""
+    return {
+        "production_status_id": (counter_to_long("production_status_id"), False),
+        "production_station_id": (F.col("production_station_id"), True),
+    }
+
+
 VERSION_COLUMNS = [
     "production_id",
     "version_no",
@@ -69,16 +79,7 @@ def production_versions(spark: SparkSession, folder: str) -> tuple[DataFrame, Da
     """
     vt = production_line(spark, folder)
     changes = _distinct_changes(spark, folder, "production_changes")
-    versions, rejected = apply_updates(
-        vt,
-        changes,
-        "change_ts",
-        ["seq", "change_id"],
-        {
-            "production_status_id": (counter_to_long("production_status_id"), False),
-            "production_station_id": (F.col("production_station_id"), True),
-        },
-    )
+    versions, rejected = apply_updates(vt, changes, "change_ts", ["seq", "change_id"], update_values())
     return versions.select(*VERSION_COLUMNS), rejected
 
 
@@ -91,16 +92,17 @@ def production_change_apply(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(versions.schema).parquet(f"{run}/versions").select(*VERSION_COLUMNS)
 
 
-def _state_at(versions: DataFrame, t: str) -> DataFrame:
-    tt = ntz(t)
-    return versions.where((F.col("valid_from") <= tt) & (F.col("valid_to") > tt))
+def production_state_at(spark: SparkSession, folder: str, t: str) -> DataFrame:
+    """Each item's state at ``t``: its latest accepted update up to ``t`` (no full versioning)."""
+    vt = production_line(spark, folder)
+    changes = _distinct_changes(spark, folder, "production_changes")
+    return snapshot_updates_at(vt, changes, "change_ts", ["seq", "change_id"], update_values(), t)
 
 
 def station_load_as_of(spark: SparkSession, folder: str) -> DataFrame:
     """Items and average status per station as the line stood at one past instant."""
-    versions, _ = production_versions(spark, folder)
     return (
-        _state_at(versions, STATION_INSTANT)
+        production_state_at(spark, folder, STATION_INSTANT)
         .groupBy("production_station_id")
         .agg(F.count(F.lit(1)).alias("items"), F.avg("production_status_id").cast("double").alias("avg_status"))
     )
@@ -108,10 +110,9 @@ def station_load_as_of(spark: SparkSession, folder: str) -> DataFrame:
 
 def snapshot_diff(spark: SparkSession, folder: str) -> DataFrame:
     """Items that changed, appeared or vanished between two instants, with both states."""
-    versions, _ = production_versions(spark, folder)
     cols = ["production_id", "production_status_id", "production_station_id"]
-    before = _state_at(versions, DIFF_FROM).select(*cols).toDF("production_id", "status_before", "station_before")
-    after = _state_at(versions, DIFF_TO).select(*cols).toDF("production_id", "status_after", "station_after")
+    before = production_state_at(spark, folder, DIFF_FROM).select(*cols).toDF("production_id", "status_before", "station_before")
+    after = production_state_at(spark, folder, DIFF_TO).select(*cols).toDF("production_id", "status_after", "station_after")
     j = before.join(after, "production_id", "full")
     change = (
         F.when(F.col("status_before").isNull(), F.lit("added"))

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from timeslice.operators import writes as w
-from timeslice.operators.changes import from_changes
+from timeslice.operators.changes import from_changes, snapshot_from_changes
 from timeslice.operators.schema import add_period as _add_period
 from timeslice.sources.tables import read_table
 from timeslice.spec import VersionSpec, ntz, open_end
@@ -37,8 +37,22 @@ def user_versions(spark: SparkSession, folder: str) -> VersionedTable:
 
 
 def segment_snapshot_report(spark: SparkSession, folder: str) -> DataFrame:
-    """Active users at 2024-01-15 and their total amount, per customer market segment."""
-    snapshot = user_versions(spark, folder).as_of(SNAPSHOT_INSTANT).select("user_id", "amount")
+    """Active users at 2024-01-15 and their total amount, per customer market segment.
+
+    The snapshot is each user's latest change at or before the instant (one map-side
+    combined aggregation over the events up to then), which equals the as-of read of
+    the versions built by :func:`user_versions` without building them.
+    """
+    events = read_table(spark, folder, "events")
+    snapshot = snapshot_from_changes(
+        events,
+        "user_id",
+        "ts",
+        ["event_id"],
+        F.col("event_type") == "error",
+        {"amount": F.col("value").cast("decimal(19,4)")},
+        SNAPSHOT_INSTANT,
+    )
     customers = read_table(spark, folder, "customer").select("c_custkey", "c_mktsegment")
     joined = snapshot.join(customers, snapshot["user_id"] == customers["c_custkey"], "inner")
     return joined.groupBy("c_mktsegment").agg(

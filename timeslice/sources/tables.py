@@ -60,3 +60,17 @@ def store(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` to a new folder and return the stored table read back."""
     write_parquet(df, path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def materialize(df: DataFrame, label: str) -> DataFrame:
+    """Compute ``df`` once into a Parquet table in the shared folder and read it back.
+
+    Used where one intermediate result feeds several consumers: they read the table
+    instead of recomputing its plan, and the lineage is cut, so a lost executor costs a
+    re-read rather than a recomputation.  (An eager ``checkpoint()`` would run the plan
+    twice unless cached.)
+    """
+    spark = df.sparkSession
+    path = new_run_folder(spark, label)
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
