@@ -182,7 +182,7 @@ def adopt(
 def chain_walk(
     history: DataFrame,
     spec: VersionSpec,
-    checkpoint_every: int = 4,
+    checkpoint_every: int = 8,
 ) -> DataFrame:
     """Follow each key's periods from its earliest start along exact end-to-start links.
 
@@ -190,8 +190,9 @@ def chain_walk(
     the smallest start; a period links to every period starting where it ends.  The walk
     is a breadth-first search run as repeated joins of the newly reached periods with
     all periods on (key, start), with no depth limit: it stops when a round reaches
-    nothing new.  Every round's work is proportional to the new frontier; the reached
-    set is checkpointed every few rounds to keep the plan short.
+    nothing new, so the number of rounds is the longest chain.  The periods and each
+    round's frontier are stored as tables, and the reached set is compacted into one
+    table every few rounds, so every round's plan stays short.
 
     Returns one row per key: reached periods, the largest end among them and whether
     every period of the key was reached.
@@ -199,23 +200,23 @@ def chain_walk(
     (key,) = spec.key
     vf, vto = spec.period
     periods = history.where(F.col(vf) < F.col(vto)).select(key, vf, vto).distinct()
+    periods = materialize(periods, "chain_periods")
     first = periods.groupBy(key).agg(F.min(vf).alias(vf))
-    reached = periods.join(first, [key, vf], "left_semi")
+    reached = materialize(periods.join(first, [key, vf], "left_semi"), "chain_reached")
     frontier = reached
     rounds = 0
     while True:
         rounds += 1
         ends = frontier.select(key, F.col(vto).alias(vf)).distinct()
-        new = periods.join(ends, [key, vf], "left_semi").join(reached, [key, vf, vto], "left_anti")
-        if rounds % checkpoint_every == 0:
-            new = new.checkpoint()
-        else:
-            new = new.cache()
+        new = materialize(
+            periods.join(ends, [key, vf], "left_semi").join(reached, [key, vf, vto], "left_anti"),
+            "chain_frontier",
+        )
         if new.isEmpty():
             break
         reached = reached.unionByName(new)
         if rounds % checkpoint_every == 0:
-            reached = reached.checkpoint()
+            reached = materialize(reached, "chain_reached")
         frontier = new
     totals = periods.groupBy(key).agg(F.count(F.lit(1)).alias("__total"))
     return (

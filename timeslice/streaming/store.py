@@ -33,11 +33,17 @@ class BatchStore:
         return f"{self.root}/_checkpoint"
 
     def write(self, df: DataFrame, name: str, batch_id: int) -> None:
+        """Replace batch ``batch_id`` of table ``name`` with ``df``.
+
+        Rows are also partitioned by their ``kind`` column when they have one, so readers
+        of one kind (state, processed ids) skip the files of the others.
+        """
+        parts = [BATCH] + (["kind"] if "kind" in df.columns else [])
         (
             df.withColumn(BATCH, F.lit(batch_id).cast("int"))
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(BATCH)
+            .partitionBy(*parts)
             .parquet(self.path(name))
         )
 
@@ -54,8 +60,12 @@ class BatchStore:
         self.write(self.spark.createDataFrame([], schema), name, -1)
 
     def read(self, name: str, schema: StructType, before: int | None = None) -> DataFrame:
-        full = StructType(list(schema.fields) + [StructField(BATCH, IntegerType())])
-        df = self.spark.read.schema(full).parquet(self.path(name))
+        fields = [f for f in schema.fields if f.name != "kind"]
+        parts = [StructField(BATCH, IntegerType())]
+        if "kind" in schema.names:
+            parts.append(schema["kind"])
+        df = self.spark.read.schema(StructType(fields + parts)).parquet(self.path(name))
+        df = df.select(*schema.names, BATCH)
         if before is not None:
             df = df.where(F.col(BATCH) < before)
         return df
