@@ -7,6 +7,7 @@ import pytest
 from tests.oracle import assert_same
 
 MODULES = [
+    "timeslice.plans.customer_audit",
     "timeslice.plans.customer_reads",
     "timeslice.plans.customer_writes",
     "timeslice.plans.customer_schema",
