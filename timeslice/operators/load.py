@@ -36,3 +36,26 @@ def split_load(df: DataFrame, spec: VersionSpec) -> tuple[DataFrame, DataFrame]:
     accepted = judged.where(F.col("reason").isNull()).select(*df.columns)
     rejected = judged.where(F.col("reason").isNotNull()).select(*df.columns, "reason")
     return accepted, rejected
+
+
+def create(df: DataFrame, spec: VersionSpec, at, columns: dict | None = None) -> "VersionedTable":
+    """Declare a versioned table and bulk-load ``df`` into it at time ``at``.
+
+    ``columns`` maps every column of the new table to its Spark type; columns missing
+    from ``df`` load as NULL and the others are cast.  Rows start at ``at`` and stay
+    open; history starts empty with the same columns.
+    """
+    from timeslice.spec import ntz
+    from timeslice.table import VersionedTable
+
+    vf, vto = spec.period
+    if columns is not None:
+        df = df.select(
+            *[
+                (F.col(c) if c in df.columns else F.lit(None)).cast(t).alias(c)
+                for c, t in columns.items()
+                if c not in (vf, vto)
+            ]
+        )
+    current = df.withColumns({vf: ntz(at), vto: open_end()})
+    return VersionedTable(current, current.where(F.lit(False)), spec)

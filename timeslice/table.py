@@ -226,11 +226,16 @@ class VersionedTable:
         where: Column | None = None,
         seed: int = 42,
         include_hidden: bool = False,
+        form: str = "all",
+        at: Instant | None = None,
+        between: tuple[Instant, Instant] | None = None,
     ) -> DataFrame:
         """Versions of a repeatable sample of ``n`` current keys meeting ``where``.
 
         Keys are ranked by the MD5 of ``'<seed>:<key>'``: a repeatable pseudo-random
         order that any engine can reproduce.  Only the ``n`` chosen keys are broadcast.
+        ``form`` picks the read: ``"all"`` versions, ``"as_of"`` (with ``at``),
+        ``"from_to"`` or ``"contained_in"`` (with ``between``).
         """
         self._require_history_access()
         (key,) = self.spec.key
@@ -243,10 +248,31 @@ class VersionedTable:
             .limit(n)
             .select(key)
         )
+        if form == "all":
+            cond = None
+        elif form == "as_of":
+            cond = self._as_of_cond(at)
+        elif form == "from_to":
+            cond = (F.col(self.spec.valid_from) < ntz(between[1])) & (F.col(self.spec.valid_to) > ntz(between[0]))
+        elif form == "contained_in":
+            cond = (F.col(self.spec.valid_from) >= ntz(between[0])) & (F.col(self.spec.valid_to) <= ntz(between[1]))
+        else:
+            raise ValueError(f"unknown form {form!r}")
         return self._finish(
-            self._versions(None).join(F.broadcast(picked), [key], "left_semi"), include_hidden
+            self._versions(cond).join(F.broadcast(picked), [key], "left_semi"), include_hidden
         )
 
+    # ------------------------------------------------------------------ views
+    def create_temp_views(self, name: str) -> None:
+        """Register ``<name>_current``, ``<name>_history`` and ``<name>_versions`` for SQL.
+
+        The views carry the table's policies (row filter, masks, hidden period), so SQL
+        users read the same rows as the DataFrame reads.
+        """
+        self.current_rows().createOrReplaceTempView(f"{name}_current")
+        self.history_rows().createOrReplaceTempView(f"{name}_history")
+        self.all_versions().createOrReplaceTempView(f"{name}_versions")
+
     # ------------------------------------------------------------------ lookups
     def lookup(self, key_value, t: Instant) -> DataFrame:
         """Inline table function: rows as of ``t`` for one key, or all keys when ``None``.
