@@ -84,6 +84,21 @@ def save_clustered_history(spark: SparkSession, folder: str) -> DataFrame:
     return load_pair(spark, run, vt.current.schema, CUSTOMERS).audit_trail()
 
 
+def clustered_as_of(spark: SparkSession, folder: str) -> DataFrame:
+    """The customer table as of 2025-01-01 read from the clustered store, months pruned.
+
+    The pair is stored clustered and partitioned by month of period end; the read lists
+    only the history months that can hold versions still open at the instant.
+    """
+    from timeslice.plans.customer_reads import AS_OF_INSTANT
+    from timeslice.sources.pairs import StoredPair
+
+    vt = customer_pair(spark, folder)
+    run = new_run_folder(spark, "clustered_pair")
+    save_pair(vt, run, cluster=True)
+    return StoredPair(spark, run, vt.current.schema, CUSTOMERS).as_of(AS_OF_INSTANT)
+
+
 # ------------------------------------------------------------------ reference SQL
 _COLS = ", ".join(CUSTOMER_COLUMNS)
 _BOTH = f"""SELECT 'current' AS origin, {_COLS} FROM cust_current

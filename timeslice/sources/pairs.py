@@ -14,7 +14,7 @@ never over its own input.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -81,3 +81,56 @@ def save_table(df: DataFrame, folder: str, partition_by: list[str] | None = None
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(folder)
+
+
+def _month(t) -> str:
+    from datetime import datetime
+
+    if isinstance(t, datetime):
+        return t.strftime("%Y-%m")
+    return str(t)[:7]
+
+
+class StoredPair:
+    """A pair stored by :func:`save_pair`, read with partition pruning for time travel.
+
+    History is partitioned by the month of its period end, so a read that bounds the end
+    from below (as of ``t``, from ``a`` to ``b``) lists only the months from that bound
+    on, and a contained-in read lists only the months up to its upper bound and no
+    current rows.  The results equal the same reads of the full pair.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, schema: StructType, spec: VersionSpec):
+        self.spark, self.folder, self.schema, self.spec = spark, folder, schema, spec
+
+    def _rows(self) -> DataFrame:
+        full = StructType(
+            list(self.schema.fields)
+            + [StructField(ORIGIN, StringType()), StructField(END_MONTH, StringType())]
+        )
+        return self.spark.read.schema(full).parquet(self.folder)
+
+    def _pair(self, history_months: Column | None, with_current: bool = True) -> VersionedTable:
+        rows = self._rows()
+        cols = [f.name for f in self.schema.fields]
+        his = rows.where(F.col(ORIGIN) == "history")
+        if history_months is not None:
+            his = his.where(history_months)
+        cur = rows.where((F.col(ORIGIN) == "current") & F.lit(with_current))
+        return VersionedTable(cur.select(*cols), his.select(*cols), self.spec)
+
+    def table(self) -> VersionedTable:
+        return self._pair(None)
+
+    def as_of(self, t) -> DataFrame:
+        return self._pair(F.col(END_MONTH) >= _month(t)).as_of(t)
+
+    def from_to(self, a, b) -> DataFrame:
+        return self._pair(F.col(END_MONTH) >= _month(a)).from_to(a, b)
+
+    def contained_in(self, a, b) -> DataFrame:
+        from timeslice.spec import OPEN_END
+
+        b_text = b.strftime("%Y-%m-%d %H:%M:%S") if hasattr(b, "strftime") else str(b)
+        open_end_in_range = b_text >= OPEN_END.strftime("%Y-%m-%d %H:%M:%S")
+        return self._pair(F.col(END_MONTH) <= _month(b), with_current=open_end_in_range).contained_in(a, b)
