@@ -105,38 +105,34 @@ def apply_changes(
     cols = vt.history.columns
     payload = [c for c in cols if c not in (key, vf, vto)]
     change_cols = changes.columns
-    ch = changes.withColumn("__op", op)
-    valid_op = F.coalesce(F.col("__op").isin(INSERT, UPDATE, DELETE), F.lit(False))
-    invalid = ch.where(~valid_op).select(*change_cols, F.lit("invalid change kind").alias("reason"))
-    ch = ch.where(valid_op)
 
     # Initial state per key: start of its current row and end of its stored history.
     starts = vt.current.select(F.col(key), F.col(vf).alias("__start"))
     hist_end = vt.history.groupBy(key).agg(F.max(vto).alias("__hist_end"))
-    ch = ch.join(starts, key, "left").join(hist_end, key, "left")
+    ch = changes.withColumn("__op", op).join(starts, key, "left").join(hist_end, key, "left")
+    valid_op = F.coalesce(F.col("__op").isin(INSERT, UPDATE, DELETE), F.lit(False))
     before_start = F.coalesce(F.col(ts) < F.col("__start"), F.lit(False))
-    insert_before_history = (F.col("__op") == INSERT) & F.coalesce(
-        F.col(ts) < F.col("__hist_end"), F.lit(False)
-    )
-    early = ch.where(before_start | insert_before_history)
-    early_rejects = early.select(
-        *change_cols,
-        F.when(before_start & (F.col("__op") == INSERT), F.lit("insert of an existing key"))
+    insert_before_history = (F.col("__op") == INSERT) & F.coalesce(F.col(ts) < F.col("__hist_end"), F.lit(False))
+    # Changes refused before the replay: they take part in no state.  Every change stamped
+    # before the initial row's start would be refused by a sequential run as well.
+    pre_reason = (
+        F.when(~valid_op, F.lit("invalid change kind"))
+        .when(before_start & (F.col("__op") == INSERT), F.lit("insert of an existing key"))
         .when(before_start, F.lit("stamped before the current row's start"))
-        .otherwise(F.lit("insert stamped before the key's latest history end"))
-        .alias("reason"),
+        .when(insert_before_history, F.lit("insert stamped before the key's latest history end"))
     )
-    ch = ch.where(~(before_start | insert_before_history))
 
-    # One row per event: the key's initial current row (kind 0), then its changes.
+    # One row per event: the key's initial current row (kind 0), then every change.
     order_cols = ["__t", "__kind"] + [f"__o{i}" for i in range(len(order))]
+    change_type = changes.select(F.struct(*change_cols).alias("s")).schema["s"].dataType
     init = vt.current.select(
         F.col(key),
         F.col(vf).alias("__t"),
         F.lit(0).alias("__kind"),
-        *[F.lit(None).cast(ch.schema[c].dataType).alias(f"__o{i}") for i, c in enumerate(order)],
+        *[F.lit(None).cast(changes.schema[c].dataType).alias(f"__o{i}") for i, c in enumerate(order)],
         F.lit("S").alias("__op"),
-        F.lit(None).cast(ch.select(F.struct(*change_cols)).schema[0].dataType).alias("__change"),
+        F.lit(None).cast("string").alias("__pre"),
+        F.lit(None).cast(change_type).alias("__change"),
         *[F.col(c) for c in payload],
     )
     events = ch.select(
@@ -145,25 +141,24 @@ def apply_changes(
         F.lit(1).alias("__kind"),
         *[F.col(c).alias(f"__o{i}") for i, c in enumerate(order)],
         F.col("__op"),
+        pre_reason.alias("__pre"),
         F.struct(*change_cols).alias("__change"),
         *[F.col(c) for c in payload],
     )
     events = init.unionByName(events)
     bucket = time_bucket("__t", bucket_minutes) if bucket_minutes else None
-    setter = (
-        F.when(F.col("__op").isin("S", INSERT), F.lit("E")).when(F.col("__op") == DELETE, F.lit("N"))
-    )
-    events = _materialize(keyed_scan(events, [key], order_cols, [Prev("__state", setter)], bucket), materialize)
+    setter = F.when(F.col("__pre").isNotNull(), F.lit(None)).when(
+        F.col("__op").isin("S", INSERT), F.lit("E")
+    ).when(F.col("__op") == DELETE, F.lit("N"))
+    events = keyed_scan(events, [key], order_cols, [Prev("__state", setter)], bucket)
     exists = F.coalesce(F.col("__state"), F.lit("N")) == "E"
-    accepted = (F.col("__op") == "S") | F.when(F.col("__op") == INSERT, ~exists).otherwise(exists)
-    late_rejects = events.where(~accepted).select(
-        "__change.*",
-        F.when(F.col("__op") == INSERT, F.lit("insert of an existing key"))
-        .otherwise(F.lit("no current row"))
-        .alias("reason"),
-    )
+    reason = F.when(F.col("__op") == "S", F.lit(None)).when(F.col("__pre").isNotNull(), F.col("__pre")).when(
+        (F.col("__op") == INSERT) & exists, F.lit("insert of an existing key")
+    ).when((F.col("__op") != INSERT) & ~exists, F.lit("no current row"))
+    events = _materialize(events.withColumn("__reason", reason).drop("__state", "__pre"), materialize)
+    rejects = events.where(F.col("__reason").isNotNull()).select("__change.*", F.col("__reason").alias("reason"))
 
-    kept = events.where(accepted).drop("__state")
+    kept = events.where(F.col("__reason").isNull())
     kept = keyed_scan(kept, [key], order_cols, [Next("__next", F.col("__t"))], bucket)
     versions = kept.where(F.col("__op") != DELETE).select(
         F.col(key),
@@ -176,7 +171,6 @@ def apply_changes(
     current = versions.where(F.col("__current")).select(*cols)
     closed = versions.where(~F.col("__current")).select(*cols)
     result = vt.with_(current=current, history=vt.history.unionByName(closed))
-    rejects = invalid.unionByName(early_rejects).unionByName(late_rejects)
     return result, rejects
 
 

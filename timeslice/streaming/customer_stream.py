@@ -13,8 +13,9 @@ Every micro-batch:
    accepted time, latest history end);
 3. replays each key's changes in arrival order.  The acceptance of a change depends on
    the outcome of the key's earlier changes (a rejected update does not move the
-   "latest accepted" time), so this step is a short per-key loop in an Arrow function
-   on the key's group, after Spark has shuffled the batch by key;
+   "latest accepted" time), so this step is a short per-key loop in an Arrow function,
+   after Spark has shuffled the batch by a hash bucket of the key (one Python call per
+   bucket, each looping over its keys);
 4. writes new state snapshots, closed versions, rejects and processed ids as one
    partition of one table, with dynamic overwrite (see :mod:`.store`).
 
@@ -78,9 +79,12 @@ class CustomerVersioner:
         keys = changes.select("c_custkey").distinct()
         state = _latest_state(before.join(keys, "c_custkey", "left_semi")).drop(BATCH)
         replay = key_replayer(CHANGES_SCHEMA.names, CUSTOMER_PAYLOAD, arrow_schema(OUTPUT_SCHEMA))
+        buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        bucket = F.pmod(F.xxhash64("c_custkey"), F.lit(buckets))
         out = (
-            changes.groupBy("c_custkey")
-            .cogroup(state.groupBy("c_custkey"))
+            changes.withColumn("__bucket", bucket)
+            .groupBy("__bucket")
+            .cogroup(state.withColumn("__bucket", bucket).groupBy("__bucket"))
             .applyInArrow(replay, OUTPUT_SCHEMA)
         )
         store.write(out, "output", batch_id)

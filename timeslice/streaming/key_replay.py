@@ -6,6 +6,7 @@ value, so executors run it without the library installed.
 
 from __future__ import annotations
 
+import itertools
 import sys
 
 import pyarrow as pa
@@ -14,27 +15,35 @@ from pyspark import cloudpickle
 STATE, HISTORY, REJECT, SEEN = "state", "history", "reject", "seen"
 
 
-def key_replayer(change_columns, payload, out_schema: pa.Schema):
-    """A function ``(key, changes, state) -> rows`` for ``cogroup(..).applyInArrow``.
+def key_replayer(change_columns, payload, out_schema: pa.Schema, key_column: str = "c_custkey"):
+    """A function ``(group, changes, state) -> rows`` for ``cogroup(..).applyInArrow``.
 
-    It applies one key's changes, sorted by arrival, to the key's stored state and
-    returns state snapshot, closed versions, rejects and processed ids as rows.
+    The group holds the changes and stored states of many keys (a hash bucket of the
+    key, so that Python is called once per bucket rather than once per key).  Each key's
+    changes, sorted by arrival, are applied to its stored state; the result rows are state
+    snapshots, closed versions, rejects and processed ids.
     """
     change_columns = list(change_columns)
     payload = tuple(payload)
 
-    def replay(key, changes: pa.Table, state: pa.Table) -> pa.Table:
+    def replay(group, changes: pa.Table, state: pa.Table) -> pa.Table:
+        states = {r[key_column]: r for r in state.to_pylist()}
+        rows = sorted(
+            changes.to_pylist(), key=lambda r: (r[key_column], r["ingested_at"], r["change_id"])
+        )
+        out = []
+        for k, key_rows in itertools.groupby(rows, key=lambda r: r[key_column]):
+            out.extend(replay_key(k, list(key_rows), states.get(k)))
+        return pa.Table.from_pylist(out, schema=out_schema)
+
+    def replay_key(k, rows, cur):
         out = []
-        st = state.to_pylist()
-        cur = st[0] if st else None
         alive = bool(cur and cur["alive"])
         image = {c: cur[c] for c in payload} if alive else None
         start = cur["c_valid_from"] if alive else None
         last_ts = cur["last_ts"] if cur else None
         hist_end = cur["hist_end"] if cur else None
-        k = key[0]
         touched = False
-        rows = sorted(changes.to_pylist(), key=lambda r: (r["ingested_at"], r["change_id"]))
         for ch in rows:
             out.append({"kind": SEEN, "change_id": ch["change_id"]})
             op = ch["op"].strip().upper() if ch["op"] is not None else None
@@ -70,7 +79,7 @@ def key_replayer(change_columns, payload, out_schema: pa.Schema):
                 snap.update(image)
                 snap["c_valid_from"] = start
             out.append(snap)
-        return pa.Table.from_pylist(out, schema=out_schema)
+        return out
 
     return replay
 
