@@ -30,6 +30,7 @@ def _df(spark, data):
 def _scan(df, bucket):
     scans = [
         Next("nxt", F.col("t")),
+        Next("nxt_v", F.col("v"), skip_nulls=True),
         Prev("last_v", F.col("v")),
         Prev("last_v_incl", F.col("v"), inclusive=True),
         RunningMax("max_v", F.col("v")),
@@ -37,7 +38,7 @@ def _scan(df, bucket):
         Position("pos_pos", F.col("v") > 0),
     ]
     out = keyed_scan(df, ["k"], ["t", "id"], scans, bucket)
-    return Counter(tuple(norm(x) for x in r) for r in out.select("id", "nxt", "last_v", "last_v_incl", "max_v", "pos", "pos_pos").collect())
+    return Counter(tuple(norm(x) for x in r) for r in out.select("id", "nxt", "nxt_v", "last_v", "last_v_incl", "max_v", "pos", "pos_pos").collect())
 
 
 @settings(max_examples=12, deadline=None)

@@ -30,10 +30,15 @@ from pyspark.sql import functions as F
 
 @dataclass(frozen=True)
 class Next:
-    """Value of ``value`` on the next row of the key, NULL on the key's last row."""
+    """Value of ``value`` on the next row of the key, NULL on the key's last row.
+
+    With ``skip_nulls`` it is the first non-NULL ``value`` on any later row (for example
+    the time of the next accepted change, when rejected rows carry NULL).
+    """
 
     name: str
     value: Column
+    skip_nulls: bool = False
 
 
 @dataclass(frozen=True)
@@ -117,7 +122,10 @@ def keyed_scan(
     for i, s in enumerate(scans):
         v = F.col(values[i])
         if isinstance(s, Next):
-            aggs.append(F.min(F.struct(*order_cols, v.alias("v"))).alias(f"__scan_s{i}"))
+            first = F.struct(*order_cols, v.alias("v"))
+            if s.skip_nulls:
+                first = F.when(v.isNotNull(), first)
+            aggs.append(F.min(first).alias(f"__scan_s{i}"))
         elif isinstance(s, Prev):
             aggs.append(
                 F.max(F.when(v.isNotNull(), F.struct(*order_cols, v.alias("v")))).alias(
@@ -130,14 +138,18 @@ def keyed_scan(
             aggs.append(F.sum(F.when(v, 1).otherwise(0)).cast("long").alias(f"__scan_s{i}"))
     summary = d.groupBy(k, b).agg(*aggs)
 
+    # Every frame below grows or shifts by one row, so each is evaluated in one pass over
+    # a key's buckets; "the next ones" are read as "the previous ones" in reverse order.
     wk = Window.partitionBy(k).orderBy(b)
     before = wk.rowsBetween(Window.unboundedPreceding, -1)
-    after = wk.rowsBetween(1, Window.unboundedFollowing)
+    after_reversed = Window.partitionBy(k).orderBy(F.desc(b)).rowsBetween(Window.unboundedPreceding, -1)
     carried = []
     for i, s in enumerate(scans):
         src = F.col(f"__scan_s{i}")
-        if isinstance(s, Next):
-            c = F.first(src).over(after).getField("v")
+        if isinstance(s, Next) and s.skip_nulls:
+            c = F.last(src, ignorenulls=True).over(after_reversed).getField("v")
+        elif isinstance(s, Next):
+            c = F.lead(src, 1).over(wk).getField("v")
         elif isinstance(s, Prev):
             c = F.last(src, ignorenulls=True).over(before).getField("v")
         elif isinstance(s, RunningMax):
@@ -155,10 +167,15 @@ def keyed_scan(
 
 def _local(d, part_keys, order, scans, values, carries):
     w = Window.partitionBy(*part_keys).orderBy(*[F.col(c) for c in order])
+    w_reversed = Window.partitionBy(*part_keys).orderBy(*[F.col(c).desc_nulls_last() for c in order])
     for i, s in enumerate(scans):
         v = F.col(values[i])
         carry = F.col(carries[i]) if carries else None
-        if isinstance(s, Next):
+        if isinstance(s, Next) and s.skip_nulls:
+            col = F.last(v, ignorenulls=True).over(_frame(w_reversed, False))
+            if carry is not None:
+                col = F.coalesce(col, carry)
+        elif isinstance(s, Next):
             nxt = F.lead(F.struct(v.alias("v")), 1).over(w)
             col = nxt.getField("v")
             if carry is not None:

@@ -69,6 +69,18 @@ def _out(df: DataFrame, kind: str, **cols) -> DataFrame:
     return df.select(*exprs)
 
 
+def _row(kind: str, **cols) -> F.Column:
+    """One output row as a struct of the output schema; unnamed fields are NULL."""
+    fields = []
+    for f in OUTPUT_SCHEMA.fields:
+        if f.name == "kind":
+            value = F.lit(kind)
+        else:
+            value = cols[f.name].cast(f.dataType) if f.name in cols else F.lit(None).cast(f.dataType)
+        fields.append(value.alias(f.name))
+    return F.struct(*fields)
+
+
 def _latest_state(output: DataFrame) -> DataFrame:
     w = Window.partitionBy("production_id").orderBy(F.desc(BATCH))
     return (
@@ -97,52 +109,46 @@ class ProductionVersioner:
             *[F.col(c).alias(f"s_{c}") for c in state.columns if c not in ("production_id", "kind")],
         )
         j = changes.join(st, "production_id", "left")
-        reason = F.when(F.col("s_load_from").isNull(), F.lit("unknown item")).when(
+        pre = F.when(F.col("s_load_from").isNull(), F.lit("unknown item")).when(
             F.col("change_ts") < F.col("s_load_from"), F.lit("before load")
         )
-        j = j.withColumn("__reason", reason)
+        j = j.withColumn("__pre", pre)
 
-        eligible = j.where(F.col("__reason").isNull())
+        # Scan 1: the largest time among the item's earlier-arriving eligible updates.
         bucket = time_bucket("ingested_at", ARRIVAL_BUCKET_MINUTES)
         order = ["ingested_at", "change_id"]
-        eligible = keyed_scan(
-            eligible, ["production_id"], order, [RunningMax("__prior_max", F.col("change_ts"))], bucket
-        )
+        eligible_ts = F.when(F.col("__pre").isNull(), F.col("change_ts"))
+        j = keyed_scan(j, ["production_id"], order, [RunningMax("__prior_max", eligible_ts)], bucket)
         bound = F.greatest(F.col("__prior_max"), F.col("s_last_ts"))
-        late = F.coalesce(F.col("change_ts") < bound, F.lit(False))
-        accepted = eligible.where(~late)
-        accepted = keyed_scan(
-            accepted,
+        late = F.col("__pre").isNull() & F.coalesce(F.col("change_ts") < bound, F.lit(False))
+        j = j.withColumn("__reason", F.coalesce(F.col("__pre"), F.when(late, F.lit("late"))))
+
+        # Scan 2, over the same rows: number, carried station and end of accepted versions.
+        ok = F.col("__reason").isNull()
+        j = keyed_scan(
+            j,
             ["production_id"],
             order,
             [
-                Position("__n"),
-                Prev("__station", F.col("production_station_id"), inclusive=True),
-                Next("__next", F.col("change_ts")),
+                Position("__n", ok),
+                Prev("__station", F.when(ok, F.col("production_station_id")), inclusive=True),
+                Next("__next", F.when(ok, F.col("change_ts")), skip_nulls=True),
             ],
             bucket,
         )
-        status = counter_to_long("production_status_id")
-        station = F.coalesce(F.col("__station"), F.col("s_production_station_id"))
+
         version = dict(
             production_id=F.col("production_id"),
             version_no=F.col("s_version_no") + F.col("__n"),
             production_date=F.col("s_production_date"),
-            production_station_id=station,
+            production_station_id=F.coalesce(F.col("__station"), F.col("s_production_station_id")),
             production_employee_id=F.col("s_production_employee_id"),
-            production_status_id=status,
+            production_status_id=counter_to_long("production_status_id"),
             valid_from=F.col("change_ts"),
         )
-        closed_new = _out(accepted.where(F.col("__next").isNotNull()), HISTORY, **version, valid_to=F.col("__next"))
-        new_state = _out(
-            accepted.where(F.col("__next").isNull()),
-            STATE,
-            **version,
-            last_ts=F.col("change_ts"),
-            load_from=F.col("s_load_from"),
-        )
-        closed_old = _out(
-            accepted.where(F.col("__n") == 1),
+        closed_new = _row(HISTORY, **version, valid_to=F.col("__next"))
+        new_state = _row(STATE, **version, last_ts=F.col("change_ts"), load_from=F.col("s_load_from"))
+        closed_old = _row(
             HISTORY,
             production_id=F.col("production_id"),
             version_no=F.col("s_version_no"),
@@ -153,7 +159,8 @@ class ProductionVersioner:
             valid_from=F.col("s_valid_from"),
             valid_to=F.col("change_ts"),
         )
-        raw = dict(
+        reject = _row(
+            REJECT,
             change_id=F.col("change_id"),
             production_id=F.col("production_id"),
             change_ts=F.col("change_ts"),
@@ -162,12 +169,18 @@ class ProductionVersioner:
             raw_station=F.col("production_station_id"),
             worker=F.col("worker"),
             ingested_at=F.col("ingested_at"),
+            reason=F.col("__reason"),
         )
-        rejects = _out(j.where(F.col("__reason").isNotNull()), REJECT, **raw, reason=F.col("__reason")).unionByName(
-            _out(eligible.where(late), REJECT, **raw, reason=F.lit("late"))
+        processed = _row(SEEN, change_id=F.col("change_id"))
+        # Every change yields its output rows in one projection: no branch recomputes the scans.
+        rows = F.array(
+            F.when(ok & F.col("__next").isNotNull(), closed_new),
+            F.when(ok & F.col("__next").isNull(), new_state),
+            F.when(ok & (F.col("__n") == 1), closed_old),
+            F.when(~ok, reject),
+            processed,
         )
-        processed = _out(changes, SEEN, change_id=F.col("change_id"))
-        out = closed_new.unionByName(new_state).unionByName(closed_old).unionByName(rejects).unionByName(processed)
+        out = j.select(F.explode(F.filter(rows, lambda r: r.isNotNull())).alias("r")).select("r.*")
         store.write(out, "output", batch_id)
 
 
