@@ -2,7 +2,6 @@ import os
 import tempfile
 from collections import Counter
 
-from pyspark.sql import functions as F
 
 from tests.oracle import norm
 from tests.replay import replay_customer_stream

@@ -9,7 +9,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType, IntegerType, StringType
 
 from timeslice.functions.scalars import (
     local_to_utc,
@@ -19,6 +18,7 @@ from timeslice.functions.scalars import (
     utc_offset_minutes,
     utc_to_local,
 )
+from timeslice.operators import schema as schema_ops
 from timeslice.operators.asof import as_of_join as _as_of_join
 from timeslice.plans.common import customer_pair, distinct_changes
 from timeslice.sources.tables import read_table
@@ -262,35 +262,11 @@ SELECT c_custkey, CAST(sum(n) AS BIGINT) AS rows, count(*) AS distinct_rows FROM
 GROUP BY c_custkey HAVING c_custkey IS NULL OR sum(n) > 1"""
 
 
-def schema_frame(spark: SparkSession, schema: StructType) -> DataFrame:
-    """A table's columns as rows: name, 1-based position and simple type string."""
-    fields = StructType(
-        [
-            StructField("column_name", StringType()),
-            StructField("position", IntegerType()),
-            StructField("type", StringType()),
-        ]
-    )
-    rows = [(f.name, i + 1, f.dataType.simpleString()) for i, f in enumerate(schema.fields)]
-    return spark.createDataFrame(rows, fields)
-
-
-def schema_differences(spark: SparkSession, left: StructType, right: StructType) -> DataFrame:
-    """Columns that differ in position or type, or exist on one side only, both ways."""
-    lf = schema_frame(spark, left).toDF("column_name", "left_position", "left_type")
-    rf = schema_frame(spark, right).toDF("column_name", "right_position", "right_type")
-    j = lf.join(rf, "column_name", "full")
-    same = (F.col("left_position") == F.col("right_position")) & (F.col("left_type") == F.col("right_type"))
-    return j.where(~F.coalesce(same, F.lit(False))).select(
-        "column_name", "left_position", "right_position", "left_type", "right_type"
-    )
-
-
 def schema_diff(spark: SparkSession, folder: str) -> DataFrame:
     """Column differences between the current customer table and the change log."""
     left = read_table(spark, folder, "cust_current").schema
     right = read_table(spark, folder, "cust_changes").schema
-    return schema_differences(spark, left, right)
+    return schema_ops.schema_diff(spark, left, right)
 
 
 def mask_partial(spark: SparkSession, folder: str) -> DataFrame:
