@@ -1,7 +1,8 @@
 """Write jobs on the customer pair: checked load, change-log replay and scripted writes.
 
-Jobs that the contract says store tables write them to a new folder under the session's
-shared checkpoint folder and return what they stored, read back.
+Jobs that store tables (the loaded pair, replay results, quarantines and rejects) write
+them to a new folder under the session's shared checkpoint folder and return what they
+stored, read back.
 """
 
 from __future__ import annotations
