@@ -125,3 +125,21 @@ def test_log_stream_equals_batch_shred_and_restarts(spark, sf001):
     src = spark.readStream.format("parquet").schema(es.LOGS_SCHEMA).option("maxFilesPerTrigger", 1).load(dest)
     store = es.run_log_stream(spark, src, root)
     assert _counter(es.stored_events(store)) == want
+
+
+def test_streams_on_odd_rows(spark, odd):
+    from tests.replay import replay_production_stream
+    from timeslice.streaming import production_stream as ps
+
+    accepted, _ = split_load(customer_current(spark, odd), CUSTOMERS)
+    changes = spark.read.parquet(f"{odd}/cust_changes.parquet")
+    expected, _ = replay_customer_stream(
+        [r.asDict() for r in accepted.collect()], [r.asDict() for r in changes.collect()], "c_custkey", CUSTOMER_PAYLOAD
+    )
+    want = Counter((o, *[norm(r[c]) for c in CUSTOMER_COLUMNS]) for o, r in expected)
+    assert _counter(cs.customer_change_stream(spark, odd)) == want
+
+    line = spark.read.parquet(f"{odd}/production_line.parquet")
+    pchanges = spark.read.parquet(f"{odd}/production_changes.parquet")
+    versions, _ = replay_production_stream([r.asDict() for r in line.collect()], [r.asDict() for r in pchanges.collect()])
+    assert _counter(ps.production_change_stream(spark, odd)) == Counter(tuple(norm(v) for v in r) for r in versions)
