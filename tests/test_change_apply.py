@@ -6,17 +6,18 @@ from tests.oracle import norm
 from tests.replay import replay_customer_changes
 from timeslice.operators.changes import apply_changes
 from timeslice.operators.load import split_load
+from timeslice.operators.scan import Adaptive
 from timeslice.plans.common import customer_current, distinct_changes, normalized_op
 from timeslice.spec import CUSTOMER_COLUMNS, CUSTOMER_PAYLOAD, CUSTOMERS
 from timeslice.table import VersionedTable
 
 
-def _spark_replay(spark, folder, bucket_minutes):
+def _spark_replay(spark, folder, bucketing):
     accepted, _ = split_load(customer_current(spark, folder), CUSTOMERS)
     vt = VersionedTable(accepted, accepted.where(F.lit(False)), CUSTOMERS)
     changes = distinct_changes(spark, folder, "cust_changes")
     result, rejects = apply_changes(
-        vt, changes, normalized_op(), "change_ts", ["seq", "change_id"], bucket_minutes=bucket_minutes
+        vt, changes, normalized_op(), "change_ts", ["seq", "change_id"], bucketing=bucketing
     )
     return accepted, changes, result, rejects
 
@@ -35,7 +36,7 @@ def _as_counter(rows):
 
 def test_apply_matches_sequential_replay(spark, sf001, odd):
     for folder in (sf001, odd):
-        for bucket in (60, None):
+        for bucket in (60, None, Adaptive(rows_per_bucket=20)):
             accepted, changes, result, rejects = _spark_replay(spark, folder, bucket)
             expected, rejected = _model(accepted, changes)
             got = Counter(tuple(norm(v) for v in r) for r in result.audit_trail().collect())

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.oracle import norm
 from timeslice.operators.asof import as_of_join, as_of_join_plain
-from timeslice.operators.scan import Next, Position, Prev, RunningMax, keyed_scan, time_bucket
+from timeslice.operators.scan import Adaptive, Next, Position, Prev, RunningMax, adaptive_bucket, keyed_scan, time_bucket
 from timeslice.spec import VersionSpec
 
 T0 = datetime.datetime(2024, 1, 1)
@@ -45,7 +45,11 @@ def _scan(df, bucket):
 @given(data=rows)
 def test_bucketed_scan_equals_plain_window(spark, data):
     df = _df(spark, data)
-    assert _scan(df, time_bucket("t", 5)) == _scan(df, None)
+    plain = _scan(df, None)
+    assert _scan(df, time_bucket("t", 5)) == plain
+    # Adaptive buckets: keys above 3 rows are cut into slices of their time span.
+    adaptive = adaptive_bucket(df, ["k"], "t", name="b", rows_per_bucket=3)
+    assert _scan(adaptive, F.col("b")).keys() == plain.keys() and _scan(adaptive, F.col("b")) == plain
 
 
 intervals = st.lists(
@@ -72,6 +76,8 @@ def test_hybrid_as_of_join_equals_range_join(spark, versions, probe_rows):
     def rows_of(df):
         return Counter(tuple(norm(x) for x in r) for r in df.select("probe_id", *cols).collect())
 
-    hybrid = as_of_join(v, SPEC, p, "pk", "ts", cols, bucket_minutes=10)
+    hybrid = as_of_join(v, SPEC, p, "pk", "ts", cols, bucketing=10)
+    adaptive = as_of_join(v, SPEC, p, "pk", "ts", cols, bucketing=Adaptive(rows_per_bucket=4))
     plain = as_of_join_plain(v, SPEC, p, "pk", "ts", cols)
     assert rows_of(hybrid) == rows_of(plain)
+    assert rows_of(adaptive) == rows_of(plain)

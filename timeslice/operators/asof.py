@@ -21,7 +21,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from timeslice.operators.scan import Next, Prev, keyed_scan, time_bucket
+from timeslice.operators.scan import BUCKET_COLUMN, Next, Prev, keyed_scan, with_buckets
 from timeslice.spec import VersionSpec
 
 
@@ -32,7 +32,7 @@ def as_of_join(
     probe_key: str,
     probe_ts: str,
     columns: list[str] | None = None,
-    bucket_minutes: int | None = 60,
+    bucketing: str | int | None = "adaptive",
 ) -> DataFrame:
     """Probe columns followed by ``columns`` of every matching version (NULLs if none).
 
@@ -48,11 +48,11 @@ def as_of_join(
     carried = cols + [c for c in (vf, vto) if c not in cols]
     tiebreak = [c for c in versions.columns if c not in (key, vf, vto)]
 
-    def bucket(c):
-        return time_bucket(c, bucket_minutes) if bucket_minutes else None
-
     v = versions.select(F.col(key).alias("__k"), *[F.col(c) for c in [vf, vto] + tiebreak])
-    v = keyed_scan(v, ["__k"], [vf, vto] + tiebreak, [Next("__next_from", F.col(vf))], bucket(vf))
+    v, bucket = with_buckets(v, ["__k"], vf, bucketing)
+    v = keyed_scan(v, ["__k"], [vf, vto] + tiebreak, [Next("__next_from", F.col(vf))], bucket)
+    if bucket is not None:
+        v = v.drop(BUCKET_COLUMN)
     overlaps = F.coalesce(F.col(vto) > F.col("__next_from"), F.lit(False))
     flagged = v.where(overlaps).select("__k", *[F.col(c).alias(f"__v_{c}") for c in carried])
     plain = v.where(~overlaps)
@@ -77,9 +77,8 @@ def as_of_join(
             probe_struct.alias("__probe"),
         )
     )
-    scanned = keyed_scan(
-        events, ["__k"], ["__t", "__kind"], [Prev("__carry", F.col("__ver"), inclusive=True)], bucket("__t")
-    )
+    events, bucket = with_buckets(events, ["__k"], "__t", bucketing)
+    scanned = keyed_scan(events, ["__k"], ["__t", "__kind"], [Prev("__carry", F.col("__ver"), inclusive=True)], bucket)
     probed = scanned.where(F.col("__kind") == 1).select(
         "__k",
         "__t",

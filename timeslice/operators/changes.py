@@ -28,7 +28,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from timeslice.operators.scan import Next, Position, Prev, keyed_scan, time_bucket
+from timeslice.operators.scan import Next, Position, Prev, keyed_scan, with_buckets
 from timeslice.sources.tables import materialize
 from timeslice.spec import VersionSpec, ntz, open_end
 from timeslice.table import VersionedTable
@@ -48,7 +48,7 @@ def from_changes(
     order: list[str],
     is_delete: Column,
     payload: dict[str, Column],
-    bucket_minutes: int | None = 60,
+    bucketing: str | int | None = "adaptive",
 ) -> VersionedTable:
     """Versions from an upsert/delete log.
 
@@ -66,7 +66,7 @@ def from_changes(
         *[e.alias(n) for n, e in payload.items()],
     )
     order_cols = ["__t"] + [f"__o{i}" for i in range(len(order))]
-    bucket = time_bucket("__t", bucket_minutes) if bucket_minutes else None
+    rows, bucket = with_buckets(rows, [key], "__t", bucketing)
     scanned = keyed_scan(rows, [key], order_cols, [Next("__next", F.col("__t"))], bucket)
     versions = scanned.where(~F.col("__del")).select(
         F.col(key),
@@ -86,7 +86,7 @@ def apply_changes(
     op: Column,
     ts: str,
     order: list[str],
-    bucket_minutes: int | None = 60,
+    bucketing: str | int | None = "adaptive",
     materialize: bool = True,
 ) -> tuple[VersionedTable, DataFrame]:
     """Apply a log of I/U/D changes as if run one by one; return (table, rejects).
@@ -145,8 +145,7 @@ def apply_changes(
         F.struct(*change_cols).alias("__change"),
         *[F.col(c) for c in payload],
     )
-    events = init.unionByName(events)
-    bucket = time_bucket("__t", bucket_minutes) if bucket_minutes else None
+    events, bucket = with_buckets(init.unionByName(events), [key], "__t", bucketing)
     setter = F.when(F.col("__pre").isNotNull(), F.lit(None)).when(
         F.col("__op").isin("S", INSERT), F.lit("E")
     ).when(F.col("__op") == DELETE, F.lit("N"))
@@ -181,7 +180,7 @@ def apply_updates(
     order: list[str],
     values: dict[str, tuple[Column, bool]],
     version_col: str = "version_no",
-    bucket_minutes: int | None = 60,
+    bucketing: str | int | None = "adaptive",
     materialize: bool = True,
 ) -> tuple[DataFrame, DataFrame]:
     """Apply update-only changes to a keyed table, numbering the versions.
@@ -231,7 +230,7 @@ def apply_updates(
     for c in carried:
         if c not in values or values[c][1]:
             scans.append(Prev(f"__c_{c}", F.col(f"__v_{c}"), inclusive=True))
-    bucket = time_bucket("__t", bucket_minutes) if bucket_minutes else None
+    events, bucket = with_buckets(events, [key], "__t", bucketing)
     out = keyed_scan(events, [key], order_cols, scans, bucket)
     picked = {c: (F.col(f"__c_{c}") if c not in values or values[c][1] else F.col(f"__v_{c}")) for c in carried}
     versions = out.select(

@@ -14,12 +14,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from timeslice.operators.scan import Next, RunningMax, keyed_scan, time_bucket
+from timeslice.operators.scan import BUCKET_COLUMN, Next, RunningMax, keyed_scan, with_buckets
 from timeslice.sources.tables import materialize
 from timeslice.spec import VersionSpec, ntz
 from timeslice.table import Instant, VersionedTable
 
-BUCKET_MINUTES = 60 * 24 * 7
+BUCKETING = "adaptive"
 
 
 def _order(history: DataFrame, spec: VersionSpec) -> list[str]:
@@ -28,16 +28,12 @@ def _order(history: DataFrame, spec: VersionSpec) -> list[str]:
     return [vf, vto] + [c for c in history.columns if c not in (vf, vto) and c not in spec.key]
 
 
-def _bucket(spec: VersionSpec, bucket_minutes: int | None) -> Column | None:
-    return time_bucket(spec.valid_from, bucket_minutes) if bucket_minutes else None
-
-
 def validate_history(
     current: DataFrame,
     history: DataFrame,
     spec: VersionSpec,
     now: Instant,
-    bucket_minutes: int | None = BUCKET_MINUTES,
+    bucketing: str | int | None = BUCKETING,
 ) -> DataFrame:
     """One row per history row and violation: key, period and ``violation``.
 
@@ -53,10 +49,10 @@ def validate_history(
     first_start = current.groupBy(key).agg(F.min(vf).alias("__cur_start"))
     h = history.join(first_start, key, "left")
     live = F.col(vf) < F.col(vto)
-    scanned = keyed_scan(
-        h.where(live), [key], _order(history, spec), [RunningMax("__prev_end", F.col(vto))],
-        _bucket(spec, bucket_minutes),
-    )
+    live_rows, bucket = with_buckets(h.where(live), [key], vf, bucketing)
+    scanned = keyed_scan(live_rows, [key], _order(history, spec), [RunningMax("__prev_end", F.col(vto))], bucket)
+    if bucket is not None:
+        scanned = scanned.drop(BUCKET_COLUMN)
     rest = h.where(~live).withColumn("__prev_end", F.lit(None).cast(h.schema[vto].dataType))
     rows = scanned.unionByName(rest)
     checks = [
@@ -81,25 +77,25 @@ def next_start(
     history: DataFrame,
     spec: VersionSpec,
     name: str = "next_start",
-    bucket_minutes: int | None = BUCKET_MINUTES,
+    bucketing: str | int | None = BUCKETING,
 ) -> DataFrame:
     """Add the start of the key's next row, or the row's own end on its last row."""
     (key,) = spec.key
-    scanned = keyed_scan(
-        history, [key], _order(history, spec), [Next("__next", F.col(spec.valid_from))],
-        _bucket(spec, bucket_minutes),
-    )
+    rows, bucket = with_buckets(history, [key], spec.valid_from, bucketing)
+    scanned = keyed_scan(rows, [key], _order(history, spec), [Next("__next", F.col(spec.valid_from))], bucket)
+    if bucket is not None:
+        scanned = scanned.drop(BUCKET_COLUMN)
     return scanned.withColumn(name, F.coalesce(F.col("__next"), F.col(spec.valid_to))).drop("__next")
 
 
-def stitch(history: DataFrame, spec: VersionSpec, bucket_minutes: int | None = BUCKET_MINUTES) -> DataFrame:
+def stitch(history: DataFrame, spec: VersionSpec, bucketing: str | int | None = BUCKETING) -> DataFrame:
     """Each row ends where the key's next row starts; the last keeps its end.
 
     Removes overlaps and also fills gaps (erasing real deletions); exact copies stay
     separate, so the first copy becomes zero-length.
     """
     vto = spec.valid_to
-    return next_start(history, spec, "__stitched", bucket_minutes).withColumn(vto, F.col("__stitched")).drop("__stitched").select(*history.columns)
+    return next_start(history, spec, "__stitched", bucketing).withColumn(vto, F.col("__stitched")).drop("__stitched").select(*history.columns)
 
 
 def last_history_end(history: DataFrame, spec: VersionSpec, name: str = "last_end") -> DataFrame:
@@ -132,7 +128,7 @@ def adopt(
     history: DataFrame,
     spec: VersionSpec,
     now: Instant,
-    bucket_minutes: int | None = BUCKET_MINUTES,
+    bucketing: str | int | None = BUCKETING,
 ) -> tuple[VersionedTable, DataFrame]:
     """Repair imported history and pair it with the current table.
 
@@ -144,7 +140,7 @@ def adopt(
     (key,) = spec.key
     vf, vto = spec.period
     cur = current.dropDuplicates()
-    his = stitch(drop_invalid(history.dropDuplicates(), spec), spec, bucket_minutes)
+    his = stitch(drop_invalid(history.dropDuplicates(), spec), spec, bucketing)
     # The stitched history feeds the alignment, the checks and the output: store it once.
     his = materialize(his, "stitched_history")
     cur = align_current(cur, his, spec)

@@ -194,3 +194,76 @@ def _local(d, part_keys, order, scans, values, carries):
                 col = col + F.coalesce(carry, F.lit(0).cast("long"))
         d = d.withColumn(s.name, col)
     return d
+
+
+# Rows per bucket aimed at by adaptive bucketing: a few hundred MB of typical rows.
+ROWS_PER_BUCKET = 1_000_000
+
+
+def adaptive_bucket(
+    df: DataFrame,
+    keys: list[str],
+    time_col: str,
+    name: str = "__time_bucket",
+    rows_per_bucket: int = ROWS_PER_BUCKET,
+) -> DataFrame:
+    """Add column ``name``: a time bucket sized to each key's row count.
+
+    Keys with at most ``rows_per_bucket`` rows get one bucket (0).  A heavier key's time
+    span is cut into about ``rows / rows_per_bucket`` equal slices (at least one minute
+    each), so its rows spread over that many tasks.  Heavy keys are found by one
+    aggregation combined map-side; there are at most ``total rows / rows_per_bucket`` of
+    them, so their table is small and is broadcast after a size check.
+    """
+    from timeslice.operators.joins import sized_broadcast
+
+    t = F.col(time_col)
+    minute_no = F.datediff(F.to_date(t), F.lit("1970-01-01").cast("date")).cast("long") * 1440 + F.hour(t) * 60 + F.minute(t)
+    kcol = "__bucket_key"
+    keyed = df.withColumn(kcol, F.struct(*[F.col(c) for c in keys]))
+    heavy = (
+        keyed.groupBy(kcol)
+        .agg(F.count(F.lit(1)).alias("__n"), F.min(minute_no).alias("__lo"), F.max(minute_no).alias("__hi"))
+        .where(F.col("__n") > rows_per_bucket)
+        .select(
+            kcol,
+            F.greatest(
+                F.lit(1).cast("long"),
+                F.floor((F.col("__hi") - F.col("__lo") + 1) * F.lit(rows_per_bucket) / F.col("__n")).cast("long"),
+            ).alias("__minutes"),
+        )
+    )
+    joined = keyed.join(sized_broadcast(heavy), kcol, "left")
+    bucket = F.when(F.col("__minutes").isNull(), F.lit(0).cast("long")).otherwise(
+        F.floor(minute_no / F.col("__minutes")).cast("long")
+    )
+    return joined.withColumn(name, bucket).drop(kcol, "__minutes")
+
+
+BUCKET_COLUMN = "__time_bucket"
+
+
+@dataclass(frozen=True)
+class Adaptive:
+    """Adaptive bucketing with a given row budget per bucket (see :func:`adaptive_bucket`)."""
+
+    rows_per_bucket: int = ROWS_PER_BUCKET
+
+
+def with_buckets(
+    df: DataFrame, keys: list[str], time_col: str, bucketing: str | int | None = "adaptive"
+) -> tuple[DataFrame, Column | None]:
+    """``df`` with the bucket column for :func:`keyed_scan`, and that column.
+
+    ``bucketing`` is ``"adaptive"`` or :class:`Adaptive` (buckets sized to each key's
+    rows, see :func:`adaptive_bucket`), a fixed number of minutes, or ``None`` for a
+    plain window.
+    The bucket column is named ``BUCKET_COLUMN``; drop it when done.
+    """
+    if bucketing is None:
+        return df, None
+    if bucketing == "adaptive":
+        bucketing = Adaptive()
+    if isinstance(bucketing, Adaptive):
+        return adaptive_bucket(df, keys, time_col, BUCKET_COLUMN, bucketing.rows_per_bucket), F.col(BUCKET_COLUMN)
+    return df.withColumn(BUCKET_COLUMN, time_bucket(time_col, int(bucketing))), F.col(BUCKET_COLUMN)

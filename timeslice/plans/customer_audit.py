@@ -6,11 +6,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from timeslice.operators.scan import Next, Position, RunningMax, keyed_scan, time_bucket
+from timeslice.operators.scan import BUCKET_COLUMN, Next, Position, RunningMax, keyed_scan, with_buckets
 from timeslice.plans.common import customer_pair, distinct_changes
 from timeslice.spec import CUSTOMER_COLUMNS, CUSTOMER_PAYLOAD
 
-BUCKET_MINUTES = 60 * 24 * 7
 _ORDER = ["c_valid_from", "c_valid_to", *CUSTOMER_PAYLOAD]
 
 
@@ -24,9 +23,8 @@ def customer_field_changes(spark: SparkSession, folder: str) -> DataFrame:
     the comparison an equi-join on (key, number), so a long timeline is spread out.
     """
     versions = customer_pair(spark, folder).all_versions()
-    numbered = keyed_scan(
-        versions, ["c_custkey"], _ORDER, [Position("version_no")], time_bucket("c_valid_from", BUCKET_MINUTES)
-    )
+    versions, bucket = with_buckets(versions, ["c_custkey"], "c_valid_from")
+    numbered = keyed_scan(versions, ["c_custkey"], _ORDER, [Position("version_no")], bucket).drop(BUCKET_COLUMN)
     new = numbered.select(
         "c_custkey", "version_no", "c_valid_from", *[F.col(c).cast("string").alias(f"n_{c}") for c in CUSTOMER_PAYLOAD]
     )
@@ -58,12 +56,13 @@ def version_gap_report(spark: SparkSession, folder: str) -> DataFrame:
     end and the next start.
     """
     versions = customer_pair(spark, folder).all_versions()
+    versions, bucket = with_buckets(versions, ["c_custkey"], "c_valid_from")
     scanned = keyed_scan(
         versions,
         ["c_custkey"],
         _ORDER,
         [RunningMax("covered_to", F.col("c_valid_to"), inclusive=True), Next("next_from", F.col("c_valid_from"))],
-        time_bucket("c_valid_from", BUCKET_MINUTES),
+        bucket,
     )
     gaps = scanned.where(F.col("next_from") > F.col("covered_to"))
     return gaps.select(

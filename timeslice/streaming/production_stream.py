@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from timeslice.functions.scalars import counter_to_long
-from timeslice.operators.scan import Next, Position, Prev, RunningMax, keyed_scan, time_bucket
+from timeslice.operators.scan import Next, Position, Prev, RunningMax, keyed_scan, with_buckets
 from timeslice.sources.tables import new_run_folder, read_table
 from timeslice.spec import open_end
 from timeslice.streaming.arrow import flat_schema
@@ -53,7 +53,6 @@ VERSION_COLUMNS = [
     "valid_from",
     "valid_to",
 ]
-ARRIVAL_BUCKET_MINUTES = 60
 
 
 def _out(df: DataFrame, kind: str, **cols) -> DataFrame:
@@ -115,7 +114,7 @@ class ProductionVersioner:
         j = j.withColumn("__pre", pre)
 
         # Scan 1: the largest time among the item's earlier-arriving eligible updates.
-        bucket = time_bucket("ingested_at", ARRIVAL_BUCKET_MINUTES)
+        j, bucket = with_buckets(j, ["production_id"], "ingested_at", "adaptive")
         order = ["ingested_at", "change_id"]
         eligible_ts = F.when(F.col("__pre").isNull(), F.col("change_ts"))
         j = keyed_scan(j, ["production_id"], order, [RunningMax("__prior_max", eligible_ts)], bucket)

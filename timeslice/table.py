@@ -327,7 +327,7 @@ class VersionedTable:
         probe_key: str,
         probe_ts: str,
         columns: list[str] | None = None,
-        bucket_minutes: int | None = 60,
+        bucketing: str | int | None = "adaptive",
     ) -> DataFrame:
         """For each probe row, every version of its key valid at the probe's time.
 
@@ -337,7 +337,7 @@ class VersionedTable:
 
         self._require_history_access()
         return as_of_join(
-            self._versions(None), self.spec, probes, probe_key, probe_ts, columns, bucket_minutes
+            self._versions(None), self.spec, probes, probe_key, probe_ts, columns, bucketing
         )
 
     # ------------------------------------------------------------------ catalog
