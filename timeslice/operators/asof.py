@@ -77,7 +77,11 @@ def as_of_join(
             probe_struct.alias("__probe"),
         )
     )
-    events, bucket = with_buckets(events, ["__k"], "__t", bucketing)
+    # Bucket sizes come from the raw (key, time) pairs, not from the scanned versions.
+    raw_times = versions.select(F.col(key).alias("__k"), F.col(vf).alias("__t")).unionByName(
+        probes.select(F.col(probe_key).alias("__k"), F.col(probe_ts).alias("__t"))
+    )
+    events, bucket = with_buckets(events, ["__k"], "__t", bucketing, stats=raw_times)
     scanned = keyed_scan(events, ["__k"], ["__t", "__kind"], [Prev("__carry", F.col("__ver"), inclusive=True)], bucket)
     probed = scanned.where(F.col("__kind") == 1).select(
         "__k",

@@ -145,7 +145,10 @@ def apply_changes(
         F.struct(*change_cols).alias("__change"),
         *[F.col(c) for c in payload],
     )
-    events, bucket = with_buckets(init.unionByName(events), [key], "__t", bucketing)
+    raw_times = vt.current.select(F.col(key), F.col(vf).alias("__t")).unionByName(
+        changes.select(F.col(key), F.col(ts).alias("__t"))
+    )
+    events, bucket = with_buckets(init.unionByName(events), [key], "__t", bucketing, stats=raw_times)
     setter = F.when(F.col("__pre").isNotNull(), F.lit(None)).when(
         F.col("__op").isin("S", INSERT), F.lit("E")
     ).when(F.col("__op") == DELETE, F.lit("N"))
@@ -230,7 +233,10 @@ def apply_updates(
     for c in carried:
         if c not in values or values[c][1]:
             scans.append(Prev(f"__c_{c}", F.col(f"__v_{c}"), inclusive=True))
-    events, bucket = with_buckets(events, [key], "__t", bucketing)
+    raw_times = vt.current.select(F.col(key), F.col(vf).alias("__t")).unionByName(
+        changes.select(F.col(key), F.col(ts).alias("__t"))
+    )
+    events, bucket = with_buckets(events, [key], "__t", bucketing, stats=raw_times)
     out = keyed_scan(events, [key], order_cols, scans, bucket)
     picked = {c: (F.col(f"__c_{c}") if c not in values or values[c][1] else F.col(f"__v_{c}")) for c in carried}
     versions = out.select(

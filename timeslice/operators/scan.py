@@ -206,6 +206,7 @@ def adaptive_bucket(
     time_col: str,
     name: str = "__time_bucket",
     rows_per_bucket: int = ROWS_PER_BUCKET,
+    stats: DataFrame | None = None,
 ) -> DataFrame:
     """Add column ``name``: a time bucket sized to each key's row count.
 
@@ -214,6 +215,10 @@ def adaptive_bucket(
     each), so its rows spread over that many tasks.  Heavy keys are found by one
     aggregation combined map-side; there are at most ``total rows / rows_per_bucket`` of
     them, so their table is small and is broadcast after a size check.
+
+    ``stats`` (same key and time columns) is counted instead of ``df`` when ``df`` is
+    expensive to compute twice; it should hold at least the (key, time) pairs of ``df``,
+    such as the raw inputs that ``df`` is derived from.
     """
     from timeslice.operators.joins import sized_broadcast
 
@@ -221,8 +226,9 @@ def adaptive_bucket(
     minute_no = F.datediff(F.to_date(t), F.lit("1970-01-01").cast("date")).cast("long") * 1440 + F.hour(t) * 60 + F.minute(t)
     kcol = "__bucket_key"
     keyed = df.withColumn(kcol, F.struct(*[F.col(c) for c in keys]))
+    counted = keyed if stats is None else stats.withColumn(kcol, F.struct(*[F.col(c) for c in keys]))
     heavy = (
-        keyed.groupBy(kcol)
+        counted.groupBy(kcol)
         .agg(F.count(F.lit(1)).alias("__n"), F.min(minute_no).alias("__lo"), F.max(minute_no).alias("__hi"))
         .where(F.col("__n") > rows_per_bucket)
         .select(
@@ -251,7 +257,11 @@ class Adaptive:
 
 
 def with_buckets(
-    df: DataFrame, keys: list[str], time_col: str, bucketing: str | int | None = "adaptive"
+    df: DataFrame,
+    keys: list[str],
+    time_col: str,
+    bucketing: str | int | None = "adaptive",
+    stats: DataFrame | None = None,
 ) -> tuple[DataFrame, Column | None]:
     """``df`` with the bucket column for :func:`keyed_scan`, and that column.
 
@@ -265,5 +275,6 @@ def with_buckets(
     if bucketing == "adaptive":
         bucketing = Adaptive()
     if isinstance(bucketing, Adaptive):
-        return adaptive_bucket(df, keys, time_col, BUCKET_COLUMN, bucketing.rows_per_bucket), F.col(BUCKET_COLUMN)
+        out = adaptive_bucket(df, keys, time_col, BUCKET_COLUMN, bucketing.rows_per_bucket, stats)
+        return out, F.col(BUCKET_COLUMN)
     return df.withColumn(BUCKET_COLUMN, time_bucket(time_col, int(bucketing))), F.col(BUCKET_COLUMN)

@@ -114,7 +114,7 @@ class ProductionVersioner:
         j = j.withColumn("__pre", pre)
 
         # Scan 1: the largest time among the item's earlier-arriving eligible updates.
-        j, bucket = with_buckets(j, ["production_id"], "ingested_at", "adaptive")
+        j, bucket = with_buckets(j, ["production_id"], "ingested_at", "adaptive", stats=changes)
         order = ["ingested_at", "change_id"]
         eligible_ts = F.when(F.col("__pre").isNull(), F.col("change_ts"))
         j = keyed_scan(j, ["production_id"], order, [RunningMax("__prior_max", eligible_ts)], bucket)
