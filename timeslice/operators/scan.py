@@ -200,6 +200,44 @@ def _local(d, part_keys, order, scans, values, carries):
 ROWS_PER_BUCKET = 1_000_000
 
 
+def _minute_no(t: Column) -> Column:
+    return F.datediff(F.to_date(t), F.lit("1970-01-01").cast("date")).cast("long") * 1440 + F.hour(t) * 60 + F.minute(t)
+
+
+def heavy_keys(df: DataFrame, keys: list[str], time_col: str, rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
+    """Keys with more than ``rows_per_bucket`` rows and the bucket width (minutes) for each.
+
+    One aggregation, combined map-side.  There are at most ``rows / rows_per_bucket``
+    such keys, so the result is small.  The key is wrapped in a struct (``__bucket_key``)
+    so that NULL keys match.
+    """
+    t = F.col(time_col)
+    return (
+        df.select(F.struct(*[F.col(c) for c in keys]).alias("__bucket_key"), _minute_no(t).alias("__m"))
+        .groupBy("__bucket_key")
+        .agg(F.count(F.lit(1)).alias("__n"), F.min("__m").alias("__lo"), F.max("__m").alias("__hi"))
+        .where(F.col("__n") > rows_per_bucket)
+        .select(
+            "__bucket_key",
+            F.greatest(
+                F.lit(1).cast("long"),
+                F.floor((F.col("__hi") - F.col("__lo") + 1) * F.lit(rows_per_bucket) / F.col("__n")).cast("long"),
+            ).alias("__minutes"),
+        )
+    )
+
+
+def _attach(df: DataFrame, keys: list[str], time_col: str, heavy: DataFrame, name: str) -> DataFrame:
+    from timeslice.operators.joins import sized_broadcast
+
+    keyed = df.withColumn("__bucket_key", F.struct(*[F.col(c) for c in keys]))
+    joined = keyed.join(sized_broadcast(heavy), "__bucket_key", "left")
+    bucket = F.when(F.col("__minutes").isNull(), F.lit(0).cast("long")).otherwise(
+        F.floor(_minute_no(F.col(time_col)) / F.col("__minutes")).cast("long")
+    )
+    return joined.withColumn(name, bucket).drop("__bucket_key", "__minutes")
+
+
 def adaptive_bucket(
     df: DataFrame,
     keys: list[str],
@@ -212,38 +250,15 @@ def adaptive_bucket(
 
     Keys with at most ``rows_per_bucket`` rows get one bucket (0).  A heavier key's time
     span is cut into about ``rows / rows_per_bucket`` equal slices (at least one minute
-    each), so its rows spread over that many tasks.  Heavy keys are found by one
-    aggregation combined map-side; there are at most ``total rows / rows_per_bucket`` of
-    them, so their table is small and is broadcast after a size check.
+    each), so its rows spread over that many tasks.  Heavy keys come from
+    :func:`heavy_keys`, broadcast after a size check.
 
     ``stats`` (same key and time columns) is counted instead of ``df`` when ``df`` is
     expensive to compute twice; it should hold at least the (key, time) pairs of ``df``,
     such as the raw inputs that ``df`` is derived from.
     """
-    from timeslice.operators.joins import sized_broadcast
-
-    t = F.col(time_col)
-    minute_no = F.datediff(F.to_date(t), F.lit("1970-01-01").cast("date")).cast("long") * 1440 + F.hour(t) * 60 + F.minute(t)
-    kcol = "__bucket_key"
-    keyed = df.withColumn(kcol, F.struct(*[F.col(c) for c in keys]))
-    counted = keyed if stats is None else stats.withColumn(kcol, F.struct(*[F.col(c) for c in keys]))
-    heavy = (
-        counted.groupBy(kcol)
-        .agg(F.count(F.lit(1)).alias("__n"), F.min(minute_no).alias("__lo"), F.max(minute_no).alias("__hi"))
-        .where(F.col("__n") > rows_per_bucket)
-        .select(
-            kcol,
-            F.greatest(
-                F.lit(1).cast("long"),
-                F.floor((F.col("__hi") - F.col("__lo") + 1) * F.lit(rows_per_bucket) / F.col("__n")).cast("long"),
-            ).alias("__minutes"),
-        )
-    )
-    joined = keyed.join(sized_broadcast(heavy), kcol, "left")
-    bucket = F.when(F.col("__minutes").isNull(), F.lit(0).cast("long")).otherwise(
-        F.floor(minute_no / F.col("__minutes")).cast("long")
-    )
-    return joined.withColumn(name, bucket).drop(kcol, "__minutes")
+    heavy = heavy_keys(df if stats is None else stats, keys, time_col, rows_per_bucket)
+    return _attach(df, keys, time_col, heavy, name)
 
 
 BUCKET_COLUMN = "__time_bucket"
@@ -266,8 +281,8 @@ def with_buckets(
     """``df`` with the bucket column for :func:`keyed_scan`, and that column.
 
     ``bucketing`` is ``"adaptive"`` or :class:`Adaptive` (buckets sized to each key's
-    rows, see :func:`adaptive_bucket`), a fixed number of minutes, or ``None`` for a
-    plain window.
+    rows, see :func:`adaptive_bucket`; a plain window when no key exceeds the budget), a
+    fixed number of minutes, or ``None`` for a plain window.
     The bucket column is named ``BUCKET_COLUMN``; drop it when done.
     """
     if bucketing is None:
@@ -275,6 +290,12 @@ def with_buckets(
     if bucketing == "adaptive":
         bucketing = Adaptive()
     if isinstance(bucketing, Adaptive):
-        out = adaptive_bucket(df, keys, time_col, BUCKET_COLUMN, bucketing.rows_per_bucket, stats)
-        return out, F.col(BUCKET_COLUMN)
+        # The heavy keys are few and cached: the emptiness check, the size check and the
+        # join share one computation.  With no heavy key every key's rows fit the budget,
+        # so the plain window (one shuffle on the key) is bounded and is used instead.
+        heavy = heavy_keys(df if stats is None else stats, keys, time_col, bucketing.rows_per_bucket).cache()
+        if heavy.isEmpty():
+            heavy.unpersist()
+            return df, None
+        return _attach(df, keys, time_col, heavy, BUCKET_COLUMN), F.col(BUCKET_COLUMN)
     return df.withColumn(BUCKET_COLUMN, time_bucket(time_col, int(bucketing))), F.col(BUCKET_COLUMN)
