@@ -3,7 +3,11 @@
 import contextlib
 import io
 
+from pyspark.sql import functions as F
+
+from timeslice.operators import writes
 from timeslice.plans import customer_reads, customer_writes, governance, production
+from timeslice.plans.common import customer_pair
 
 
 def plan_text(df):
@@ -44,3 +48,11 @@ def test_batch_jobs_run_no_python(spark, sf001):
     ):
         text = plan_text(df)
         assert "BatchEvalPython" not in text and "ArrowEvalPython" not in text and "FlatMapGroupsInPandas" not in text
+
+
+def test_chained_updates_read_the_current_side_once_each(spark, sf001):
+    pair, scans = customer_pair(spark, sf001), []
+    for i in range(1, 5):
+        pair = writes.update(pair, {"c_acctbal": F.col("c_acctbal") + 1}, F.col("c_custkey") % 10 == i, f"2025-11-0{i} 12:00:00")
+        scans.append(plan_text(pair.audit_trail()).split("\n\n")[0].count("Scan parquet"))
+    assert len({b - a for a, b in zip(scans, scans[1:])}) == 1

@@ -19,11 +19,12 @@ SPEC = VersionSpec(key=("k",), valid_from="vf", valid_to="vto")
 # 5-minute bucket splits a key's rows over several buckets.
 keys = st.one_of(st.just(0), st.just(0), st.just(0), st.integers(1, 4), st.none())
 minutes = st.integers(0, 120)
-rows = st.lists(st.tuples(keys, minutes, st.one_of(st.none(), st.integers(-5, 5))), min_size=1, max_size=60)
+maybe_minutes = st.one_of(st.none(), st.just(7), minutes)  # rows without a time, and bursts
+rows = st.lists(st.tuples(keys, maybe_minutes, st.one_of(st.none(), st.integers(-5, 5))), min_size=1, max_size=60)
 
 
 def _df(spark, data):
-    tagged = [(k, T0 + datetime.timedelta(minutes=m), v, i) for i, (k, m, v) in enumerate(data)]
+    tagged = [(k, None if m is None else T0 + datetime.timedelta(minutes=m), v, i) for i, (k, m, v) in enumerate(data)]
     return spark.createDataFrame(tagged, "k bigint, t timestamp_ntz, v int, id int")
 
 

@@ -5,8 +5,10 @@ import io
 import os
 import tempfile
 from collections import Counter
+from datetime import datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.oracle import norm
 from timeslice.plans.common import customer_pair
@@ -37,6 +39,9 @@ def test_reload_is_identical(spark, stored):
     [
         lambda p: p.as_of("2025-01-01 00:00:00"),
         lambda p: p.as_of("2023-03-15 12:00:00"),
+        lambda p: p.as_of("2024-6-1"),
+        lambda p: p.as_of(datetime(2024, 6, 1)),
+        lambda p: p.as_of(F.lit("2024-06-01")),
         lambda p: p.from_to("2024-06-01 00:00:00", "2024-07-01 00:00:00"),
         lambda p: p.contained_in("2024-01-01 00:00:00", "2024-07-01 00:00:00"),
         lambda p: p.contained_in("2024-01-01 00:00:00", "9999-12-31 23:59:59"),

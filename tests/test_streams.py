@@ -143,3 +143,13 @@ def test_streams_on_odd_rows(spark, odd):
     pchanges = spark.read.parquet(f"{odd}/production_changes.parquet")
     versions, _ = replay_production_stream([r.asDict() for r in line.collect()], [r.asDict() for r in pchanges.collect()])
     assert _counter(ps.production_change_stream(spark, odd)) == Counter(tuple(norm(v) for v in r) for r in versions)
+
+
+def test_source_reads_files_and_folders_alike(spark, sf001, tmp_path):
+    table = spark.read.parquet(f"{sf001}/cust_changes.parquet")
+    table.repartition(3).write.parquet(str(tmp_path / "parts" / "cust_changes.parquet"))
+    for folder in (sf001, str(tmp_path / "parts")):
+        name = f"source_{abs(hash(folder))}"
+        query = cs.change_source(spark, folder, "cust_changes", cs.CHANGES_SCHEMA).writeStream.format("memory").queryName(name).trigger(availableNow=True).start()
+        query.awaitTermination()
+        assert spark.table(name).count() == table.count()

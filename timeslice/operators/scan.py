@@ -85,6 +85,10 @@ def _frame(w, inclusive: bool):
     return w.rowsBetween(Window.unboundedPreceding, Window.currentRow if inclusive else -1)
 
 
+# Rows without a time sort first, so they form a bucket before all others.
+FIRST_BUCKET = -(2**62)
+
+
 def keyed_scan(
     df: DataFrame,
     keys: list[str],
@@ -115,7 +119,7 @@ def keyed_scan(
     # window all reuse it.  The key is wrapped in a struct so that NULL keys group and
     # join like any other value.
     k, b = "__scan_key", "__scan_bucket"
-    d = d.withColumn(k, F.struct(*[F.col(c) for c in keys])).withColumn(b, bucket).repartition(k, b)
+    d = d.withColumn(k, F.struct(*[F.col(c) for c in keys])).withColumn(b, F.coalesce(bucket, F.lit(FIRST_BUCKET))).repartition(k, b)
     order_cols = [F.col(c) for c in order]
 
     aggs = []

@@ -95,13 +95,12 @@ def update(
     # The stored columns; the current side may carry helper columns during a write.
     cols = vt.history.columns
     cur = vt.current.withColumn(_HIT, _matches(where))
-    hit = cur.where(F.col(_HIT))
-    keep = cur.where(~F.col(_HIT))
-    new_images = hit.withColumns(assignments).withColumns(
-        {vt.spec.valid_from: ntz(at), vt.spec.valid_to: open_end()}
-    )
-    history = vt.history.unionByName(_close(hit.select(*cols), vt, at))
-    result = vt.with_(current=keep.unionByName(new_images), history=history)
+    # One projection of the current side, so that a chain of updates reads it once.
+    changed = {**assignments, vt.spec.valid_from: ntz(at), vt.spec.valid_to: open_end()}
+    old = {c: F.col(c) if c in cur.columns else F.lit(None) for c in changed}
+    current = cur.withColumns({c: F.when(F.col(_HIT), e).otherwise(old[c]) for c, e in changed.items()})
+    history = vt.history.unionByName(_close(cur.where(F.col(_HIT)).select(*cols), vt, at))
+    result = vt.with_(current=current, history=history)
     if audit is not None and audit.mode == "after":
         stamp = {audit.column: F.lit(audit.user)}
         result = update(result, stamp, F.col(_HIT), at)

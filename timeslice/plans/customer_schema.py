@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from timeslice.operators import schema as schema_ops
-from timeslice.plans.common import customer_current, customer_history, customer_pair
+from timeslice.plans.common import customer_pair
 from timeslice.sources.pairs import load_pair, save_pair, save_table
-from timeslice.sources.tables import new_run_folder
+from timeslice.sources.tables import new_run_folder, read_table
 from timeslice.spec import CUSTOMER_COLUMNS, CUSTOMERS
 
 NOW = "2025-11-05 00:00:00"
@@ -16,7 +16,7 @@ NOW = "2025-11-05 00:00:00"
 
 def enable_versioning(spark: SparkSession, folder: str) -> DataFrame:
     """Check whether current and history customers may be paired; pair them only if so."""
-    cur, his = customer_current(spark, folder), customer_history(spark, folder)
+    cur, his = read_table(spark, folder, "cust_current"), read_table(spark, folder, "cust_history")
     checks = schema_ops.enable_checks(spark, cur, his, CUSTOMERS, NOW)
     if checks.where("violations > 0").isEmpty():
         save_pair(schema_ops.enable(spark, cur, his, CUSTOMERS, NOW), new_run_folder(spark, "enabled_pair"))
@@ -61,7 +61,7 @@ def alter_column(spark: SparkSession, folder: str) -> DataFrame:
     vt = customer_pair(spark, folder)
     violations = schema_ops.alter_violations(vt, "c_address", max_len=30)
     if violations.isEmpty():
-        schema_ops.alter_column(vt, "c_address", max_len=30)
+        save_pair(schema_ops.alter_column(vt, "c_address", max_len=30), new_run_folder(spark, "altered_pair"))
     return violations
 
 

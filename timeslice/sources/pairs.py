@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from timeslice.spec import VersionSpec
+from timeslice.spec import VersionSpec, ntz
 from timeslice.table import VersionedTable
 
 ORIGIN = "origin"
@@ -83,12 +83,9 @@ def save_table(df: DataFrame, folder: str, partition_by: list[str] | None = None
     writer.parquet(folder)
 
 
-def _month(t) -> str:
-    from datetime import datetime
-
-    if isinstance(t, datetime):
-        return t.strftime("%Y-%m")
-    return str(t)[:7]
+def _month(t) -> Column:
+    """The month of an instant in any accepted form, as history partitions are named."""
+    return F.date_format(ntz(t), "yyyy-MM")
 
 
 class StoredPair:
@@ -96,8 +93,7 @@ class StoredPair:
 
     History is partitioned by the month of its period end, so a read that bounds the end
     from below (as of ``t``, from ``a`` to ``b``) lists only the months from that bound
-    on, and a contained-in read lists only the months up to its upper bound and no
-    current rows.  The results equal the same reads of the full pair.
+    on, and a contained-in read lists only the months up to its upper bound.  The results equal the same reads of the full pair.
     """
 
     def __init__(self, spark: SparkSession, folder: str, schema: StructType, spec: VersionSpec):
@@ -110,13 +106,13 @@ class StoredPair:
         )
         return self.spark.read.schema(full).parquet(self.folder)
 
-    def _pair(self, history_months: Column | None, with_current: bool = True) -> VersionedTable:
+    def _pair(self, history_months: Column | None) -> VersionedTable:
         rows = self._rows()
         cols = [f.name for f in self.schema.fields]
         his = rows.where(F.col(ORIGIN) == "history")
         if history_months is not None:
             his = his.where(history_months)
-        cur = rows.where((F.col(ORIGIN) == "current") & F.lit(with_current))
+        cur = rows.where(F.col(ORIGIN) == "current")
         return VersionedTable(cur.select(*cols), his.select(*cols), self.spec)
 
     def table(self) -> VersionedTable:
@@ -129,8 +125,4 @@ class StoredPair:
         return self._pair(F.col(END_MONTH) >= _month(a)).from_to(a, b)
 
     def contained_in(self, a, b) -> DataFrame:
-        from timeslice.spec import OPEN_END
-
-        b_text = b.strftime("%Y-%m-%d %H:%M:%S") if hasattr(b, "strftime") else str(b)
-        open_end_in_range = b_text >= OPEN_END.strftime("%Y-%m-%d %H:%M:%S")
-        return self._pair(F.col(END_MONTH) <= _month(b), with_current=open_end_in_range).contained_in(a, b)
+        return self._pair(F.col(END_MONTH) <= _month(b)).contained_in(a, b)

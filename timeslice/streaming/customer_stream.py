@@ -106,11 +106,15 @@ def start_store(spark: SparkSession, root: str, initial_current: DataFrame) -> B
 
 
 def change_source(spark: SparkSession, folder: str, table: str, schema: StructType, max_files: int | None = None) -> DataFrame:
-    """A change log read as a stream of Parquet files with a fixed schema."""
-    reader = spark.readStream.format("parquet").schema(schema).option("pathGlobFilter", f"{table}.parquet")
+    """A change log read as a stream of Parquet files with a fixed schema.
+
+    The table may be a single file or a folder of part files.  A path with a pattern is
+    listed either way, whereas a plain path must be a folder.
+    """
+    reader = spark.readStream.format("parquet").schema(schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.load(folder)
+    return reader.load(f"{folder.rstrip('/')}/{table}.parque[t]")
 
 
 def run_customer_stream(
