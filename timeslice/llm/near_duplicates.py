@@ -140,7 +140,7 @@ def confirmed(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     Only texts that occur in a pair leave the scan, as long as their ids are few enough
     to be sent to it; they are written once and joined to both sides.
     """
-    ids = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+    ids = materialize(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "candidate-ids")
     needed = materialize(texts.join(sized_broadcast(ids), "id", "left_semi"), "candidate-texts")
     both = pairs.join(needed.toDF("a", "text_a"), "a").join(needed.toDF("b", "text_b"), "b")
     return both.mapInArrow(_overlaps, "a bigint, b bigint")
