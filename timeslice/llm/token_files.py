@@ -19,6 +19,7 @@ from __future__ import annotations
 import json
 import uuid
 import zlib
+from array import array
 from collections.abc import Iterator
 from itertools import accumulate
 
@@ -30,33 +31,53 @@ from pyspark.sql import functions as F
 from timeslice.llm.files import open_store
 
 # Words whose ids a worker remembers; then it starts afresh.
-KNOWN_WORDS = 400_000
+KNOWN_WORDS = 600_000
+# Signs that may end a word.
+SIGNS = ".,;:!?#$%&*|"
 BATCH = 1024
 
 
 class WordEncoder:
     """Encodes texts word by word and remembers the ids of words.
 
-    Only for tokenizers that drop white space and never join characters across it, for
-    which the ids of a text are those of its words in turn.
+    Only for tokenizers that lower-case, drop white space and part letters from other signs,
+    for which the ids of a text are those of its words in turn, and the ids of a word with
+    signs after it are those of the word and of the signs.
     """
 
     def __init__(self, tokenizer_json: str, dtype: str):
         from tokenizers import Tokenizer
 
-        self.tokenizer, self.dtype, self.known = Tokenizer.from_str(tokenizer_json), dtype, {}
+        self.tokenizer, self.dtype = Tokenizer.from_str(tokenizer_json), np.dtype(dtype)
+        self.model = self.tokenizer.model
+        self.known: dict[str, bytes] = {}
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
-        split = [text.replace("\n", " ").split(" ") for text in texts]  # other white space may stay inside a word
+        # Of bytes, lower() changes A-Z only; other white space may stay inside a word.
+        split = [text.encode().lower().replace(b"\n", b" ").decode().split(" ") for text in texts]
         if len(self.known) > KNOWN_WORDS:
             self.known.clear()
-        new = list({word for words in split for word in words if word not in self.known})
-        for start in range(0, len(new), 10_000):
-            some = new[start : start + 10_000]
-            for word, found in zip(some, self.tokenizer.encode_batch_fast(some, add_special_tokens=False)):
-                self.known[word] = np.array(found.ids, self.dtype).tobytes()
+        self._learn({word for words in split for word in words if word not in self.known})
         return [np.frombuffer(b"".join(map(self.known.__getitem__, words)), self.dtype) for words in split]
 
+    def _learn(self, new: set[str]) -> None:
+        parts = {}
+        for word in new:
+            stem = word.rstrip(SIGNS)
+            parts[word] = (stem, word[len(stem) :]) if stem.isalpha() else (word,)
+        kind, rest = self.dtype.char, []
+        for part in {part for pair in parts.values() for part in pair} - self.known.keys():
+            if part.isascii() and part.isalpha():  # stands for itself in the model's alphabet
+                self.known[part] = array(kind, [token.id for token in self.model.tokenize(part)]).tobytes()
+            else:
+                rest.append(part)
+        for start in range(0, len(rest), 10_000):
+            some = rest[start : start + 10_000]
+            for part, found in zip(some, self.tokenizer.encode_batch_fast(some, add_special_tokens=False)):
+                self.known[part] = array(kind, found.ids).tobytes()
+        for word, pair in parts.items():
+            self.known[word] = b"".join(map(self.known.__getitem__, pair))
+
 
 _ENCODERS: dict[int, WordEncoder] = {}  # of this worker
 
