@@ -15,6 +15,7 @@ MODULES = [
     "timeslice.plans.governance",
     "timeslice.plans.production",
     "timeslice.plans.shared_tables",
+    "timeslice.streaming.compaction",
 ]
 
 

@@ -98,6 +98,18 @@ def stitch(history: DataFrame, spec: VersionSpec, bucketing: str | int | None =
     return next_start(history, spec, "__stitched", bucketing).withColumn(vto, F.col("__stitched")).drop("__stitched").select(*history.columns)
 
 
+def trim_overlaps(current: DataFrame, history: DataFrame, spec: VersionSpec, bucketing: str | int | None = BUCKETING) -> DataFrame:
+    """Each row ends no later than the key's next row starts; the last one no later than its
+    current row.  No period grows, so gaps, which stand for real deletions, stay."""
+    (key,) = spec.key
+    vf, vto = spec.period
+    rows, bucket = with_buckets(history, [key], vf, bucketing)
+    scanned = keyed_scan(rows, [key], _order(history, spec), [Next("__next", F.col(vf))], bucket)
+    starts = current.groupBy(key).agg(F.min(vf).alias("__current_start"))
+    limit = F.coalesce("__next", "__current_start")
+    return scanned.join(starts, key, "left").withColumn(vto, F.least(vto, limit)).select(*history.columns)
+
+
 def last_history_end(history: DataFrame, spec: VersionSpec, name: str = "last_end") -> DataFrame:
     """Latest history end per key, whatever the row's validity."""
     (key,) = spec.key
@@ -129,26 +141,30 @@ def adopt(
     spec: VersionSpec,
     now: Instant,
     bucketing: str | int | None = BUCKETING,
+    fill_gaps: bool = True,
 ) -> tuple[VersionedTable, DataFrame]:
     """Repair imported history and pair it with the current table.
 
     Exact copies count once on each side.  Steps: drop invalid periods, stitch, align the
-    current starts.  Keys that still break the rules (several different current rows, a
-    history end after ``now``, a current start after ``now``) are quarantined with all
-    their rows.  Returns (repaired pair, quarantined rows with ``origin`` and ``reason``).
+    current starts.  With ``fill_gaps=False`` overlaps are cut instead and nothing else
+    changes.  Keys that still break the rules (several different current rows, a history
+    end after ``now``, a current start after ``now`` or before a history start) are
+    quarantined with all their rows.  Returns (repaired pair, quarantined rows with ``origin`` and ``reason``).
     """
     (key,) = spec.key
     vf, vto = spec.period
     cur = current.dropDuplicates()
-    his = stitch(drop_invalid(history.dropDuplicates(), spec), spec, bucketing)
-    # The stitched history feeds the alignment, the checks and the output: store it once.
+    his = drop_invalid(history.dropDuplicates(), spec)
+    his = stitch(his, spec, bucketing) if fill_gaps else trim_overlaps(cur, his, spec, bucketing)
+    # The repaired history feeds the alignment, the checks and the output: store it once.
     his = materialize(his, "stitched_history")
-    cur = align_current(cur, his, spec)
+    if fill_gaps:
+        cur = align_current(cur, his, spec)
     t = ntz(now)
     cur_bad = cur.groupBy(key).agg(
-        (F.count(F.lit(1)) > 1).alias("__dup"), F.max(F.col(vf) > t).alias("__cur_future")
+        (F.count(F.lit(1)) > 1).alias("__dup"), F.max(F.col(vf) > t).alias("__cur_future"), F.min(vf).alias("__cur_start")
     )
-    his_bad = his.groupBy(key).agg(F.max(F.col(vto) > t).alias("__his_future"))
+    his_bad = his.groupBy(key).agg(F.max(F.col(vto) > t).alias("__his_future"), F.max(vf).alias("__his_start"))
     bad = (
         cur_bad.join(his_bad, key, "full")
         .select(
@@ -158,6 +174,7 @@ def adopt(
                 F.when(F.col("__dup"), F.lit("several current rows")),
                 F.when(F.col("__his_future"), F.lit("history ends in the future")),
                 F.when(F.col("__cur_future"), F.lit("current row starts in the future")),
+                F.when(F.col("__his_start") > F.col("__cur_start"), F.lit("history starts after the current row")),
             ).alias("reason"),
         )
         .where(F.col("reason") != "")

@@ -6,6 +6,8 @@ applied to both and checked against both; none of them creates a version.
 
 from __future__ import annotations
 
+from dataclasses import dataclass, field
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, IntegerType, StringType, StructField, StructType
@@ -199,6 +201,40 @@ def schema_diff(spark: SparkSession, left: StructType, right: StructType) -> Dat
     )
 
 
+@dataclass(frozen=True)
+class Declaration:
+    """What a table declares about its columns beyond their types."""
+
+    lengths: dict[str, int] = field(default_factory=dict)
+    hidden: frozenset[str] = frozenset()
+    masked: frozenset[str] = frozenset()
+
+
+def declared_columns(schema: StructType, declaration: Declaration) -> dict[str, dict[str, str | None]]:
+    """The properties of each column as text."""
+    return {
+        f.name: {
+            "position": str(i),
+            "type": f.dataType.simpleString(),
+            "length": str(declaration.lengths[f.name]) if f.name in declaration.lengths else None,
+            "hidden": str(f.name in declaration.hidden).lower(),
+            "masked": str(f.name in declaration.masked).lower(),
+        }
+        for i, f in enumerate(schema.fields, 1)
+    }
+
+
+def column_diff(spark: SparkSession, current: StructType, history: StructType, current_says: Declaration, history_says: Declaration) -> DataFrame:
+    """One row for each column and property in which two tables differ.
+
+    A column that only one of them has gives a single row, property ``missing``.
+    """
+    left, right = declared_columns(current, current_says), declared_columns(history, history_says)
+    rows = [(name, "missing", "present" if name in left else None, "present" if name in right else None) for name in sorted(left.keys() ^ right.keys())]
+    rows += [(name, what, value, right[name][what]) for name in left if name in right for what, value in left[name].items() if value != right[name][what]]
+    return spark.createDataFrame(rows, "column_name string, property string, current_value string, history_value string")
+
+
 def key_violations(df: DataFrame, keys: list[str]) -> DataFrame:
     """Key values that are NULL or held by several rows, with row and distinct-row counts."""
     per_row = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("__n"))
@@ -237,11 +273,16 @@ def enable_checks(
 def enable(
     spark: SparkSession,
     current: DataFrame,
-    history: DataFrame,
+    history: DataFrame | None,
     spec: VersionSpec,
     now: Instant,
 ) -> VersionedTable:
-    """Pair ``current`` with ``history`` as a versioned table, refusing when a check fails."""
+    """Pair ``current`` with ``history`` as a versioned table, refusing when a check fails.
+
+    Without a ``history`` a new, empty one with the same columns is created.
+    """
+    if history is None:
+        history = spark.createDataFrame([], current.schema)
     checks = enable_checks(spark, current, history, spec, now)
     failed = [r.check_name for r in checks.where("violations > 0").collect()]
     if failed:

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from timeslice.operators import repair
+from timeslice.operators.scan import Position, Prev, keyed_scan, with_buckets
 from timeslice.operators.schema import enable
 from timeslice.plans.common import customer_current, customer_history
 from timeslice.sources.pairs import load_pair, save_pair, save_table
@@ -62,10 +64,20 @@ def adopt_customer_history(spark: SparkSession, folder: str) -> DataFrame:
     Versioning is enabled only after the repaired pair passes every precondition check;
     the pair and the quarantine are stored and the stored rows returned.
     """
+    return _adopt(spark, folder, "adopt_customer_history", fill_gaps=True)
+
+
+def adopt_history_keep_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Like ``adopt_customer_history``, but only overlaps are cut: times in which a customer
+    was deleted stay without a version, and current rows are unchanged."""
+    return _adopt(spark, folder, "adopt_history_keep_gaps", fill_gaps=False)
+
+
+def _adopt(spark: SparkSession, folder: str, label: str, fill_gaps: bool) -> DataFrame:
     pair, quarantine = repair.adopt(
-        spark, customer_current(spark, folder), customer_history(spark, folder), CUSTOMERS, NOW
+        spark, customer_current(spark, folder), customer_history(spark, folder), CUSTOMERS, NOW, fill_gaps=fill_gaps
     )
-    run = new_run_folder(spark, "adopt_customer_history")
+    run = new_run_folder(spark, label)
     save_pair(pair, f"{run}/pair")
     save_table(quarantine, f"{run}/quarantine")
     stored = load_pair(spark, f"{run}/pair", pair.current.schema, CUSTOMERS)
@@ -73,6 +85,26 @@ def adopt_customer_history(spark: SparkSession, folder: str) -> DataFrame:
     return enabled.audit_trail()
 
 
+def segment_timeline(spark: SparkSession, folder: str) -> DataFrame:
+    """One row for each unbroken stay of a customer in a market segment.
+
+    Versions of the repaired history that follow each other without a gap and agree in the
+    segment, whatever its case and padding, are one stay.
+    """
+    pair, _ = repair.adopt(spark, customer_current(spark, folder), customer_history(spark, folder), CUSTOMERS, NOW)
+    versions = pair.all_versions().select("c_custkey", F.upper(F.trim("c_mktsegment")).alias("segment"), "c_valid_from", "c_valid_to")
+    rows, bucket = with_buckets(versions, ["c_custkey"], "c_valid_from", "adaptive")
+    before = Prev("before", F.struct("segment", F.col("c_valid_to").alias("end")))
+    rows = keyed_scan(rows, ["c_custkey"], ["c_valid_from"], [before], bucket)
+    goes_on = (F.col("before.end") == F.col("c_valid_from")) & F.col("before.segment").eqNullSafe(F.col("segment"))
+    first = ~F.coalesce(goes_on, F.lit(False))
+    rows = keyed_scan(rows, ["c_custkey"], ["c_valid_from"], [Position("stay", first)], bucket)
+    stays = rows.groupBy("c_custkey", "stay", "segment").agg(
+        F.min("c_valid_from").alias("stay_from"), F.max("c_valid_to").alias("stay_to"), F.count("*").alias("versions")
+    )
+    return stays.drop("stay")
+
+
 # ------------------------------------------------------------------ reference SQL
 _COLS = ", ".join(CUSTOMER_COLUMNS)
 _OTHER = ", ".join(f"{c} NULLS FIRST" for c in CUSTOMER_COLUMNS[1:-2])
@@ -120,6 +152,26 @@ bad AS (
 SELECT 'current' AS origin, {_COLS} FROM c2 WHERE c_custkey NOT IN (SELECT c_custkey FROM bad)
 UNION ALL SELECT 'history', {_COLS} FROM h WHERE c_custkey NOT IN (SELECT c_custkey FROM bad)"""
 
+ADOPT_HISTORY_KEEP_GAPS_SQL = f"""
+WITH c AS (SELECT DISTINCT * FROM cust_current),
+s AS (SELECT c_custkey, min(c_valid_from) AS s FROM c GROUP BY c_custkey),
+h0 AS (SELECT DISTINCT * FROM cust_history WHERE c_valid_to > c_valid_from),
+h1 AS (SELECT *, lead(c_valid_from) OVER (PARTITION BY c_custkey {_ORDER}) AS n FROM h0),
+h AS (SELECT h1.* EXCLUDE (n) REPLACE (least(c_valid_to, coalesce(n, s.s)) AS c_valid_to) FROM h1 LEFT JOIN s USING (c_custkey)),
+bad AS (
+  SELECT c_custkey FROM c GROUP BY c_custkey HAVING count(*) > 1 OR max(c_valid_from) > TIMESTAMP '{NOW}'
+  UNION SELECT c_custkey FROM h LEFT JOIN s USING (c_custkey) WHERE c_valid_to > TIMESTAMP '{NOW}' OR c_valid_from > s.s)
+SELECT 'current' AS origin, {_COLS} FROM c WHERE c_custkey NOT IN (SELECT c_custkey FROM bad)
+UNION ALL SELECT 'history', {_COLS} FROM h WHERE c_custkey NOT IN (SELECT c_custkey FROM bad)"""
+
+SEGMENT_TIMELINE_SQL = f"""
+WITH v AS (SELECT *, upper(trim(c_mktsegment, ' ')) AS segment FROM ({ADOPT_CUSTOMER_HISTORY_SQL}) WHERE c_valid_from < c_valid_to),
+p AS (SELECT *, coalesce(lag(c_valid_to) OVER w = c_valid_from AND lag(segment) OVER w IS NOT DISTINCT FROM segment, false) AS goes_on
+  FROM v WINDOW w AS (PARTITION BY c_custkey ORDER BY c_valid_from)),
+n AS (SELECT *, count(*) FILTER (NOT goes_on) OVER (PARTITION BY c_custkey ORDER BY c_valid_from) AS stay FROM p)
+SELECT c_custkey, segment, min(c_valid_from) AS stay_from, max(c_valid_to) AS stay_to, count(*) AS versions
+FROM n GROUP BY c_custkey, stay, segment"""
+
 VERSION_CHAIN_WALK_SQL = """
 WITH RECURSIVE p AS (
   SELECT DISTINCT c_custkey, c_valid_from, c_valid_to FROM cust_history WHERE c_valid_from < c_valid_to),

@@ -9,7 +9,7 @@ from timeslice.operators import schema as schema_ops
 from timeslice.plans.common import customer_pair
 from timeslice.sources.pairs import load_pair, save_pair, save_table
 from timeslice.sources.tables import new_run_folder, read_table
-from timeslice.spec import CUSTOMER_COLUMNS, CUSTOMERS
+from timeslice.spec import CUSTOMER_COLUMNS, CUSTOMER_WIDTHS, CUSTOMERS
 
 NOW = "2025-11-05 00:00:00"
 
@@ -23,6 +23,17 @@ def enable_versioning(spark: SparkSession, folder: str) -> DataFrame:
     return checks
 
 
+def pair_column_diff(spark: SparkSession, folder: str) -> DataFrame:
+    """Column properties in which current customers and their planned history differ.
+
+    The current table is declared with a shorter address, a hidden period and a masked
+    phone; its history has the plain declaration.
+    """
+    current, history = (read_table(spark, folder, name).schema for name in ("cust_current", "cust_history"))
+    declared = schema_ops.Declaration(CUSTOMER_WIDTHS | {"c_address": 30}, frozenset(CUSTOMERS.period), frozenset({"c_phone"}))
+    return schema_ops.column_diff(spark, current, history, declared, schema_ops.Declaration(CUSTOMER_WIDTHS))
+
+
 def disable_versioning(spark: SparkSession, folder: str) -> DataFrame:
     """Split the pair into two plain tables without period columns; both are stored."""
     vt = schema_ops.disable(customer_pair(spark, folder))

@@ -16,6 +16,7 @@ from timeslice.operators import schema as schema_ops
 from timeslice.operators import writes as w
 from timeslice.operators.changes import apply_changes
 from timeslice.operators.load import split_load
+from timeslice.operators.restore import restore_as_of
 from timeslice.plans.common import customer_current, customer_pair, distinct_changes, normalized_op
 from timeslice.sources.pairs import load_pair, save_pair, save_table
 from timeslice.sources.tables import new_run_folder
@@ -26,6 +27,7 @@ log = logging.getLogger(__name__)
 
 WRITE_TIME = "2025-11-06 00:00:00"
 REINSERT_TIME = "2025-11-08 00:00:00"
+RESTORED_INSTANT = "2025-10-20 12:00:00"
 
 
 def loaded_customers(spark: SparkSession, folder: str) -> tuple[VersionedTable, DataFrame]:
@@ -66,6 +68,22 @@ def customer_change_apply(spark: SparkSession, folder: str) -> DataFrame:
     return load_pair(spark, f"{run}/pair", vt.current.schema, CUSTOMERS).audit_trail()
 
 
+def restore_customers_as_of(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the customers' state of a past instant back over all changes made since.
+
+    Starts from the replayed change log.  The restored pair and the keys that can't be
+    restored are stored; returns every stored row.
+    """
+    vt, _ = loaded_customers(spark, folder)
+    stored = customer_change_apply(spark, folder)
+    current, history = (stored.where(F.col("origin") == side).drop("origin") for side in ("current", "history"))
+    restored, blocked = restore_as_of(vt.with_(current=current, history=history), RESTORED_INSTANT, WRITE_TIME)
+    run = new_run_folder(spark, "restore_customers_as_of")
+    save_table(blocked, f"{run}/not_restored")
+    save_pair(restored, f"{run}/pair")
+    return load_pair(spark, f"{run}/pair", vt.current.schema, CUSTOMERS).audit_trail()
+
+
 def _insert_candidates(spark: SparkSession, folder: str) -> DataFrame:
     ch = distinct_changes(spark, folder, "cust_changes")
     return ch.where(normalized_op() == "I").select(*CUSTOMER_COLUMNS[:-2])

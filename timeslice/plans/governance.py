@@ -9,8 +9,9 @@ from timeslice.functions.scalars import mask_partial
 from timeslice.operators.governance import visible_to_viewers
 from timeslice.plans.common import customer_pair
 from timeslice.plans.customer_reads import AS_OF_INSTANT
+from timeslice.plans.customer_writes import WRITE_TIME, role_bucket
 from timeslice.sources.tables import read_table
-from timeslice.spec import CUSTOMER_COLUMNS
+from timeslice.spec import CUSTOMER_COLUMNS, ntz
 
 ROLES = ("A-H", "I-P", "Q-Z", "owner")
 
@@ -76,6 +77,32 @@ def restricted_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     return visible_to_viewers(snapshot, restricted, "db_role", filtered=F.lit(False))
 
 
+def viewer_role_moves(spark: SparkSession, folder: str) -> DataFrame:
+    """What each viewer would reach by correcting the roles of the customers that they see.
+
+    A corrected row may leave the viewer's sight, and its old image stays in history.  Rows
+    are counted by role and right role first, so only these few counts meet the viewers.
+    """
+    pair = customer_pair(spark, folder)
+    one = F.lit(1).cast("bigint")
+    current = pair.current.select("db_role", role_bucket().alias("right_role"), one.alias("current"), (F.col("c_valid_from") < ntz(WRITE_TIME)).cast("bigint").alias("closed"), F.lit(0).alias("past"))
+    history = pair.history.where("c_valid_from < c_valid_to").select("db_role", F.lit(None).alias("right_role"), F.lit(0).alias("current"), F.lit(0).alias("closed"), one.alias("past"))
+    groups = current.unionByName(history).groupBy("db_role", "right_role").agg(*[F.sum(c).alias(c) for c in ("current", "closed", "past")])
+
+    viewers = _viewers(spark, folder)
+    seen = visible_to_viewers(groups, viewers, "db_role", viewer_columns=["roles", "is_owner", "history_access"])
+    moved = F.col("right_role").isNotNull() & ~F.col("db_role").eqNullSafe(F.col("right_role"))
+    still = ~moved | F.col("is_owner") | F.coalesce(F.array_contains("roles", F.col("right_role")), F.lit(False))
+    counts = {
+        "seen_before": F.col("current"),
+        "updated": F.when(moved, F.col("current")),
+        "seen_after": F.when(still, F.col("current")),
+        "history_seen": F.when(F.col("history_access"), F.col("past") + F.when(moved, F.col("closed")).otherwise(0)),
+    }
+    sums = seen.groupBy("viewer_name").agg(*[F.sum(c).alias(name) for name, c in counts.items()])
+    return viewers.select("viewer_name").join(sums, "viewer_name", "left").na.fill(0)
+
+
 def fn_context(spark: SparkSession, folder: str) -> DataFrame:
     """Acting user and membership of each role bucket, per viewer."""
     v = _viewers(spark, folder)
@@ -120,6 +147,20 @@ WITH s AS (
   WHERE c_valid_from < c_valid_to AND c_valid_from <= TIMESTAMP '{AS_OF_INSTANT}' AND c_valid_to > TIMESTAMP '{AS_OF_INSTANT}')
 SELECT v.viewer_name, s.* FROM s, viewers v WHERE NOT coalesce(v.history_access, false)"""
 
+_RIGHT_ROLE = "CASE WHEN c_name < 'I' THEN 'A-H' WHEN c_name < 'Q' THEN 'I-P' ELSE 'Q-Z' END"
+
+VIEWER_ROLE_MOVES_SQL = f"""
+WITH seen AS (
+  SELECT v.viewer_name, v.is_owner OR coalesce(list_contains(v.roles, {_RIGHT_ROLE}), false) AS sees_right,
+    r.db_role IS DISTINCT FROM {_RIGHT_ROLE} AS moved, r.c_valid_from FROM cust_current r, viewers v WHERE {_VISIBLE}),
+now AS (
+  SELECT viewer_name, count(*) AS seen_before, count(*) FILTER (moved) AS updated, count(*) FILTER (NOT moved OR sees_right) AS seen_after,
+    count(*) FILTER (moved AND c_valid_from < TIMESTAMP '{WRITE_TIME}') AS closed FROM seen GROUP BY viewer_name),
+past AS (SELECT v.viewer_name, count(*) AS past FROM cust_history r, viewers v WHERE {_VISIBLE} AND c_valid_from < c_valid_to GROUP BY v.viewer_name)
+SELECT viewer_name, coalesce(seen_before, 0) AS seen_before, coalesce(updated, 0) AS updated, coalesce(seen_after, 0) AS seen_after,
+  CASE WHEN history_access THEN coalesce(closed, 0) + coalesce(past, 0) ELSE 0 END AS history_seen
+FROM viewers LEFT JOIN now USING (viewer_name) LEFT JOIN past USING (viewer_name)"""
+
 FN_CONTEXT_SQL = """
 SELECT v.viewer_name, r.role, v.viewer_name AS acting_user,
   CASE WHEN r.role = 'owner' THEN coalesce(v.is_owner, false) ELSE coalesce(list_contains(v.roles, r.role), false) END AS is_member

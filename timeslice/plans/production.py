@@ -14,13 +14,16 @@ from pyspark.sql import functions as F
 
 from timeslice.functions.scalars import counter_to_long, long_to_counter
 from timeslice.operators.changes import apply_updates, snapshot_updates_at
+from timeslice.operators.schema import enable
+from timeslice.operators.writes import update
 from timeslice.plans.common import distinct_changes as _distinct_changes
-from timeslice.sources.pairs import save_table
-from timeslice.sources.tables import new_run_folder, read_table
+from timeslice.sources.pairs import load_pair, save_pair, save_table
+from timeslice.sources.tables import materialize, new_run_folder, read_table
 from timeslice.spec import PRODUCTION, PRODUCTION_COLUMNS, ntz, open_end
 from timeslice.table import VersionedTable
 
 LOAD_TIME = "2025-10-05 00:00:00"
+ADVANCES = ("2025-10-05 00:00:02", "2025-10-05 00:00:04")
 STATION_INSTANT = "2025-10-20 12:00:00"
 DIFF_FROM, DIFF_TO = "2025-10-10 00:00:00", "2025-10-20 00:00:00"
 SERIES_DAYS = ("2025-10-06", "2025-11-05")
@@ -64,6 +67,46 @@ def production_line_materialize(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(line.schema).parquet(run)
 
 
+def start_line_versioning(spark: SparkSession, folder: str) -> DataFrame:
+    """Put the line built from orders under versioning with a new history and advance it twice.
+
+    Each advance raises an item's status by one and moves it on by the parity of its new
+    status.  Refused if an item's id is missing or repeated.  Returns every stored row.
+    """
+    line = production_line_materialize(spark, folder).withColumn("production_status_id", counter_to_long("production_status_id"))
+    vt = enable(spark, line, None, PRODUCTION, LOAD_TIME)
+    status = F.col("production_status_id") + 1
+    for at in ADVANCES:
+        vt = update(vt, {"production_status_id": status, "production_station_id": F.col("production_station_id") + status % 2}, None, at)
+    run = new_run_folder(spark, "start_line_versioning")
+    save_pair(vt, run)
+    return load_pair(spark, run, line.schema, PRODUCTION).audit_trail()
+
+
+def station_peak_load(spark: SparkSession, folder: str) -> DataFrame:
+    """The most items in process at once at each station, and when that peak began and ended.
+
+    Entries and exits are summed up per station and instant, then per day: a running sum
+    over days gives each day's opening load, and each day of a station is scanned alone.
+    """
+    busy = production_versions(spark, folder)[0].where("production_status_id > 0 and valid_from < valid_to")
+    moves = F.explode(F.array(F.struct(F.col("valid_from").alias("at"), F.lit(1).alias("change")), F.struct(F.col("valid_to").alias("at"), F.lit(-1).alias("change"))))
+    instants = busy.select("production_station_id", moves.alias("m")).groupBy("production_station_id", "m.at").agg(F.sum("m.change").alias("change"))
+    instants = materialize(instants.where("change <> 0").withColumn("day", F.to_date("at")), "station_instants")
+
+    station = F.struct("production_station_id")  # so that a missing station joins like any other
+    days = instants.groupBy(station.alias("station"), "day").agg(F.sum("change").alias("change"))
+    earlier = Window.partitionBy("station").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    opening = days.select("station", "day", F.coalesce(F.sum("change").over(earlier), F.lit(0)).alias("opening"))
+    within = Window.partitionBy("station", "day").orderBy("at")
+    loads = instants.withColumn("station", station).join(opening, ["station", "day"])
+    loads = materialize(loads.select("station", "at", (F.col("opening") + F.sum("change").over(within)).alias("load")), "station_loads")
+
+    peaks = loads.groupBy("station").agg(F.min(F.struct((-F.col("load")).alias("load"), "at")).alias("peak"))
+    ends = loads.join(peaks, "station").groupBy("station", "peak").agg(F.min(F.when(F.col("at") > F.col("peak.at"), F.col("at"))).alias("peak_to"))
+    return ends.select("station.production_station_id", (-F.col("peak.load")).alias("peak_items"), F.col("peak.at").alias("peak_from"), F.coalesce("peak_to", open_end()).alias("peak_to"))
+
+
 def production_line(spark: SparkSession, folder: str) -> VersionedTable:
     """The stored production line with its counter decoded, as a pair with empty history."""
     line = read_table(spark, folder, "production_line").withColumn(
@@ -290,6 +333,24 @@ versions AS (
     t AS valid_from, coalesce(nxt, TIMESTAMP '9999-12-31 23:59:59') AS valid_to
   FROM w JOIN line l USING (production_id))"""
 
+START_LINE_VERSIONING_SQL = f"""
+WITH line AS ({PRODUCTION_LINE_MATERIALIZE_SQL}),
+steps(n, origin, moved, valid_from, valid_to) AS (VALUES
+  (0, 'history', 0, TIMESTAMP '{LOAD_TIME}', TIMESTAMP '{ADVANCES[0]}'),
+  (1, 'history', 1, TIMESTAMP '{ADVANCES[0]}', TIMESTAMP '{ADVANCES[1]}'),
+  (2, 'current', 1, TIMESTAMP '{ADVANCES[1]}', TIMESTAMP '9999-12-31 23:59:59'))
+SELECT s.origin, production_id, production_date, production_station_id + moved AS production_station_id,
+  production_employee_id, n AS production_status_id, s.valid_from, s.valid_to
+FROM line, steps s"""
+
+STATION_PEAK_LOAD_SQL = _VERSIONS + """,
+busy AS (SELECT * FROM versions WHERE production_status_id > 0 AND valid_from < valid_to),
+m AS (SELECT production_station_id AS s, valid_from AS t, 1 AS d FROM busy UNION ALL SELECT production_station_id, valid_to, -1 FROM busy),
+n AS (SELECT s, t, sum(d) AS d FROM m GROUP BY s, t HAVING sum(d) <> 0),
+l AS (SELECT s, t, sum(d) OVER (PARTITION BY s ORDER BY t) AS load, lead(t) OVER (PARTITION BY s ORDER BY t) AS nxt FROM n)
+SELECT s AS production_station_id, load::BIGINT AS peak_items, t AS peak_from, coalesce(nxt, TIMESTAMP '9999-12-31 23:59:59') AS peak_to
+FROM l QUALIFY row_number() OVER (PARTITION BY s ORDER BY load DESC, t) = 1"""
+
 PRODUCTION_CHANGE_APPLY_SQL = _VERSIONS + "\nSELECT * FROM versions"
 
 STATION_LOAD_AS_OF_SQL = _VERSIONS + f"""

@@ -153,9 +153,12 @@ def rejected_changes(store: BatchStore) -> DataFrame:
     return output.where(F.col("kind") == REJECT).select(*CHANGES_SCHEMA.names, "reason")
 
 
+def run_on_tables(spark: SparkSession, folder: str, label: str) -> BatchStore:
+    """Run the whole stored log through the stream into a new store with the loaded customers."""
+    accepted, _ = split_load(customer_current(spark, folder), CUSTOMERS)
+    return run_customer_stream(spark, change_source(spark, folder, "cust_changes", CHANGES_SCHEMA), accepted, new_run_folder(spark, label))
+
+
 def customer_change_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Version the loaded customers from ``cust_changes`` read as a stream; stored rows at the end."""
-    accepted, _ = split_load(customer_current(spark, folder), CUSTOMERS)
-    root = new_run_folder(spark, "customer_change_stream")
-    store = run_customer_stream(spark, change_source(spark, folder, "cust_changes", CHANGES_SCHEMA), accepted, root)
-    return stored_rows(store)
+    return stored_rows(run_on_tables(spark, folder, "customer_change_stream"))

@@ -240,7 +240,8 @@ def stored_rejects(store: BatchStore) -> DataFrame:
     )
 
 
-def _run(spark: SparkSession, folder: str, label: str) -> BatchStore:
+def run_on_tables(spark: SparkSession, folder: str, label: str) -> BatchStore:
+    """Run the whole stored log through the stream into a new store."""
     line = read_table(spark, folder, "production_line")
     source = change_source(spark, folder, "production_changes", CHANGES_SCHEMA)
     return run_production_stream(spark, source, line, new_run_folder(spark, label))
@@ -248,9 +249,9 @@ def _run(spark: SparkSession, folder: str, label: str) -> BatchStore:
 
 def production_change_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Version the production line from ``production_changes`` read as a stream."""
-    return stored_versions(_run(spark, folder, "production_change_stream"))
+    return stored_versions(run_on_tables(spark, folder, "production_change_stream"))
 
 
 def production_stream_rejects(spark: SparkSession, folder: str) -> DataFrame:
     """The updates the streaming job refuses, with the reason for each."""
-    return stored_rejects(_run(spark, folder, "production_stream_rejects"))
+    return stored_rejects(run_on_tables(spark, folder, "production_stream_rejects"))
