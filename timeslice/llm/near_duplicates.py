@@ -177,8 +177,12 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     placed = buckets.join(found, buckets.id == found.node, "left").select("band", "id", F.coalesce("component", "id").alias("component"))
     placed = materialize(placed, "placed")
     mixed = placed.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("band")
-    rest = materialize(placed.join(materialize(mixed, "mixed-bands"), "band").join(bits, "id"), "open-buckets")
-    across = rest.alias("x").join(rest.alias("y"), (F.col("x.band") == F.col("y.band")) & (F.col("x.component") < F.col("y.component")) & _may_link("x", "y"))
+    open_rows = materialize(placed.join(materialize(mixed, "mixed-bands"), "band"), "open-rows")
+    shared = open_rows.groupBy("id").agg(F.sort_array(F.collect_set("band")).alias("bands"))  # 36 at most
+    rest = materialize(open_rows.join(shared, "id").join(bits, "id"), "open-buckets")
+    # A pair that shares several buckets comes out of the first one only.
+    once = F.array_min(F.array_intersect("x.bands", "y.bands")) == F.col("x.band")
+    across = rest.alias("x").join(rest.alias("y"), (F.col("x.band") == F.col("y.band")) & (F.col("x.component") < F.col("y.component")) & _may_link("x", "y") & once)
     across = across.select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")).distinct()
     second = confirmed(materialize(across.join(stars, ["a", "b"], "left_anti"), "cross-pairs"), source)
 
