@@ -22,6 +22,7 @@ import zlib
 from array import array
 from collections.abc import Iterator
 from itertools import accumulate
+from unicodedata import normalize
 
 import numpy as np
 import pyarrow as pa
@@ -64,7 +65,9 @@ class WordEncoder:
         parts = {}
         for word in new:
             stem = word.rstrip(SIGNS)
-            parts[word] = (stem, word[len(stem) :]) if stem.isalpha() else (word,)
+            # Some letters turn into a letter and a mark, and marks stay with the signs after them.
+            letters = stem.isascii() or normalize("NFC", stem).lower().isalpha()
+            parts[word] = (stem, word[len(stem) :]) if stem.isalpha() and letters else (word,)
         kind, rest = self.dtype.char, []
         for part in {part for pair in parts.values() for part in pair} - self.known.keys():
             if part.isascii() and part.isalpha():  # stands for itself in the model's alphabet
