@@ -2,10 +2,13 @@
 
 import datetime
 
+import pytest
 from pyspark.sql import functions as F
 
+from timeslice.operators import schema
+from timeslice.sources.pairs import load_pair, save_pair
 from timeslice.spec import OPEN_END, VersionSpec
-from timeslice.table import VersionedTable, Viewer
+from timeslice.table import VersioningError, VersionedTable, Viewer
 
 SPEC = VersionSpec(key=("k",), valid_from="vf", valid_to="vto")
 T = datetime.datetime(2024, 1, 1)
@@ -41,3 +44,33 @@ def test_row_filter_on_current_only_leaks_history(spark):
     strict = pair.with_row_filter(predicate, scope="both").all_versions()
     assert sorted(r.role for r in leaky.collect()) == ["A-H", "I-P"]
     assert [r.role for r in strict.collect()] == ["A-H"]
+
+
+def _masked_pair(spark):
+    cols = "k bigint, p string, vf timestamp_ntz, vto timestamp_ntz"
+    cur = spark.createDataFrame([(1, "0123-4567890", T, OPEN_END), (2, None, T, OPEN_END)], cols)
+    return VersionedTable(cur, cur.where("false"), SPEC).with_mask("p", 2, "xxx", 5)
+
+
+def test_masks_follow_schema_changes(spark):
+    pair = _masked_pair(spark)
+    renamed = schema.rename_column(pair, "p", "phone")
+    assert [r.phone for r in renamed.current_rows().orderBy("k").collect()] == ["01xxx67890", None]
+    assert schema.drop_column(pair, "p").current_rows().count() == 2
+    with pytest.raises(VersioningError):
+        schema.rename_column(pair, "p", "k")
+
+
+def test_column_changes_are_checked_on_stored_values(spark):
+    pair = _masked_pair(spark).with_row_filter(F.lit(False))
+    assert [r.chars for r in schema.alter_violations(pair, "p", max_len=11).collect()] == [12]
+    with pytest.raises(VersioningError):  # cutting long values doesn't fill missing ones
+        schema.alter_column(pair, "p", max_len=11, nullable=False, on_overflow="truncate")
+
+
+def test_an_empty_history_is_stored_with_its_columns(spark, tmp_path):
+    pair = _masked_pair(spark)
+    save_pair(pair, f"{tmp_path}/pair")
+    stored = spark.read.parquet(f"{tmp_path}/pair/origin=history")
+    assert stored.count() == 0 and stored.columns[:4] == ["k", "p", "vf", "vto"]
+    assert load_pair(spark, f"{tmp_path}/pair", pair.current.schema, SPEC).current.count() == 2

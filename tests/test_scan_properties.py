@@ -53,6 +53,14 @@ def test_bucketed_scan_equals_plain_window(spark, data):
     assert _scan(adaptive, F.col("b")).keys() == plain.keys() and _scan(adaptive, F.col("b")) == plain
 
 
+def test_a_burst_of_a_heavy_key_is_cut_by_row_count(spark):
+    # All but one of 5,000 rows lie within one second.
+    times = F.when(F.col("id") == 0, F.lit("2020-01-01 00:00:00")).otherwise(F.concat(F.lit("2024-01-01 00:00:00."), F.lpad(F.col("id"), 6, "0")))
+    df = spark.range(5000).select(F.lit(None).cast("int").alias("k"), times.cast("timestamp_ntz").alias("t"))
+    sizes = [r["count"] for r in adaptive_bucket(df, ["k"], "t", name="b", rows_per_bucket=100).groupBy("b").count().collect()]
+    assert len(sizes) >= 45 and max(sizes) <= 110
+
+
 intervals = st.lists(
     st.tuples(st.sampled_from([0, 0, 0, 1, 2]), st.integers(0, 100), st.integers(0, 40), st.integers(0, 9)),
     min_size=1,

@@ -27,6 +27,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from timeslice.operators.joins import sized_broadcast
+from timeslice.sources.tables import materialize
+
 
 @dataclass(frozen=True)
 class Next:
@@ -204,42 +207,47 @@ def _local(d, part_keys, order, scans, values, carries):
 ROWS_PER_BUCKET = 1_000_000
 
 
-def _minute_no(t: Column) -> Column:
-    return F.datediff(F.to_date(t), F.lit("1970-01-01").cast("date")).cast("long") * 1440 + F.hour(t) * 60 + F.minute(t)
+# Most buckets that one key is cut into.
+MOST_BUCKETS = 4096
+
 
+def _instant(t: Column) -> Column:
+    """Microseconds since 1970 on the clock as written, whatever the session's zone."""
+    days = F.datediff(F.to_date(t), F.lit("1970-01-01").cast("date")).cast("long")
+    return (days * 1440 + F.hour(t) * 60 + F.minute(t)) * 60_000_000 + (F.date_part(F.lit("SECOND"), t) * 1_000_000).cast("long")
 
-def heavy_keys(df: DataFrame, keys: list[str], time_col: str, rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
-    """Keys with more than ``rows_per_bucket`` rows and the bucket width (minutes) for each.
+
+def heavy_keys(df: DataFrame, keys: list[str], rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
+    """Keys with more than ``rows_per_bucket`` rows, and their row counts.
 
     One aggregation, combined map-side.  There are at most ``rows / rows_per_bucket``
     such keys, so the result is small.  The key is wrapped in a struct (``__bucket_key``)
     so that NULL keys match.
     """
-    t = F.col(time_col)
-    return (
-        df.select(F.struct(*[F.col(c) for c in keys]).alias("__bucket_key"), _minute_no(t).alias("__m"))
-        .groupBy("__bucket_key")
-        .agg(F.count(F.lit(1)).alias("__n"), F.min("__m").alias("__lo"), F.max("__m").alias("__hi"))
-        .where(F.col("__n") > rows_per_bucket)
-        .select(
-            "__bucket_key",
-            F.greatest(
-                F.lit(1).cast("long"),
-                F.floor((F.col("__hi") - F.col("__lo") + 1) * F.lit(rows_per_bucket) / F.col("__n")).cast("long"),
-            ).alias("__minutes"),
-        )
-    )
+    counts = df.groupBy(F.struct(*[F.col(c) for c in keys]).alias("__bucket_key")).agg(F.count(F.lit(1)).alias("__n"))
+    return materialize(counts.where(F.col("__n") > rows_per_bucket), "heavy-keys")
 
 
-def _attach(df: DataFrame, keys: list[str], time_col: str, heavy: DataFrame, name: str) -> DataFrame:
-    from timeslice.operators.joins import sized_broadcast
+def _cuts(df: DataFrame, keys: list[str], time_col: str, heavy: DataFrame, rows_per_bucket: int) -> DataFrame:
+    """For each heavy key the instants that part its rows into about equal numbers.
 
-    keyed = df.withColumn("__bucket_key", F.struct(*[F.col(c) for c in keys]))
-    joined = keyed.join(sized_broadcast(heavy), "__bucket_key", "left")
-    bucket = F.when(F.col("__minutes").isNull(), F.lit(0).cast("long")).otherwise(
-        F.floor(_minute_no(F.col(time_col)) / F.col("__minutes")).cast("long")
-    )
-    return joined.withColumn(name, bucket).drop("__bucket_key", "__minutes")
+    The instants are approximate quantiles, kept in a summary of bounded size per key.
+    """
+    most = heavy.agg(F.max("__n")).first()[0] or 0
+    parts = max(2, min(MOST_BUCKETS, -(-most // rows_per_bucket)))
+    rows = df.select(F.struct(*[F.col(c) for c in keys]).alias("__bucket_key"), _instant(F.col(time_col)).alias("__at"))
+    shares = [i / parts for i in range(1, parts)]
+    cuts = F.array_distinct(F.percentile_approx("__at", shares, 10 * MOST_BUCKETS)).alias("__cuts")
+    return rows.join(sized_broadcast(heavy), "__bucket_key", "left_semi").groupBy("__bucket_key").agg(cuts)
+
+
+def _attach(df: DataFrame, keys: list[str], time_col: str, cuts: DataFrame, name: str) -> DataFrame:
+    """Number each row's bucket by the cuts at or before its time; rows without a time come first."""
+    keyed = df.withColumn("__bucket_key", F.struct(*[F.col(c) for c in keys])).withColumn("__at", _instant(F.col(time_col)))
+    joined = keyed.join(sized_broadcast(cuts), "__bucket_key", "left")
+    before = F.size(F.filter("__cuts", lambda cut: cut <= F.col("__at")))
+    bucket = F.when(F.col("__cuts").isNull(), 0).otherwise(before).cast("long")
+    return joined.withColumn(name, bucket).drop("__bucket_key", "__at", "__cuts")
 
 
 def adaptive_bucket(
@@ -252,17 +260,17 @@ def adaptive_bucket(
 ) -> DataFrame:
     """Add column ``name``: a time bucket sized to each key's row count.
 
-    Keys with at most ``rows_per_bucket`` rows get one bucket (0).  A heavier key's time
-    span is cut into about ``rows / rows_per_bucket`` equal slices (at least one minute
-    each), so its rows spread over that many tasks.  Heavy keys come from
-    :func:`heavy_keys`, broadcast after a size check.
+    Keys with at most ``rows_per_bucket`` rows get one bucket (0).  A heavier key's rows
+    are cut at time quantiles into buckets of about equal row counts, so that bursts are
+    spread as well; only rows of the very same instant stay together.
 
     ``stats`` (same key and time columns) is counted instead of ``df`` when ``df`` is
     expensive to compute twice; it should hold at least the (key, time) pairs of ``df``,
     such as the raw inputs that ``df`` is derived from.
     """
-    heavy = heavy_keys(df if stats is None else stats, keys, time_col, rows_per_bucket)
-    return _attach(df, keys, time_col, heavy, name)
+    counted = df if stats is None else stats
+    cuts = _cuts(counted, keys, time_col, heavy_keys(counted, keys, rows_per_bucket), rows_per_bucket)
+    return _attach(df, keys, time_col, cuts, name)
 
 
 BUCKET_COLUMN = "__time_bucket"
@@ -294,12 +302,12 @@ def with_buckets(
     if bucketing == "adaptive":
         bucketing = Adaptive()
     if isinstance(bucketing, Adaptive):
-        # The heavy keys are few and cached: the emptiness check, the size check and the
-        # join share one computation.  With no heavy key every key's rows fit the budget,
-        # so the plain window (one shuffle on the key) is bounded and is used instead.
-        heavy = heavy_keys(df if stats is None else stats, keys, time_col, bucketing.rows_per_bucket).cache()
+        # With no heavy key every key's rows fit the budget, so the plain window (one
+        # shuffle on the key) is bounded and is used instead.
+        counted = df if stats is None else stats
+        heavy = heavy_keys(counted, keys, bucketing.rows_per_bucket)
         if heavy.isEmpty():
-            heavy.unpersist()
             return df, None
-        return _attach(df, keys, time_col, heavy, BUCKET_COLUMN), F.col(BUCKET_COLUMN)
+        cuts = _cuts(counted, keys, time_col, heavy, bucketing.rows_per_bucket)
+        return _attach(df, keys, time_col, cuts, BUCKET_COLUMN), F.col(BUCKET_COLUMN)
     return df.withColumn(BUCKET_COLUMN, time_bucket(time_col, int(bucketing))), F.col(BUCKET_COLUMN)

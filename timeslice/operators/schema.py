@@ -63,6 +63,7 @@ def drop_column(vt: VersionedTable, name: str, if_exists: bool = False) -> Versi
     return vt.with_(
         current=vt.current.drop(name),
         history=vt.history.drop(name),
+        masks={k: v for k, v in vt.masks.items() if k != name},
         spec=vt.spec.with_(widths=widths, required=tuple(c for c in vt.spec.required if c != name)),
     )
 
@@ -73,6 +74,8 @@ def rename_column(vt: VersionedTable, old: str, new: str, side: str = "both") ->
         raise VersioningError("a column of a versioned pair is renamed on both sides together")
     if old not in vt.columns:
         raise VersioningError(f"no column {old!r}")
+    if new != old and new in vt.columns:
+        raise VersioningError(f"column {new!r} exists already")
 
     def ren(names):
         return tuple(new if c == old else c for c in names)
@@ -87,6 +90,7 @@ def rename_column(vt: VersionedTable, old: str, new: str, side: str = "both") ->
     return vt.with_(
         current=vt.current.withColumnRenamed(old, new),
         history=vt.history.withColumnRenamed(old, new),
+        masks={(new if k == old else k): v for k, v in vt.masks.items()},
         spec=spec,
     )
 
@@ -107,7 +111,8 @@ def alter_violations(
 ) -> DataFrame:
     """Stored rows of either side that would not fit the new definition of ``name``.
 
-    Zero-length history rows are checked too: every stored row must fit.
+    Zero-length history rows are checked too: every stored row must fit, as it is stored,
+    whatever masks and row filters show of it.
     """
     vf, vto = vt.spec.period
     (key,) = vt.spec.key
@@ -118,7 +123,8 @@ def alter_violations(
         bad = bad | F.col(name).isNull()
     if data_type is not None:
         bad = bad | (F.col(name).isNotNull() & F.col(name).try_cast(data_type).isNull())
-    return vt.audit_trail(include_hidden=True).where(bad).select(
+    stored = vt.with_(masks={}, row_filter=None, viewer=None)
+    return stored.audit_trail(include_hidden=True).where(bad).select(
         "origin", key, vf, vto, name, F.char_length(F.col(name)).cast("int").alias("chars")
     )
 
@@ -143,7 +149,7 @@ def alter_column(
         vt = vt.with_(versioning=False)
         vt = vt.with_(current=vt.current.withColumns(cut), history=vt.history.withColumns(cut))
         vt = vt.with_(versioning=was_on)
-    elif not alter_violations(vt, name, max_len, nullable, data_type).isEmpty():
+    if not alter_violations(vt, name, max_len, nullable, data_type).isEmpty():
         raise VersioningError(f"stored rows do not fit the new definition of {name!r}")
     if data_type is not None:
         vt = vt.with_(

@@ -211,10 +211,15 @@ def stale_writes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def rekey(spark: SparkSession, folder: str) -> DataFrame:
-    """Move the loaded customers to a new key column and restart versioning."""
+    """Move the loaded customers to a new key column and restart versioning.
+
+    The new pair is stored with an empty history; returns its current rows.
+    """
     vt, _ = loaded_customers(spark, folder)
     out = schema_ops.rekey(vt, "customer_id", F.col("c_custkey"), WRITE_TIME)
-    return out.current
+    run = new_run_folder(spark, "rekeyed_pair")
+    save_pair(out, run)
+    return load_pair(spark, run, out.current.schema, out.spec).current
 
 
 # ------------------------------------------------------------------ reference SQL

@@ -4,8 +4,10 @@ Layout of a stored pair under one folder::
 
     <folder>/origin=current/...
     <folder>/origin=history/end_month=2024-06/...
+    <folder>/origin=history/end_month=none/...      no rows, only the columns
 
-Both sides are written by one job.  History is partitioned by the calendar month of
+The rows of both sides are written by one job; the part without rows makes sure that an
+empty history is stored as a table too.  History is partitioned by the calendar month of
 its period end, so a time-travel read that adds the month predicate skips whole
 months; within files rows are ordered by key, end and start so that Parquet row-group
 statistics skip data for key lookups.  A pair is always written to a new folder and
@@ -60,6 +62,8 @@ def save_pair(
             ORIGIN, END_MONTH, *keys, vto, vf
         )
     rows.write.mode("errorifexists").partitionBy(ORIGIN, END_MONTH).parquet(folder)
+    nothing = vt.history.where(F.lit(False)).coalesce(1)
+    nothing.write.mode("errorifexists").parquet(f"{folder}/{ORIGIN}=history/{END_MONTH}=none")
 
 
 def load_pair(spark: SparkSession, folder: str, schema: StructType, spec: VersionSpec) -> VersionedTable:
