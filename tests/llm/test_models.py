@@ -1,11 +1,12 @@
 import random
+from types import SimpleNamespace
 
 import numpy as np
 from pyspark.sql import functions as F
 
 from tests.llm.conftest import prose
 from timeslice.llm.mixing import domain_posteriors, fit_rates
-from timeslice.llm.toxicity import fit_toxicity, score_toxicity
+from timeslice.llm.toxicity import _fit_noisy_or, fit_toxicity, score_toxicity
 
 INSULTS = ["blockhead", "nitwit", "dolt"]  # made-up toxic vocabulary of the test
 
@@ -52,3 +53,12 @@ def test_rates_bring_domains_to_their_shares(spark):
 def test_rates_of_an_empty_table(spark, no_documents):
     labels = spark.createDataFrame([], "doc_id bigint, domain string")
     assert fit_rates(domain_posteriors(no_documents, labels, ["a", "b"]), [1, 1]).count() == 0
+
+
+def test_rare_but_sure_words_get_weights():
+    # Made-up bags: word 0 marks 200 toxic documents, word 1 only 12, word 2 stands in all.
+    bag = lambda toxic, words: SimpleNamespace(toxic=toxic, n=10, found=[words])
+    bags = [bag(1, [0, 2])] * 200 + [bag(1, [1, 2])] * 12 + [bag(0, [2])] * 2000
+    bias, weights = _fit_noisy_or(bags, [5.0, 5.0, 0.0], 0.1)
+    common = bias + weights[2]
+    assert common < -3 and common + min(weights[:2]) > 1

@@ -74,20 +74,24 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id",
     counts = sample.select("toxic", F.explode(distinct).alias("word")).where("word <> ''").groupBy("word").agg(F.sum("toxic").alias("in_toxic"), F.count("*").alias("docs"))
     prior = (totals[1] + 1) / (totals[0] + 2)
     surprise = (F.col("in_toxic") - F.col("docs") * prior) / F.sqrt(F.col("docs") * prior * (1 - prior))
-    top = counts.where(F.col("docs") >= LEAST_DOCS).orderBy(F.abs(surprise).desc(), "word").limit(MODEL_WORDS).select("word").collect()
+    top = counts.where(F.col("docs") >= LEAST_DOCS).orderBy(F.abs(surprise).desc(), "word").limit(MODEL_WORDS).collect()
     words = [row.word.encode("utf-8", "surrogatepass") for row in top]
-    bias, weights = _fit_noisy_or(_bags(sample, {w: i for i, w in enumerate(words)}), len(words), prior)
+    # How much likelier a word is in toxic documents.  From zero, the fit would leave out words that are rare but sure.
+    clean = totals[0] - totals[1]
+    start = [max(0.0, float(np.log((r.in_toxic + 0.5) / (totals[1] + 1) * (clean + 1) / (r.docs - r.in_toxic + 0.5)))) for r in top]
+    bias, weights = _fit_noisy_or(_bags(sample, {w: i for i, w in enumerate(words)}), start, prior)
     return ToxicityModel(bias, {w: float(x) for w, x in zip(words, weights) if abs(x) > 1e-3})
 
 
-def _fit_noisy_or(bags: list, n_words: int, prior: float, steps: int = 400, rate: float = 0.1, penalty: float = 2.0) -> tuple[float, np.ndarray]:
-    """Bias and word weights of least noisy-or loss plus ``penalty`` times the absolute weights."""
+def _fit_noisy_or(bags: list, start: list[float], prior: float, steps: int = 400, rate: float = 0.1, penalty: float = 0.2) -> tuple[float, np.ndarray]:
+    """Bias and word weights of least noisy-or loss plus ``penalty`` times the absolute weights, found from ``start``."""
+    n_words = len(start)
     toxic = np.array([b.toxic for b in bags], float)
     doc = np.array([i for i, b in enumerate(bags) for _ in b.found], np.int64)  # of each sentence with words
     row = np.array([j for j, words in enumerate(w for b in bags for w in b.found) for _ in words], np.int64)
     word = np.array([w for b in bags for words in b.found for w in words], np.int64)
     plain = np.array([b.n - len(b.found) for b in bags], float)
-    x = np.concatenate([[np.log(prior / 20)], np.zeros(n_words)])
+    x = np.array([np.log(prior / 20), *start])
     mean, spread = np.zeros_like(x), np.zeros_like(x)
     for step in range(1, steps + 1 if len(bags) else 1):
         z = x[0] + np.bincount(row, x[1:][word], len(doc))
