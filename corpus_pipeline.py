@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from timeslice.llm.contamination import find_passages, remove_passages
 from timeslice.llm.mixing import chosen, domain_posteriors, fit_rates
 from timeslice.llm.near_duplicates import near_duplicates
-from timeslice.llm.queries import DOMAINS, SHARDS, TOXIC_FROM, held_out, quality_domains
+from timeslice.llm.queries import AT_MOST, DOMAINS, SHARDS, TOXIC_FROM, held_out, quality_domains
 from timeslice.llm.sharding import assign_shards
 from timeslice.llm.toxicity import fit_toxicity, score_toxicity
 from timeslice.operators.joins import sized_broadcast
@@ -43,9 +43,9 @@ def remove_benchmark_passages(spark: SparkSession, docs: DataFrame, folder: str)
 
 
 def mix_domains(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents kept at the rates that bring prose and junk to their shares of tokens."""
+    """Documents kept at the rates that leave junk no more than its share of tokens."""
     posteriors = domain_posteriors(docs, quality_domains(spark, folder), list(DOMAINS))
-    rates = fit_rates(posteriors, list(DOMAINS.values()))
+    rates = fit_rates(posteriors, list(DOMAINS.values()), AT_MOST)
     return _without(docs, rates.where(~chosen(F.col("rate"), F.col("id"))).select(F.col("id").alias("doc_id")))
 
 

@@ -50,6 +50,17 @@ def test_rates_bring_domains_to_their_shares(spark):
     assert rates.where("id < 300").agg(F.min("rate")).first()[0] > 0.98
 
 
+def test_scarce_junk_costs_no_prose(spark):
+    # Made-up posteriors: one token in a hundred is junk.
+    rows = [(i, 100, [0.999, 0.001] if i < 990 else [0.001, 0.999]) for i in range(1000)]
+    posteriors = spark.createDataFrame(rows, "id bigint, tokens int, posterior array<double>")
+    assert fit_rates(posteriors, [0.97, 0.03], frozenset({1})).agg(F.min("rate")).first()[0] > 0.99
+    much = posteriors.where("id >= 900").cache()
+    rates = fit_rates(much, [0.97, 0.03], frozenset({1})).groupBy(F.col("id") < 990).agg(F.avg("rate")).collect()
+    kept = {is_prose: rate for is_prose, rate in rates}
+    assert kept[True] > 0.98 and kept[False] < 0.4
+
+
 def test_rates_of_an_empty_table(spark, no_documents):
     labels = spark.createDataFrame([], "doc_id bigint, domain string")
     assert fit_rates(domain_posteriors(no_documents, labels, ["a", "b"]), [1, 1]).count() == 0

@@ -76,14 +76,18 @@ def _rate(posterior: Column, steps: list[list[float]]) -> Column:
     return F.aggregate(surplus, F.lit(1.0), lambda rate, step: F.least(F.lit(1.0), F.greatest(F.lit(0.0), moved(rate, step))))
 
 
-def fit_rates(posteriors: DataFrame, weights: list[float], steps: int = STEPS) -> DataFrame:
+def fit_rates(posteriors: DataFrame, weights: list[float], at_most: frozenset[int] = frozenset(), steps: int = STEPS) -> DataFrame:
     """``posteriors`` with ``rate`` added.
 
     ``weights`` are the target shares of the domains, in the order of the posteriors.  The
     total is the largest that the scarcest domain allows, so that domain keeps everything.
+    For the positions ``at_most`` the share is an upper limit: such a domain may fall short of
+    it, and then takes nothing from the others.
     """
     if min(weights) < 0 or sum(weights) <= 0:
         raise ValueError("weights must not be negative, and one must be positive")
+    if not any(w for k, w in enumerate(weights) if k not in at_most):
+        raise ValueError("a domain with a positive weight must not be an upper limit")
     share = [w / sum(weights) for w in weights]
     stored = materialize(posteriors, "posteriors")
 
@@ -93,11 +97,12 @@ def fit_rates(posteriors: DataFrame, weights: list[float], steps: int = STEPS) -
         return [x or 0.0 for x in kept.agg(*[F.sum(F.col("tokens") * F.col("rate") * F.col("posterior")[k]) for k in range(len(share))]).first()]
 
     there = expected([])
-    total = min((n / w for n, w in zip(there, share) if w), default=0.0)
+    total = min(n / w for k, (n, w) in enumerate(zip(there, share)) if w and k not in at_most)
+    goals = [min(w * total, n) if k in at_most else w * total for k, (n, w) in enumerate(zip(there, share))]
     done: list[list[float]] = []
     now = there
     while len(done) < steps:
-        surplus = [(n - w * total) / max(t, 1.0) for n, w, t in zip(now, share, there)]
+        surplus = [(n - goal) / max(t, 1.0) for n, goal, t in zip(now, goals, there)]
         if max(map(abs, surplus)) < 1e-3:
             break
         done.append(surplus)

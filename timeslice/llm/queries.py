@@ -28,6 +28,8 @@ TOXIC_FROM = 0.3
 SHARDS = [f"shard-{i:03d}" for i in range(128)]
 # Domains by the quality label, and the share of tokens that each should have.
 DOMAINS = {"prose": 0.97, "junk": 0.03}
+# Positions of the domains that may have less than their share: prose is never dropped for want of junk.
+AT_MOST = frozenset({1})
 
 
 def token_store(spark: SparkSession, folder: str) -> DataFrame:
@@ -89,7 +91,7 @@ def quality_domains(spark: SparkSession, folder: str) -> DataFrame:
 def mixing_rates(spark: SparkSession, folder: str) -> DataFrame:
     """The rate at which each document is kept so that domains reach their share of tokens."""
     posteriors = domain_posteriors(read_table(spark, folder, "documents"), quality_domains(spark, folder), list(DOMAINS))
-    return fit_rates(posteriors, list(DOMAINS.values())).withColumnRenamed("id", "doc_id")
+    return fit_rates(posteriors, list(DOMAINS.values()), AT_MOST).withColumnRenamed("id", "doc_id")
 
 
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
