@@ -63,3 +63,11 @@ def test_passages_are_cut_out(spark):
     found = find_passages(docs, spark.createDataFrame([(1, item)], "item_id bigint, text string"), ["doc_id", "text"])
     left = {r.doc_id: r.text for r in remove_passages(found).collect()}
     assert left == {0: texts[0].replace(item.title(), "\n"), 2: texts[2], 3: None, 4: ""}
+
+
+def test_short_items_are_cut_out(spark):
+    text = "Before it there are words. What is the capital of Peru? After it there are words too."
+    docs = spark.createDataFrame([(1, text), (2, "What is the capital of Chile?")], "doc_id bigint, text string")
+    found = find_passages(docs, spark.createDataFrame([(1, "what is the capital of peru")], "item_id bigint, text string"), ["doc_id", "text"])
+    left = {r.doc_id: r.text for r in remove_passages(found).collect()}
+    assert left == {1: text.replace("What is the capital of Peru", "\n"), 2: "What is the capital of Chile?"}

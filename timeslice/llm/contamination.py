@@ -215,15 +215,15 @@ def find_passages(
     return docs.select(*carry, F.col(text_column).alias("_text")).mapInArrow(scan, schema)
 
 
-def remove_passages(found: DataFrame, text_column: str = "text", least_words: int = WINDOW, most_share: float = 0.5) -> DataFrame:
+def remove_passages(found: DataFrame, text_column: str = "text", most_share: float = 0.5) -> DataFrame:
     """Take the passages out of documents that ``find_passages`` has searched.
 
-    Spans of ``least_words`` or more are cut out, with a line break in their place.  Documents
-    of whose words more than ``most_share`` lie in such spans are dropped.  Other texts stay
+    All spans are cut out, with a line break in their place; one that is shorter than a window
+    is a whole item.  Documents of whose words more than ``most_share`` lie in spans are dropped.  Other texts stay
     as they are, NULL included.  The columns that ``find_passages`` added are removed.
     """
     text = F.col(text_column)
-    spans = F.filter("spans", lambda s: s["last"] - s["first"] + 1 >= least_words)
+    spans = F.col("spans")
     hit = F.aggregate(spans, F.lit(0), lambda n, s: n + s["last"] - s["first"] + 1)
     start = F.struct(F.lit(0).alias("at"), F.lit("").alias("text"))
     cut = lambda kept, s: F.struct(s["end"].alias("at"), F.concat(kept["text"], F.substring(text, kept["at"] + 1, s["start"] - kept["at"]), F.lit("\n")).alias("text"))
