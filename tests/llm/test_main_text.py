@@ -28,3 +28,14 @@ def test_odd_pages(spark):
     found = extract_main_text(pages, fit_weights(pages)).collect()
     assert sorted(tuple(r) for r in found if r.url) == [(1, "u", TEXT)] * 2 and len(found) == 3
     assert extract_main_text(pages.limit(0), fit_weights(pages.limit(0))).count() == 0
+
+
+def test_names_of_wrappers_cost_no_text():
+    weights = weights_from({})
+    for start, end in [('<body class="has-sidebar">', "</body>"), ('<body><div class="no-banner">', "</div></body>"), ("<body><form>", "</form></body>")]:
+        wrapped = PAGE.replace("<body>", start).replace("</body>", end)
+        assert main_text(wrapped, weights) == TEXT
+        plain = main_text(wrapped.replace("article>", "div>"), weights)
+        assert "First para graph." in plain and "The last one" in plain and "Home" not in plain
+    teaser = '<aside class="related"><article>Read this too</article></aside>'
+    assert main_text(PAGE.replace("<footer>", teaser + "<footer>"), weights) == TEXT

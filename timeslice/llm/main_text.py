@@ -33,7 +33,7 @@ APART = {
     ".ad", ".ads", ".advert", ".advertisement", ".banner", ".breadcrumb", ".comment", ".comments", ".consent", ".cookie",
     ".disqus", ".footer", ".menu", ".modal", ".nav", ".navbar", ".navigation", ".newsletter", ".notice", ".popup", ".promo",
     ".related", ".share", ".sharing", ".sidebar", ".social", ".sponsored", ".subscribe", ".widget",
-}
+}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
 INLINE = {"a", "abbr", "b", "bdi", "bdo", "br", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img", "ins", "kbd", "label", "mark", "q", "s", "samp", "small", "span", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr"}
 SELF_CLOSING = {"p", "li", "dt", "dd", "option", "tr", "td", "th"}  # a new one ends an open one
@@ -117,19 +117,58 @@ def weights_from(counts: dict[str, tuple[int, int]]) -> dict[str, float]:
     return {kind: log((a + 1) / (b + 1 + PRIOR * (kind in APART))) for kind, (a, b) in full.items()}
 
 
+class _Page:
+    """The parts of a page with the number of the element that each lies in, 0 for none.
+
+    By number: the element's ``kinds``, its parent in ``parents``, the nearest marked element
+    around it or itself in ``marks``, and the words directly in it.
+    """
+
+    def __init__(self, html: str | None):
+        self.kinds: list[tuple[str, ...]] = [()]
+        self.parents, self.marks, self.words = [0], [0], [0]
+        self.parts: list[tuple[str, str, int, int]] = []
+        path = [0]
+        for part, text, around in read_page(html):
+            while len(path) > len(around) + 1 or (len(path) > 1 and self.kinds[path[-1]] is not around[len(path) - 2]):
+                path.pop()
+            for kinds in around[len(path) - 1 :]:
+                self.kinds.append(kinds)
+                self.parents.append(path[-1])
+                self.marks.append(len(self.marks) if MARKS & set(kinds) else self.marks[path[-1]])
+                self.words.append(0)
+                path.append(len(self.words) - 1)
+            n = len(text.split()) if part == "text" else 0
+            self.words[path[-1]] += n
+            self.parts.append((part, text, path[-1], n))
+
+    def wrappers(self) -> set[int]:
+        """Elements with most words of the largest marked element, or of the page if none is marked."""
+        of_mark = Counter()
+        for mark, n in zip(self.marks, self.words):
+            if mark and n:
+                of_mark[mark] += n
+        largest = max(of_mark, key=of_mark.__getitem__, default=0)
+        held = [n if mark == largest else 0 for mark, n in zip(self.marks, self.words)]
+        for i in range(len(held) - 1, 0, -1):
+            held[self.parents[i]] += held[i]
+        return {i for i, n in enumerate(held) if 2 * n > held[0]}
+
+
 def main_text(html: str | None, weights: dict[str, float]) -> str:
     """The blocks of the best stretch, joined by blank lines; white space in a block is one blank.
 
     NULL, empty pages and pages without a word that scores above zero give an empty text.
     """
-    known: dict[tuple[str, ...], tuple[float, bool]] = {}
-
-    def judge(element: tuple[str, ...]) -> tuple[float, bool]:
-        """The element's lowest weight, and whether its purpose keeps it out of main text."""
-        if element not in known:
-            special = [weights[k] for k in element if k in weights and (k in APART or k in MARKS or k[0] == ".")]
-            known[element] = min(special, default=0.0), any(k in APART and weights[k] < 0 for k in element)
-        return known[element]
+    page = _Page(html)
+    wrappers = page.wrappers()
+    apart, lowest = [False], [0.0]  # by element, with those around it
+    for i in range(1, len(page.kinds)):
+        # What the name of a wrapper says about its purpose doesn't hold for the main text in it.
+        kinds = [k for k in page.kinds[i] if k in weights and not (i in wrappers and k in APART)]
+        special = min((weights[k] for k in kinds if k in APART or k in MARKS or k[0] == "."), default=0.0)
+        apart.append(apart[page.parents[i]] or any(k in APART and weights[k] < 0 for k in kinds))
+        lowest.append(min(lowest[page.parents[i]], special))
 
     blocks: list[tuple[float, list[str]]] = []  # score of tags and words since the block before, its text
     score, pieces = 0.0, []
@@ -139,24 +178,19 @@ def main_text(html: str | None, weights: dict[str, float]) -> str:
         blocks.append((score, pieces))
         score, pieces = 0.0, []
 
-    for part, text, around in read_page(html):
+    for part, text, i, n in page.parts:
         if part == "tag":
             if text not in INLINE:
                 close()
             elif text == "br":
                 pieces.append(" ")
-            score -= TAG_COST_INSIDE if any(MARKS & set(element) for element in around) else TAG_COST
+            score -= TAG_COST_INSIDE if page.marks[i] else TAG_COST
             continue
-        judged = [judge(element) for element in around]
-        apart = any(out for _, out in judged)
-        inside = any(MARKS & set(element) for element in around)
-        n = len(text.split())
-        lowest = min((w for w, _ in judged if w < 0), default=0.0)
-        if inside:
-            score += 0.0 if apart else n  # comments within an article don't cut it in two
+        if page.marks[i]:
+            score += 0.0 if apart[i] else n  # comments within an article don't cut it in two
         else:
-            score += n * (-2.0 if apart else max(-2.0, 1.0 + lowest))
-        if not apart:
+            score += n * (-2.0 if apart[i] else max(-2.0, 1.0 + lowest[i]))
+        if not apart[i]:
             pieces.append(text)
     close()
 
