@@ -38,5 +38,15 @@ def test_known_forms_and_random_tokens(spark):
     assert sum(caught[len(tokens) :]) < 0.1 * len(tokens)
 
 
+def test_tokens_in_paths(spark):
+    # All tokens here are made up for the test.
+    rng = random.Random(2)
+    tokens = [random_token(rng, string.ascii_letters + string.digits, 40) for _ in range(200)]
+    texts = [f"é https://example.com/{'reset-link' if i % 2 else 'user_hooks'}/{t}/now" for i, t in enumerate(tokens)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    found = {r.id: [texts[r.id][s["start"] : s["end"]] for s in r.spans if s["kind"] == "random"] for r in find_secrets(docs).collect()}
+    assert sum(found[i] == [t] for i, t in enumerate(tokens)) > 0.6 * len(tokens)
+
+
 def test_empty_table(no_documents):
     assert find_secrets(no_documents).count() == 0

@@ -2,7 +2,8 @@
 
 Known forms are values assigned to a credential's name, access key ids and long hexadecimal
 numbers.  Beyond these, every unbroken run of 20 or more characters of an encoding is a
-candidate.  Its encoding is inferred, the smallest alphabet that holds it, and four tests
+candidate.  One that mixes ``+ /`` with ``- _``, as paths with a token do, fits no encoding; its
+parts between ``+`` and ``/`` are candidates instead.  A candidate's encoding is inferred, the smallest alphabet that holds it, and four tests
 ask whether its symbols could have been drawn evenly and independently from that alphabet:
 
 * chi-squared: are all symbols of the alphabet about equally frequent?
@@ -32,6 +33,7 @@ ASSIGNED = r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["
 ACCESS_KEY = r"AKIA[A-Z0-9]{16,}"
 LONG_HEX = r"[0-9a-f]{24,}"
 ENCODED = r"[A-Za-z0-9+/_-]{20,}"
+MIXED, PART = r"[+/].*[_-]|[_-].*[+/]", r"[A-Za-z0-9_-]{20,}"
 KINDS = ["assign", "access", "hex", "random"]
 
 DIGITS, UPPER, LOWER = "0123456789", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -55,6 +57,16 @@ def _matches(text: Column, pattern: str) -> Column:
     return F.when(F.size(found) > 0, F.aggregate(pairs, F.struct(F.lit(0).alias("at"), empty.alias("out")), add, lambda state: state["out"])).otherwise(empty)
 
 
+def _candidates(text: Column) -> Column:
+    """Matches of ``ENCODED``, those that fit no alphabet in parts."""
+
+    def parts(run: Column) -> Column:
+        moved = lambda m: F.struct((run["start"] + m["start"]).alias("start"), (run["start"] + m["end"]).alias("end"), m["match"].alias("match"))
+        return F.when(F.rlike(run["match"], F.lit(MIXED)), F.transform(_matches(run["match"], PART), moved)).otherwise(F.array(run))
+
+    return F.flatten(F.transform(_matches(text, ENCODED), parts))
+
+
 def randomness(token: Column) -> Column:
     """The p-value of the four tests for a token of letters, digits and ``+ / - _``.
 
@@ -122,7 +134,7 @@ def find_secrets(docs: DataFrame, id_column: str = "doc_id", text_column: str =
     assigned = F.filter(_matches(text, ASSIGNED), lambda m: F.length(F.regexp_extract(m["match"], ASSIGNED, 2)) >= 6)
     found = [_of_kind(k, m) for k, m in enumerate([assigned, _matches(text, ACCESS_KEY), _matches(text, LONG_HEX)])]
     base = F.array_sort(F.concat(*found))
-    scored = F.transform(_matches(text, ENCODED), lambda m: F.struct(m["start"].alias("start"), m["end"].alias("end"), randomness(m["match"]).alias("p")))
+    scored = F.transform(_candidates(text), lambda m: F.struct(m["start"].alias("start"), m["end"].alias("end"), randomness(m["match"]).alias("p")))
     found = materialize(docs.select(F.col(id_column).alias("id"), base.alias("base"), scored.alias("candidates")), "secret-candidates")
 
     limits = _limits(found)
