@@ -30,6 +30,22 @@ def test_toxicity_finds_documents_and_sentences(spark):
     assert np.mean([x == [True] for x in located]) > 0.95
 
 
+def test_length_alone_is_not_toxic(spark):
+    rng = random.Random(6)
+    rows = []
+    for i in range(800):  # made up; every twentieth label has no cause in the text
+        parts = [prose(rng, rng.randint(3, 12)) + "." for _ in range(rng.randint(1, 15))]
+        if i % 4 == 0:
+            parts.append(f"you {rng.choice(INSULTS)} there.")
+        rows.append((i, " ".join(parts), int(i % 4 == 0 or i % 20 == 1)))
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, toxic int")
+    model = fit_toxicity(docs.drop("toxic"), docs.select("doc_id", "toxic"))
+    long = " ".join(prose(rng, 8) + "." for _ in range(10_000))
+    tests = spark.createDataFrame([(1, long), (2, f"{long} you {INSULTS[0]} there.")], "doc_id bigint, text string")
+    scores = {r.doc_id: r.score for r in score_toxicity(tests, model, ["doc_id"]).collect()}
+    assert scores[1] < 0.3 < scores[2]
+
+
 def test_toxicity_without_labels(spark, documents, no_documents):
     labels = spark.createDataFrame([], "doc_id bigint, toxic int")
     scores = score_toxicity(documents, fit_toxicity(documents, labels), documents.columns).collect()
