@@ -17,6 +17,7 @@ from timeslice.llm.licenses import find_licenses, known_notices
 from timeslice.llm.main_text import extract_main_text, fit_weights
 from timeslice.llm.mixing import domain_posteriors, fit_rates
 from timeslice.llm.near_duplicates import near_duplicates
+from timeslice.llm.pieces import decode_pieces, encode_pieces
 from timeslice.llm.secrets import KINDS, find_secrets
 from timeslice.llm.sharding import assign_shards
 from timeslice.llm.token_files import read_tokens, write_tokens
@@ -107,3 +108,15 @@ def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
     return found.select(
         "doc_id", "n_words", hit.alias("n_hit"), F.size("items").cast("bigint").alias("n_items"), F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (F.size("spans") > 0).alias("contaminated"), "spans"
     )
+
+
+def piece_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Encode all documents with a SentencePiece model, decode the ids again, and report digests of both."""
+    model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    decoded = decode_pieces(encode_pieces(read_table(spark, folder, "documents"), model), model)
+    return decoded.select(
+        F.col("id").alias("doc_id"),
+        F.size("ids").cast("bigint").alias("n_tokens"),
+        F.sha2(F.array_join("ids", ","), 256).alias("ids_sha256"),
+        F.sha2("text", 256).alias("decoded_sha256"),
+    )
