@@ -26,7 +26,8 @@ def test_merging_alone_equals_the_library(library):
         """Stands in for the library and agrees with whatever was learnt."""
 
         def encode(self, words, num_threads):
-            return [np.frombuffer(encoder.known[SPACE + word.replace(" ", SPACE)], np.int32).tolist() for word in words]
+            before = encoder.merge(SPACE) + encoder.merge("\n")
+            return [before + np.frombuffer(encoder.known[word[1:].replace(" ", SPACE)], np.int32).tolist() for word in words]
 
     encoder.library = Silent()
     texts = ["".join(rng.choice(PARTS) for _ in range(rng.randint(0, 12))) for _ in range(5000)]

@@ -5,8 +5,8 @@ that together form a piece, best score first and leftmost first among equals; th
 is merged and the pairs that it forms with its neighbours join the agenda, until none is
 left.  Symbols that are no piece become their UTF-8 bytes.
 
-No piece spans a place where a word ends and white space begins, so words are encoded one
-by one and a worker remembers their ids.  The agendas of all words that are new in an Arrow
+No piece spans a place where letters meet other signs, but for a space before them, so
+texts are cut there into words and runs of signs, and a worker remembers the ids of each.  The agendas of all words that are new in an Arrow
 batch are worked off side by side, one merge a word and round; a very long word has an
 agenda of its own.  New words are then checked against the sentencepiece library; should it
 ever differ, its ids are used.
@@ -20,7 +20,7 @@ from collections import defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
 from heapq import heapify, heappop, heappush
-from itertools import pairwise
+from itertools import chain
 from operator import add
 
 import numpy as np
@@ -29,9 +29,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 SPACE = "▁"
-WORD = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 # Words whose ids a worker remembers; then it starts afresh.
-KNOWN_WORDS = 800_000
+KNOWN_WORDS = 700_000
 # Words above this many characters have an agenda of their own.
 LONG_WORD = 40
 BATCH = 1024
@@ -58,10 +57,13 @@ class PieceEncoder:
         self.ids = ids = {pieces[i]: i for i in plain}
         self.ranks = {pieces[i]: -library.get_score(i) for i in plain}
         self.bytes = [library.piece_to_id(f"<0x{byte:02X}>") for byte in range(256)]
-        # Neighbouring characters that stand together in some piece; others never merge.
-        self.joints = {piece[i : i + 2] for piece in ids for i in range(len(piece) - 1)}
-        if any(right == SPACE != left for left, right in self.joints):
+        self.characters = {piece for piece in ids if len(piece) == 1}
+        together = {piece[i : i + 2] for piece in ids for i in range(len(piece) - 1)}
+        if any(right == SPACE != left or left != SPACE and left.isalpha() != right.isalpha() for left, right in together):
             raise ValueError("the vocabulary has pieces that go on after a word's end")
+        # Digits and signs such as the raised two count as word characters, but are no letters.
+        others = r"\d_" + "".join(filter(lambda c: c.isalnum() and not c.isalpha() and not c.isdecimal(), self.characters))
+        self.words = re.compile(rf"{SPACE}*(?:[^\W{others}]+|(?:[^\w{SPACE}]|[{others}])+)|{SPACE}+")
         if library.decode(library.encode(probe := " Ａ  b \n ")) != probe:
             raise ValueError("the model changes texts before it encodes them")
 
@@ -71,38 +73,35 @@ class PieceEncoder:
         self.merged = np.array([piece for _, piece, _ in halves] + [-1], np.int32)
         self.order = np.array([rank for _, _, rank in halves] + [np.inf])
         self.letters = np.zeros(0x110000, np.int32)
-        for piece in filter(lambda piece: len(piece) == 1, ids):
+        for piece in self.characters:
             self.letters[ord(piece)] = ids[piece]
         self.known: dict[str, bytes] = {}
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """The ids of each text."""
-        split = [WORD.findall(SPACE + text.replace(" ", SPACE)) if text else [] for text in texts]
+        split = [self.words.findall(SPACE + text.replace(" ", SPACE)) if text else [] for text in texts]
         if len(self.known) > KNOWN_WORDS:
             self.known.clear()
-        self._learn([*{word for words in split for word in words if word not in self.known}])
+        self._learn([*set().union(*split).difference(self.known)])
         return [np.frombuffer(b"".join(map(self.known.__getitem__, words)), np.int32) for words in split]
 
     def _learn(self, new: list[str]) -> None:
-        known, cut = self.known, {}
+        known, by_length = self.known, defaultdict(list)
         for word in new:
-            cut[word] = self._parts(word)
-        by_length = defaultdict(list)
-        for part in {part for parts in cut.values() for part in parts} - known.keys():
-            if 1 < len(part) <= LONG_WORD:
-                by_length[len(part)].append(part)
-            else:
-                known[part] = array("i", self.merge(part)).tobytes()
-        for parts in by_length.values():
-            self._merge_all(parts)
-        for word, parts in cut.items():
-            if len(parts) > 1:
-                known[word] = b"".join(map(known.__getitem__, parts))
-        # The library adds the first space itself, but not to an empty text.
-        new = [word for word in new if word != SPACE]
-        for word, ids in zip(new, self.library.encode([word[1:].replace(SPACE, " ") for word in new], num_threads=1)):
-            if (checked := array("i", ids).tobytes()) != known[word]:
-                known[word] = checked
+            by_length[len(word)].append(word)
+        for length, words in by_length.items():
+            if length <= LONG_WORD:
+                plain = [word for word in words if self.characters.issuperset(word)]
+                if plain:
+                    self._merge_all(plain)
+                words = [] if len(plain) == len(words) else set(words).difference(plain)
+            for word in words:
+                known[word] = array("i", self.merge(word)).tobytes()
+        # A line break before a word is a symbol of its own, and the library puts a space before that.
+        theirs = self.library.encode(["\n" + word.replace(SPACE, " ") for word in new], num_threads=1)
+        before = array("i", self.merge(SPACE) + self.merge("\n")).tobytes()
+        if array("i", chain.from_iterable(theirs)).tobytes() != b"".join([before + known[word] for word in new]):
+            known.update((word, array("i", ids).tobytes().removeprefix(before)) for word, ids in zip(new, theirs))
 
     def _pair(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """Where the pairs stand among all that form a piece."""
@@ -111,7 +110,7 @@ class PieceEncoder:
         return np.where(self.pairs[at] == pairs, at, len(self.pairs) - 1)
 
     def _merge_all(self, words: list[str]) -> None:
-        """Learn words of one length that hold letters of the vocabulary only.
+        """Learn words of one length whose characters are all in the vocabulary.
 
         Every row is a word.  A round merges the best pair of each, so that all rows stay
         equally long; words without any pair left are done.
@@ -136,13 +135,6 @@ class PieceEncoder:
                 row, side = rows[there], side[there]
                 agenda[row, side] = self._pair(symbols[row, side], symbols[row, side + 1])
 
-    def _parts(self, word: str) -> list[str]:
-        """``word`` cut where two characters never stand together in a piece."""
-        if self.joints.issuperset(map(add, word, word[1:])):
-            return [word]
-        cuts = [0, *(i for i in range(1, len(word)) if word[i - 1 : i + 1] not in self.joints), len(word)]
-        return [word[start:end] for start, end in pairwise(cuts)]
-
     def merge(self, text: str) -> list[int]:
         """The ids that the agenda of neighbouring pairs gives for ``text``."""
         rank, symbols, n = self.ranks.get, list(text), len(text)
