@@ -211,7 +211,7 @@ ROWS_PER_BUCKET = 1_000_000
 MOST_BUCKETS = 4096
 
 
-def _instant(t: Column) -> Column:
+def instant_micros(t: Column) -> Column:
     """Microseconds since 1970 on the clock as written, whatever the session's zone."""
     days = F.datediff(F.to_date(t), F.lit("1970-01-01").cast("date")).cast("long")
     return (days * 1440 + F.hour(t) * 60 + F.minute(t)) * 60_000_000 + (F.date_part(F.lit("SECOND"), t) * 1_000_000).cast("long")
@@ -228,14 +228,14 @@ def heavy_keys(df: DataFrame, keys: list[str], rows_per_bucket: int = ROWS_PER_B
     return materialize(counts.where(F.col("__n") > rows_per_bucket), "heavy-keys")
 
 
-def _cuts(df: DataFrame, keys: list[str], time_col: str, heavy: DataFrame, rows_per_bucket: int) -> DataFrame:
+def time_cuts(df: DataFrame, keys: list[str], time_col: str, heavy: DataFrame, rows_per_bucket: int) -> DataFrame:
     """For each heavy key the instants that part its rows into about equal numbers.
 
     The instants are approximate quantiles, kept in a summary of bounded size per key.
     """
     most = heavy.agg(F.max("__n")).first()[0] or 0
     parts = max(2, min(MOST_BUCKETS, -(-most // rows_per_bucket)))
-    rows = df.select(F.struct(*[F.col(c) for c in keys]).alias("__bucket_key"), _instant(F.col(time_col)).alias("__at"))
+    rows = df.select(F.struct(*[F.col(c) for c in keys]).alias("__bucket_key"), instant_micros(F.col(time_col)).alias("__at"))
     shares = [i / parts for i in range(1, parts)]
     cuts = F.array_distinct(F.percentile_approx("__at", shares, 10 * MOST_BUCKETS)).alias("__cuts")
     return rows.join(sized_broadcast(heavy), "__bucket_key", "left_semi").groupBy("__bucket_key").agg(cuts)
@@ -243,7 +243,7 @@ def _cuts(df: DataFrame, keys: list[str], time_col: str, heavy: DataFrame, rows_
 
 def _attach(df: DataFrame, keys: list[str], time_col: str, cuts: DataFrame, name: str) -> DataFrame:
     """Number each row's bucket by the cuts at or before its time; rows without a time come first."""
-    keyed = df.withColumn("__bucket_key", F.struct(*[F.col(c) for c in keys])).withColumn("__at", _instant(F.col(time_col)))
+    keyed = df.withColumn("__bucket_key", F.struct(*[F.col(c) for c in keys])).withColumn("__at", instant_micros(F.col(time_col)))
     joined = keyed.join(sized_broadcast(cuts), "__bucket_key", "left")
     before = F.size(F.filter("__cuts", lambda cut: cut <= F.col("__at")))
     bucket = F.when(F.col("__cuts").isNull(), 0).otherwise(before).cast("long")
@@ -269,7 +269,7 @@ def adaptive_bucket(
     such as the raw inputs that ``df`` is derived from.
     """
     counted = df if stats is None else stats
-    cuts = _cuts(counted, keys, time_col, heavy_keys(counted, keys, rows_per_bucket), rows_per_bucket)
+    cuts = time_cuts(counted, keys, time_col, heavy_keys(counted, keys, rows_per_bucket), rows_per_bucket)
     return _attach(df, keys, time_col, cuts, name)
 
 
@@ -308,6 +308,6 @@ def with_buckets(
         heavy = heavy_keys(counted, keys, bucketing.rows_per_bucket)
         if heavy.isEmpty():
             return df, None
-        cuts = _cuts(counted, keys, time_col, heavy, bucketing.rows_per_bucket)
+        cuts = time_cuts(counted, keys, time_col, heavy, bucketing.rows_per_bucket)
         return _attach(df, keys, time_col, cuts, BUCKET_COLUMN), F.col(BUCKET_COLUMN)
     return df.withColumn(BUCKET_COLUMN, time_bucket(time_col, int(bucketing))), F.col(BUCKET_COLUMN)

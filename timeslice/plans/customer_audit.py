@@ -8,7 +8,10 @@ from pyspark.sql import functions as F
 
 from timeslice.operators.scan import BUCKET_COLUMN, Next, Position, RunningMax, keyed_scan, with_buckets
 from timeslice.plans.common import customer_pair, distinct_changes
-from timeslice.spec import CUSTOMER_COLUMNS, CUSTOMER_PAYLOAD
+from timeslice.plans.customer_repair import ADOPT_HISTORY_KEEP_GAPS_SQL, adopt_history_keep_gaps
+from timeslice.sources.tables import new_run_folder
+from timeslice.sources.time_blocks import TimeBlocks
+from timeslice.spec import CUSTOMER_COLUMNS, CUSTOMER_PAYLOAD, CUSTOMERS
 
 _ORDER = ["c_valid_from", "c_valid_to", *CUSTOMER_PAYLOAD]
 
@@ -96,6 +99,21 @@ def change_arrival_latency(spark: SparkSession, folder: str) -> DataFrame:
     return per_day("cust_changes").unionByName(per_day("production_changes"))
 
 
+MONTH_STARTS = [f"{year}-{month:02d}-01 00:00:00" for year in (2023, 2024, 2025) for month in range(1, 13)][1:-1]
+
+
+def month_end_balances(spark: SparkSession, folder: str) -> DataFrame:
+    """Customers and their total balance per market segment at every month end.
+
+    The repaired history is stored once in nested blocks of time; one read of it serves all
+    instants.
+    """
+    versions = adopt_history_keep_gaps(spark, folder).drop("origin")
+    stored = TimeBlocks.save(versions, new_run_folder(spark, "customer_time_blocks"), CUSTOMERS)
+    segment = F.upper(F.trim("c_mktsegment")).alias("segment")
+    return stored.as_of(MONTH_STARTS).groupBy("as_of", segment).agg(F.count("*").alias("customers"), F.sum("c_acctbal").alias("total_balance"))
+
+
 # ------------------------------------------------------------------ reference SQL
 _COLS = ", ".join(CUSTOMER_COLUMNS)
 _VERSIONS = f"""
@@ -133,3 +151,8 @@ CHANGE_ARRIVAL_LATENCY_SQL = " UNION ALL ".join(
 FROM (SELECT DISTINCT * FROM {t}) GROUP BY CAST(change_ts AS DATE)"""
     for t in ("cust_changes", "production_changes")
 )
+
+MONTH_END_BALANCES_SQL = f"""
+SELECT t AS as_of, upper(trim(c_mktsegment, ' ')) AS segment, count(*) AS customers, CAST(sum(c_acctbal) AS DECIMAL(29,4)) AS total_balance
+FROM generate_series(TIMESTAMP '{MONTH_STARTS[0]}', TIMESTAMP '{MONTH_STARTS[-1]}', INTERVAL 1 MONTH) AS g(t)
+JOIN ({ADOPT_HISTORY_KEEP_GAPS_SQL}) ON c_valid_from <= t AND t < c_valid_to GROUP BY ALL"""

@@ -74,7 +74,10 @@ FROM snap s JOIN customer c ON s.user_id = c.c_custkey GROUP BY c.c_mktsegment""
 CUSTOMER_SCRIPT = VersionSpec(key=("c_custkey",), valid_from="valid_from", valid_to="valid_to", name="customer")
 
 
-def scripted_customer_writes(spark: SparkSession, folder: str) -> DataFrame:
+WRITE_TIMES = tuple(f"2024-0{month}-01 00:00:00" for month in range(1, 6))
+
+
+def scripted_customer_writes(spark: SparkSession, folder: str, times: tuple[str, ...] = WRITE_TIMES) -> DataFrame:
     """Load, bulk update, segment change, delete and reinsert, each at its own time.
 
     Each step is a projection of the previous pair (no shuffle); the reinsert takes the
@@ -87,14 +90,14 @@ def scripted_customer_writes(spark: SparkSession, folder: str) -> DataFrame:
         F.col("c_acctbal").cast("decimal(19,4)").alias("c_acctbal"),
         "c_mktsegment",
     )
-    loaded = customers.withColumns({"valid_from": ntz("2024-01-01 00:00:00"), "valid_to": open_end()})
+    loaded = customers.withColumns({"valid_from": ntz(times[0]), "valid_to": open_end()})
     vt = VersionedTable(loaded, loaded.where(F.lit(False)), CUSTOMER_SCRIPT)
     key = F.col("c_custkey")
-    vt = w.update(vt, {"c_acctbal": F.col("c_acctbal") + 100}, key % 10 == 0, "2024-02-01 00:00:00")
-    vt = w.update(vt, {"c_mktsegment": F.lit("RETAIL")}, key % 15 == 0, "2024-03-01 00:00:00")
+    vt = w.update(vt, {"c_acctbal": F.col("c_acctbal") + 100}, key % 10 == 0, times[1])
+    vt = w.update(vt, {"c_mktsegment": F.lit("RETAIL")}, key % 15 == 0, times[2])
     deleted = vt.current.where(key % 50 == 0).drop("valid_from", "valid_to")
-    vt = w.delete(vt, key % 25 == 0, "2024-04-01 00:00:00")
-    vt = w.insert(vt, deleted, "2024-05-01 00:00:00", validate=False)
+    vt = w.delete(vt, key % 25 == 0, times[3])
+    vt = w.insert(vt, deleted, times[4], validate=False)
     return vt.audit_trail()
 
 
