@@ -39,3 +39,14 @@ def test_names_of_wrappers_cost_no_text():
         assert "First para graph." in plain and "The last one" in plain and "Home" not in plain
     teaser = '<aside class="related"><article>Read this too</article></aside>'
     assert main_text(PAGE.replace("<footer>", teaser + "<footer>"), weights) == TEXT
+
+
+def test_text_around_the_article_stays_out():
+    header = "<header><h2>The Daily Example</h2><p>Your daily paper since 1900, now with more pages and pictures</p></header>"
+    notice = "<div><p>We are moving to a new address soon, please update your bookmarks before the end of the month</p></div>"
+    after = "<p>All texts on this site are made by our own editors, and may be shared with a link to this page</p>"
+    page = PAGE.replace("<article>", header + notice + "<article>").replace("</article>", "</article>" + after)
+    learned = weights_from({kind: tuple(3 * n for n in counts) for kind, counts in count_kinds(page).items()})
+    assert main_text(page, weights_from({})) == main_text(page, learned) == TEXT
+    unmarked = main_text(PAGE.replace("<article>", header + "<article>").replace("article>", "div>"), learned)
+    assert "First para graph." in unmarked and "daily paper" not in unmarked

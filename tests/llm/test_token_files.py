@@ -10,7 +10,7 @@ PATH = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 
 def test_round_trip(spark, documents, rows, tmp_path):
-    extra = [(5, "tab\x1fsep don't　stop\r\nnow's 12 á <|endoftext|>  x"), (6, "ΣΑΣ İstanbul"), (7, "İ% İ!, \u0958. é%")]
+    extra = [(5, "tab\x1fsep don't　stop\r\nnow's 12 á <|endoftext|>  x"), (6, "ΣΑΣ İstanbul"), (7, "İ% İ!, \u0958. é%"), (8, "Up <|ENDOFTEXT|> Down\n<|StartOfText|>, <|endoftext|>A<|ENDOFTEXT|>")]
     frame = documents.select("doc_id", "text").union(spark.createDataFrame(extra, "doc_id bigint, text string"))
     write_tokens(frame, str(tmp_path / "store"), PATH, 2)
     tokenizer, start, expected = Tokenizer.from_file(PATH), 0, []

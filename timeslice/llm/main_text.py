@@ -7,7 +7,8 @@ the contiguous stretch with the highest sum, and its blocks of text are the resu
 The weights come from labelled pages: pages that mark their main text with an ``article``
 or ``main`` element.  For every kind of element - its name, and each word of its class, id
 and role - they tell how often its words stand inside and outside of the main text.  The
-marks themselves are kinds as well.  A few kinds that are never main text start with counts
+marks themselves are kinds as well.  On a page that marks its main text, all other words
+score below zero.  A few kinds that are never main text start with counts
 against them, so that menus or comments are known even if no labelled page has any.
 """
 
@@ -35,6 +36,8 @@ APART = {
     ".related", ".share", ".sharing", ".sidebar", ".social", ".sponsored", ".subscribe", ".widget",
 }
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
+# Elements that hold text of any purpose, about which their name says nothing.
+CONTAINERS = {"html", "body", "div", "section", "p", "ul", "ol", "li", "dl", "dt", "dd", "table", "thead", "tbody", "tr", "td", "th"}
 INLINE = {"a", "abbr", "b", "bdi", "bdo", "br", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img", "ins", "kbd", "label", "mark", "q", "s", "samp", "small", "span", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr"}
 SELF_CLOSING = {"p", "li", "dt", "dd", "option", "tr", "td", "th"}  # a new one ends an open one
 PRIOR, TAG_COST, TAG_COST_INSIDE = 50, 0.2, 0.01
@@ -88,9 +91,11 @@ def count_kinds(html: str | None) -> dict[str, tuple[int, int]]:
     return {kind: (inside[kind], outside[kind]) for kind in inside | outside}
 
 
-def fit_weights(pages: DataFrame, html_column: str = "html", id_column: str = "page_id", sample_pages: int = SAMPLE_PAGES) -> dict[str, float]:
+def fit_weights(pages: DataFrame, html_column: str = "html", id_column: str = "page_id", sample_pages: int = SAMPLE_PAGES, kinds: int = KINDS_KEPT) -> dict[str, float]:
     """The weight of a word by the kinds of its elements, from about ``sample_pages`` labelled pages.
 
+    The ``kinds`` most frequent kinds have weights; this bounds the model, not the text that is read.
+
     Without labelled pages only the kinds in ``APART`` have weights.
     """
 
@@ -108,7 +113,7 @@ def fit_weights(pages: DataFrame, html_column: str = "html", id_column: str = "p
     chosen = pages.where(F.pmod(F.xxhash64(id_column, F.lit("sample")), F.lit(1_000_000)) < share * 1_000_000)
     labelled = chosen.where(F.col(html_column).rlike("(?i)<(article|main)[ >]")).select(F.col(html_column).alias("html"))
     sums = labelled.mapInArrow(count, "kind string, inside bigint, outside bigint").groupBy("kind").agg(F.sum("inside").alias("inside"), F.sum("outside").alias("outside"))
-    rows = sums.orderBy((F.col("inside") + F.col("outside")).desc(), "kind").limit(KINDS_KEPT).collect()
+    rows = sums.orderBy((F.col("inside") + F.col("outside")).desc(), "kind").limit(kinds).collect()
     return weights_from({row.kind: (row.inside, row.outside) for row in rows})
 
 
@@ -162,14 +167,17 @@ def main_text(html: str | None, weights: dict[str, float]) -> str:
     """
     page = _Page(html)
     wrappers = page.wrappers()
+    own_purpose = lambda kind: kind in APART or kind in MARKS or kind[0] == "." or kind not in CONTAINERS | INLINE
     apart, lowest = [False], [0.0]  # by element, with those around it
     for i in range(1, len(page.kinds)):
         # What the name of a wrapper says about its purpose doesn't hold for the main text in it.
         kinds = [k for k in page.kinds[i] if k in weights and not (i in wrappers and k in APART)]
-        special = min((weights[k] for k in kinds if k in APART or k in MARKS or k[0] == "."), default=0.0)
+        special = min((weights[k] for k in kinds if own_purpose(k)), default=0.0)
         apart.append(apart[page.parents[i]] or any(k in APART and weights[k] < 0 for k in kinds))
         lowest.append(min(lowest[page.parents[i]], special))
 
+    marked = any(mark and n and not aside for mark, n, aside in zip(page.marks, page.words, apart))
+
     blocks: list[tuple[float, list[str]]] = []  # score of tags and words since the block before, its text
     score, pieces = 0.0, []
 
@@ -189,7 +197,7 @@ def main_text(html: str | None, weights: dict[str, float]) -> str:
         if page.marks[i]:
             score += 0.0 if apart[i] else n  # comments within an article don't cut it in two
         else:
-            score += n * (-2.0 if apart[i] else max(-2.0, 1.0 + lowest[i]))
+            score += n * (-2.0 if apart[i] or marked else max(-2.0, 1.0 + lowest[i]))
         if not apart[i]:
             pieces.append(text)
     close()

@@ -51,16 +51,26 @@ class WordEncoder:
 
         self.tokenizer, self.dtype = Tokenizer.from_str(tokenizer_json), np.dtype(dtype)
         self.model = self.tokenizer.model
+        self.special = [token.content.encode().lower() for token in self.tokenizer.get_added_tokens_decoder().values()]
         self.known: dict[str, bytes] = {}
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
-        # Of bytes, lower() changes A-Z only; other white space may stay inside a word.
-        split = [text.encode().lower().replace(b"\n", b" ").decode().split(" ") for text in texts]
+        split = [self._words(text) for text in texts]
         if len(self.known) > KNOWN_WORDS:
             self.known.clear()
         self._learn({word for words in split for word in words if word not in self.known})
         return [np.frombuffer(b"".join(map(self.known.__getitem__, words)), self.dtype) for words in split]
 
+    def _words(self, text: str) -> list[str]:
+        # Of bytes, lower() changes A-Z only; other white space may stay inside a word.
+        small = text.encode().lower().replace(b"\n", b" ")
+        words = small.decode().split(" ")
+        if any(token in small for token in self.special):
+            # Special tokens are looked for as a text is written, so words that may hold one stay so.
+            holds = lambda word: any(token in word.encode() for token in self.special)
+            words = [written if holds(word) else word for word, written in zip(words, text.replace("\n", " ").split(" "))]
+        return words
+
     def _learn(self, new: set[str]) -> None:
         parts = {}
         for word in new:
