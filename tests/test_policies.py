@@ -74,3 +74,21 @@ def test_an_empty_history_is_stored_with_its_columns(spark, tmp_path):
     stored = spark.read.parquet(f"{tmp_path}/pair/origin=history")
     assert stored.count() == 0 and stored.columns[:4] == ["k", "p", "vf", "vto"]
     assert load_pair(spark, f"{tmp_path}/pair", pair.current.schema, SPEC).current.count() == 2
+
+
+def test_viewers_see_rows_of_their_roles_only(spark):
+    columns = "k bigint, role string, vf timestamp_ntz, vto timestamp_ntz"
+    day = datetime.timedelta(days=1)
+    history = spark.createDataFrame([(1, "A-H", T, T + day), (2, "I-P", T, T + day), (3, None, T, T + day)], columns)
+    current = spark.createDataFrame([(1, "I-P", T + day, OPEN_END), (2, "I-P", T + day, OPEN_END), (3, "Q-Z", T + day, OPEN_END)], columns)
+    pair = VersionedTable(current, history, SPEC).with_role_filter("role")
+    seen = lambda frame: sorted((r.k, r.role) for r in frame.collect())
+    ana, owner, nobody = (pair.view_as(v) for v in (Viewer("ana", ("A-H", "Q-Z")), Viewer("boss", is_owner=True), Viewer("none")))
+    assert seen(ana.all_versions()) == seen(ana.audit_trail()) == [(1, "A-H"), (3, "Q-Z")]
+    assert seen(ana.lookup(None, T)) == seen(ana.history_rows()) == [(1, "A-H")]
+    assert seen(ana.current_rows()) == [(3, "Q-Z")]
+    assert seen(pair.with_role_filter("role", scope="current").view_as(ana.viewer).history_rows().where("k < 3")) == [(1, "A-H"), (2, "I-P")]
+    assert owner.all_versions().count() == 6 and nobody.all_versions().count() == 0
+    assert seen(schema.rename_column(ana, "role", "bucket").current_rows().withColumnRenamed("bucket", "role")) == [(3, "Q-Z")]
+    with pytest.raises(VersioningError):
+        schema.drop_column(pair, "role")

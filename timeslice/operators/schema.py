@@ -55,6 +55,8 @@ def drop_column(vt: VersionedTable, name: str, if_exists: bool = False) -> Versi
     """Drop a column from both sides; key and period columns cannot be dropped."""
     if name in vt.spec.key or name in vt.spec.period:
         raise VersioningError(f"key and period columns cannot be dropped: {name!r}")
+    if name == vt.spec.role:
+        raise VersioningError(f"the column that decides who sees a row cannot be dropped: {name!r}")
     if name not in vt.columns:
         if if_exists:
             return vt
@@ -86,6 +88,7 @@ def rename_column(vt: VersionedTable, old: str, new: str, side: str = "both") ->
         valid_to=new if vt.spec.valid_to == old else vt.spec.valid_to,
         widths={(new if k == old else k): v for k, v in vt.spec.widths.items()},
         required=ren(vt.spec.required),
+        role=new if vt.spec.role == old else vt.spec.role,
     )
     return vt.with_(
         current=vt.current.withColumnRenamed(old, new),

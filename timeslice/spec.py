@@ -50,6 +50,7 @@ class VersionSpec:
     widths: dict[str, int] = field(default_factory=dict)
     required: tuple[str, ...] = ()
     hidden_period: bool = False
+    role: str | None = None  # column with the role that may see a row, if viewers are told apart
 
     @property
     def period(self) -> tuple[str, str]:

@@ -102,6 +102,17 @@ class VersionedTable:
         fn = predicate if callable(predicate) else (lambda: predicate)
         return self.with_(row_filter=fn, filter_scope=scope)
 
+    def with_role_filter(self, column: str, scope: str = "both") -> "VersionedTable":
+        """Let every read follow the viewer's roles.
+
+        Owners see every row; other viewers see the versions whose own value of ``column`` is
+        one of their roles, so a version without a role is visible to owners only.  ``scope``
+        is that of :meth:`with_row_filter`; a row filter applies as well.
+        """
+        if column not in self.columns:
+            raise VersioningError(f"no column {column!r}")
+        return self.with_(spec=self.spec.with_(role=column), filter_scope=scope)
+
     def with_mask(self, column: str, prefix: int, pad: str, suffix: int) -> "VersionedTable":
         masks = dict(self.masks)
         masks[column] = Mask(prefix, pad, suffix)
@@ -114,6 +125,7 @@ class VersionedTable:
         return self.with_(spec=self.spec.with_(hidden_period=hidden))
 
     def view_as(self, viewer: Viewer) -> "VersionedTable":
+        """The table as ``viewer`` reads it: with its roles, masks and history rights."""
         return self.with_(viewer=viewer)
 
     def _require_history_access(self) -> None:
@@ -123,10 +135,12 @@ class VersionedTable:
             )
 
     def _filtered(self, df: DataFrame, side: str) -> DataFrame:
-        if self.row_filter is None:
-            return df
         if side == "history" and self.filter_scope == "current":
             return df
+        if self.viewer is not None and self.spec.role and not self.viewer.is_owner:
+            df = df.where(F.col(self.spec.role).isin(*self.viewer.roles))
+        if self.row_filter is None:
+            return df
         return df.where(F.coalesce(self.row_filter(), F.lit(False)))
 
     def _finish(self, df: DataFrame, include_hidden: bool = False) -> DataFrame:
