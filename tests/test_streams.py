@@ -153,3 +153,25 @@ def test_source_reads_files_and_folders_alike(spark, sf001, tmp_path):
         query = cs.change_source(spark, folder, "cust_changes", cs.CHANGES_SCHEMA).writeStream.format("memory").queryName(name).trigger(availableNow=True).start()
         query.awaitTermination()
         assert spark.table(name).count() == table.count()
+
+
+def test_folded_states_give_the_same_rows(spark, sf001, monkeypatch):
+    from timeslice.streaming import store as stores
+
+    # Two batches a fold, so that later batches read folded states; the last file repeats the first.
+    monkeypatch.setattr(stores, "FOLD_EVERY", 2)
+    accepted, _ = split_load(customer_current(spark, sf001), CUSTOMERS)
+    _, paths = _split_source(spark, sf001, "cust_changes", 5)
+    dest, root = tempfile.mkdtemp(prefix="stream-in-"), tempfile.mkdtemp(prefix="stream-out-")
+    _stage(spark, paths, dest)
+    again = os.path.join(os.path.dirname(paths[0]), "part999")
+    spark.read.parquet(paths[0]).coalesce(1).write.parquet(again)
+    _stage(spark, [again], dest)
+    src = spark.readStream.format("parquet").schema(cs.CHANGES_SCHEMA).option("maxFilesPerTrigger", 1).load(dest)
+    store = cs.run_customer_stream(spark, src, accepted, root)
+    assert sorted(os.listdir(store.path("output-folded"))) == ["1", "3", "5"]
+    assert _counter(cs.stored_rows(store)) == _counter(cs.customer_change_stream(spark, sf001))
+    newest = lambda before: _counter(store.states("output", cs.OUTPUT_SCHEMA, "c_custkey", before=before).drop("batch_id"))
+    folded = newest(6)
+    monkeypatch.setattr(stores, "FOLD_EVERY", 100)  # now every batch is read
+    assert newest(6) == folded

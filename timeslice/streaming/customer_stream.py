@@ -8,7 +8,7 @@ never rewritten.
 
 Every micro-batch:
 
-1. drops redelivered changes and changes already processed by earlier batches;
+1. leaves out redelivered changes, also those of earlier batches (see :mod:`.store`);
 2. reads the stored state of the keys it touches (current image, start, latest
    accepted time, latest history end);
 3. replays each key's changes in arrival order.  The acceptance of a change depends on
@@ -16,7 +16,7 @@ Every micro-batch:
    "latest accepted" time), so this step is a short per-key loop in an Arrow function,
    after Spark has shuffled the batch by a hash bucket of the key (one Python call per
    bucket, each looping over its keys);
-4. writes new state snapshots, closed versions, rejects and processed ids as one
+4. writes new state snapshots, closed versions, and rejects as one
    partition of one table, with dynamic overwrite (see :mod:`.store`).
 
 The work per batch and key is bounded by the micro-batch size, which the source's
@@ -25,7 +25,7 @@ The work per batch and key is bounded by the micro-batch size, which the source'
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -50,18 +50,7 @@ OUTPUT_SCHEMA = flat_schema(
     " last_ts timestamp_ntz, hist_end timestamp_ntz, change_id bigint, op string,"
     " change_ts timestamp_ntz, seq int, changed_by string, ingested_at timestamp_ntz, reason string"
 )
-STATE, HISTORY, REJECT, SEEN = "state", "history", "reject", "seen"
-
-
-def _latest_state(output: DataFrame) -> DataFrame:
-    """The newest state snapshot of each key (one row per key)."""
-    w = Window.partitionBy("c_custkey").orderBy(F.desc(BATCH))
-    return (
-        output.where(F.col("kind") == STATE)
-        .withColumn("__rn", F.row_number().over(w))
-        .where("__rn = 1")
-        .drop("__rn")
-    )
+STATE, HISTORY, REJECT = "state", "history", "reject"
 
 
 class CustomerVersioner:
@@ -73,21 +62,19 @@ class CustomerVersioner:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         store = BatchStore(spark, self.store.root)
-        before = store.read("output", OUTPUT_SCHEMA, before=batch_id)
-        seen = before.where(F.col("kind") == SEEN).select("change_id")
-        changes = batch.dropDuplicates(["change_id"]).join(seen, "change_id", "left_anti")
-        keys = changes.select("c_custkey").distinct()
-        state = _latest_state(before.join(keys, "c_custkey", "left_semi")).drop(BATCH)
+        keys = batch.select("c_custkey").distinct()
+        state = store.states("output", OUTPUT_SCHEMA, "c_custkey", before=batch_id, keys=keys).drop(BATCH)
         replay = key_replayer(CHANGES_SCHEMA.names, CUSTOMER_PAYLOAD, arrow_schema(OUTPUT_SCHEMA))
         buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
         bucket = F.pmod(F.xxhash64("c_custkey"), F.lit(buckets))
         out = (
-            changes.withColumn("__bucket", bucket)
+            batch.withColumn("__bucket", bucket)
             .groupBy("__bucket")
             .cogroup(state.withColumn("__bucket", bucket).groupBy("__bucket"))
             .applyInArrow(replay, OUTPUT_SCHEMA)
         )
         store.write(out, "output", batch_id)
+        store.fold("output", OUTPUT_SCHEMA, "c_custkey", batch_id)
 
 
 def start_store(spark: SparkSession, root: str, initial_current: DataFrame) -> BatchStore:
@@ -128,20 +115,14 @@ def run_customer_stream(
     A later call with the same ``root`` continues from the checkpoint.
     """
     store = start_store(spark, root, initial_current)
-    query = (
-        changes.writeStream.foreachBatch(CustomerVersioner(store))
-        .option("checkpointLocation", store.checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
+    store.run(changes, "change_id", CustomerVersioner(store))
     return store
 
 
 def stored_rows(store: BatchStore) -> DataFrame:
     """Every stored row of the versioned table: latest live state per key, plus history."""
     output = store.read("output", OUTPUT_SCHEMA)
-    current = _latest_state(output).where(F.col("alive")).select(
+    current = store.states("output", OUTPUT_SCHEMA, "c_custkey").where(F.col("alive")).select(
         F.lit("current").alias("origin"), *CUSTOMER_COLUMNS[:-1], open_end().alias("c_valid_to")
     )
     history = output.where(F.col("kind") == HISTORY).select(F.lit("history").alias("origin"), *CUSTOMER_COLUMNS)

@@ -12,7 +12,7 @@ import sys
 import pyarrow as pa
 from pyspark import cloudpickle
 
-STATE, HISTORY, REJECT, SEEN = "state", "history", "reject", "seen"
+STATE, HISTORY, REJECT = "state", "history", "reject"
 
 
 def key_replayer(change_columns, payload, out_schema: pa.Schema, key_column: str = "c_custkey"):
@@ -21,7 +21,7 @@ def key_replayer(change_columns, payload, out_schema: pa.Schema, key_column: str
     The group holds the changes and stored states of many keys (a hash bucket of the
     key, so that Python is called once per bucket rather than once per key).  Each key's
     changes, sorted by arrival, are applied to its stored state; the result rows are state
-    snapshots, closed versions, rejects and processed ids.
+    snapshots, closed versions and rejects.
     """
     change_columns = list(change_columns)
     payload = tuple(payload)
@@ -45,8 +45,7 @@ def key_replayer(change_columns, payload, out_schema: pa.Schema, key_column: str
         hist_end = cur["hist_end"] if cur else None
         touched = False
         for ch in rows:
-            out.append({"kind": SEEN, "change_id": ch["change_id"]})
-            op = ch["op"].strip().upper() if ch["op"] is not None else None
+            op = ch["op"].strip(" ").upper() if ch["op"] is not None else None
             t = ch["change_ts"]
             reason = None
             if op not in ("I", "U", "D"):

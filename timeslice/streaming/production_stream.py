@@ -12,13 +12,13 @@ accepted time.  Each micro-batch is therefore two ordered scans per item
 (:func:`timeslice.operators.scan.keyed_scan`, spread over time buckets of arrival) and
 joins with the stored state of the items it touches; no Python runs in the executors.
 
-All outputs of a batch (state snapshots, closed versions, rejects, processed ids) go
+All outputs of a batch (state snapshots, closed versions, rejects) go
 to one partition of one table with dynamic overwrite (see :mod:`.store`).
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from timeslice.functions.scalars import counter_to_long
@@ -41,7 +41,7 @@ OUTPUT_SCHEMA = flat_schema(
     " change_id bigint, change_ts timestamp_ntz, seq bigint, raw_status binary, raw_station bigint,"
     " worker string, ingested_at timestamp_ntz, reason string"
 )
-STATE, HISTORY, REJECT, SEEN = "state", "history", "reject", "seen"
+STATE, HISTORY, REJECT = "state", "history", "reject"
 VERSION_COLUMNS = [
     "production_id",
     "version_no",
@@ -80,16 +80,6 @@ def _row(kind: str, **cols) -> F.Column:
     return F.struct(*fields)
 
 
-def _latest_state(output: DataFrame) -> DataFrame:
-    w = Window.partitionBy("production_id").orderBy(F.desc(BATCH))
-    return (
-        output.where(F.col("kind") == STATE)
-        .withColumn("__rn", F.row_number().over(w))
-        .where("__rn = 1")
-        .drop("__rn", BATCH)
-    )
-
-
 class ProductionVersioner:
     """``foreachBatch`` handler applying status-update batches to the stored line."""
 
@@ -98,23 +88,20 @@ class ProductionVersioner:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         store = BatchStore(batch.sparkSession, self.store.root)
-        before = store.read("output", OUTPUT_SCHEMA, before=batch_id)
-        seen = before.where(F.col("kind") == SEEN).select("change_id")
-        changes = batch.dropDuplicates(["change_id"]).join(seen, "change_id", "left_anti")
-        items = changes.select("production_id").distinct()
-        state = _latest_state(before.join(items, "production_id", "left_semi"))
+        items = batch.select("production_id").distinct()
+        state = store.states("output", OUTPUT_SCHEMA, "production_id", before=batch_id, keys=items).drop(BATCH)
         st = state.select(
             "production_id",
             *[F.col(c).alias(f"s_{c}") for c in state.columns if c not in ("production_id", "kind")],
         )
-        j = changes.join(st, "production_id", "left")
+        j = batch.join(st, "production_id", "left")
         pre = F.when(F.col("s_load_from").isNull(), F.lit("unknown item")).when(
             F.col("change_ts") < F.col("s_load_from"), F.lit("before load")
         )
         j = j.withColumn("__pre", pre)
 
         # Scan 1: the largest time among the item's earlier-arriving eligible updates.
-        j, bucket = with_buckets(j, ["production_id"], "ingested_at", "adaptive", stats=changes)
+        j, bucket = with_buckets(j, ["production_id"], "ingested_at", "adaptive", stats=batch)
         order = ["ingested_at", "change_id"]
         eligible_ts = F.when(F.col("__pre").isNull(), F.col("change_ts"))
         j = keyed_scan(j, ["production_id"], order, [RunningMax("__prior_max", eligible_ts)], bucket)
@@ -170,17 +157,16 @@ class ProductionVersioner:
             ingested_at=F.col("ingested_at"),
             reason=F.col("__reason"),
         )
-        processed = _row(SEEN, change_id=F.col("change_id"))
         # Every change yields its output rows in one projection: no branch recomputes the scans.
         rows = F.array(
             F.when(ok & F.col("__next").isNotNull(), closed_new),
             F.when(ok & F.col("__next").isNull(), new_state),
             F.when(ok & (F.col("__n") == 1), closed_old),
             F.when(~ok, reject),
-            processed,
         )
         out = j.select(F.explode(F.filter(rows, lambda r: r.isNotNull())).alias("r")).select("r.*")
         store.write(out, "output", batch_id)
+        store.fold("output", OUTPUT_SCHEMA, "production_id", batch_id)
 
 
 def start_store(spark: SparkSession, root: str, line: DataFrame) -> BatchStore:
@@ -207,20 +193,14 @@ def start_store(spark: SparkSession, root: str, line: DataFrame) -> BatchStore:
 def run_production_stream(spark: SparkSession, changes: DataFrame, line: DataFrame, root: str) -> BatchStore:
     """Process every available update into the store at ``root`` and stop; restartable."""
     store = start_store(spark, root, line)
-    query = (
-        changes.writeStream.foreachBatch(ProductionVersioner(store))
-        .option("checkpointLocation", store.checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
+    store.run(changes, "change_id", ProductionVersioner(store))
     return store
 
 
 def stored_versions(store: BatchStore) -> DataFrame:
     """Every stored version: the latest state of each item plus closed versions."""
     output = store.read("output", OUTPUT_SCHEMA)
-    current = _latest_state(output).withColumn("origin", F.lit("current")).withColumn("valid_to", open_end())
+    current = store.states("output", OUTPUT_SCHEMA, "production_id").withColumn("origin", F.lit("current")).withColumn("valid_to", open_end())
     history = output.where(F.col("kind") == HISTORY).withColumn("origin", F.lit("history"))
     return current.select(*VERSION_COLUMNS).unionByName(history.select(*VERSION_COLUMNS))
 
