@@ -8,6 +8,7 @@ from tests.oracle import assert_same
 
 MODULES = [
     "timeslice.plans.customer_audit",
+    "timeslice.plans.customer_feeds",
     "timeslice.plans.customer_reads",
     "timeslice.plans.customer_writes",
     "timeslice.plans.customer_schema",
