@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from timeslice.operators import schema, writes
 from timeslice.operators.feed import change_feed
 from timeslice.operators.snapshots import totals_by_batch, versions_from_snapshots
+from timeslice.operators.sync import DigestedTable, synchronise
 from timeslice.plans.customer_repair import ADOPT_CUSTOMER_HISTORY_SQL, ADOPT_HISTORY_KEEP_GAPS_SQL, NOW, adopt_customer_history, adopt_history_keep_gaps
+from timeslice.plans.customer_writes import customer_change_apply
 from timeslice.sources.pairs import load_pair, save_pair, save_table
 from timeslice.sources.tables import new_run_folder, read_table, store
 from timeslice.spec import CUSTOMER_COLUMNS, CUSTOMER_PAYLOAD, CUSTOMERS, OPEN_END_TEXT, ntz, open_end
@@ -16,6 +18,8 @@ from timeslice.table import VersionedTable
 
 # History rows that ended before this time move to the archive: a year before now.
 ARCHIVE_BEFORE = "2024-11-05 00:00:00"
+# When the outdated copy of the customer table last received changes.
+COPIED_AT = "2025-10-25 00:00:00"
 
 
 def history_from_snapshots(spark: SparkSession, folder: str) -> DataFrame:
@@ -61,6 +65,14 @@ def history_retention(spark: SparkSession, folder: str) -> DataFrame:
     return kept.audit_trail().withColumnRenamed("origin", "place").unionByName(archive.select(F.lit("archive").alias("place"), "*"))
 
 
+def replica_sync(spark: SparkSession, folder: str) -> DataFrame:
+    """Bring a copy that stopped on 2025-10-25 up to date, and list the rows exchanged for it."""
+    run = new_run_folder(spark, "replica_sync")
+    original = DigestedTable.save(customer_change_apply(spark, folder), "c_custkey", f"{run}/original")
+    copy = DigestedTable.save(customer_change_apply(spark, folder, COPIED_AT), "c_custkey", f"{run}/copy")
+    return synchronise(original, copy, "c_custkey", f"{run}/updated")[1]
+
+
 # ------------------------------------------------------------------ reference SQL
 _PAYLOAD = ", ".join(CUSTOMER_PAYLOAD)
 _SNAPSHOTS = "(SELECT DISTINCT * FROM cust_state)"

@@ -20,7 +20,7 @@ from timeslice.operators.restore import restore_as_of
 from timeslice.plans.common import customer_current, customer_pair, distinct_changes, normalized_op
 from timeslice.sources.pairs import load_pair, save_pair, save_table
 from timeslice.sources.tables import new_run_folder
-from timeslice.spec import CUSTOMER_COLUMNS, CUSTOMER_PAYLOAD, CUSTOMERS
+from timeslice.spec import CUSTOMER_COLUMNS, CUSTOMER_PAYLOAD, CUSTOMERS, ntz
 from timeslice.table import VersionedTable
 
 log = logging.getLogger(__name__)
@@ -53,14 +53,18 @@ def load_versioned_customers(spark: SparkSession, folder: str) -> DataFrame:
     return load_pair(spark, f"{run}/pair", vt.current.schema, CUSTOMERS).current
 
 
-def customer_change_apply(spark: SparkSession, folder: str) -> DataFrame:
+def customer_change_apply(spark: SparkSession, folder: str, arrived_before: str | None = None) -> DataFrame:
     """Replay the whole customer change log on the loaded table, as if run in order.
 
+    With ``arrived_before``, only the changes that had arrived by then.
+
     Redelivered changes count once; kinds are trimmed and upper-cased; invalid and
     rejected changes are stored with a reason.  Returns every stored row afterwards.
     """
     vt, _ = loaded_customers(spark, folder)
     changes = distinct_changes(spark, folder, "cust_changes")
+    if arrived_before is not None:
+        changes = changes.where(F.col("ingested_at") < ntz(arrived_before))
     result, rejects = apply_changes(vt, changes, normalized_op(), "change_ts", ["seq", "change_id"])
     run = new_run_folder(spark, "customer_change_apply")
     save_pair(result, f"{run}/pair")
