@@ -28,7 +28,7 @@ def overtaken(changes: DataFrame, rejects: DataFrame, log: str, key: str) -> Dat
     return rows.where("late").select(
         "log", "key", "change_id", "change_ts", "ingested_at",
         F.col("by.change_id").alias("overtaken_by"), F.col("by.change_ts").alias("overtaken_by_ts"), F.col("by.ingested_at").alias("overtaken_by_ingested_at"),
-    )
+    )
 
 
 def late_change_impact(spark: SparkSession, folder: str) -> DataFrame:
@@ -62,7 +62,7 @@ def version_differences(streamed: DataFrame, replayed: DataFrame) -> DataFrame:
         "production_id", F.col("valid_from").alias("differs_from"), "differs_to",
         F.col("streamed.status").alias("streamed_status"), F.col("streamed.station").alias("streamed_station"),
         F.col("replayed.status").alias("replayed_status"), F.col("replayed.station").alias("replayed_station"),
-    )
+    )
 
 
 def stream_history_diff(spark: SparkSession, folder: str) -> DataFrame:
