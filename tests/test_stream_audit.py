@@ -66,7 +66,7 @@ def test_a_past_state_comes_back_as_new_versions(spark):
     out, blocked = restore_as_of(VersionedTable(current, history, spec), "2025-01-03", "2025-02-01")
     assert {(r.k, r.v, str(r.f)[:10]) for r in out.current.collect()} == {
         (1, "old", "2025-02-01"), (2, "same", "2025-01-01"), (3, "gone", "2025-02-01"), (5, "ahead", "2025-03-01"), (6, None, "2025-01-05"),
-    }
+    }
     added = out.history.exceptAll(history).collect()
     assert {(r.k, r.v, str(r.t)[:10]) for r in added} == {(1, "new", "2025-02-01"), (4, "young", "2025-02-01")}
     assert [r.k for r in blocked.collect()] == [5]
@@ -85,10 +85,10 @@ def test_column_differences(spark, sf001):
     assert rows == {
         ("c_address", "length", "30", "40"), ("c_phone", "masked", "true", "false"),
         ("c_valid_from", "hidden", "true", "false"), ("c_valid_to", "hidden", "true", "false"),
-    }
+    }
     left, right = (spark.createDataFrame([], s).schema for s in ("a int, b string, c int", "b string, a bigint"))
     rows = {tuple(r) for r in column_diff(spark, left, right, Declaration({"b": 5}), Declaration()).collect()}
     assert rows == {
         ("a", "position", "1", "2"), ("a", "type", "int", "bigint"), ("b", "position", "2", "1"),
         ("b", "length", "5", None), ("c", "missing", "present", None),
-    }
+    }
