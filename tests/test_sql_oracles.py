@@ -15,6 +15,7 @@ MODULES = [
     "timeslice.plans.customer_repair",
     "timeslice.plans.governance",
     "timeslice.plans.production",
+    "timeslice.plans.restatement",
     "timeslice.plans.shared_tables",
     "timeslice.streaming.compaction",
 ]

@@ -307,7 +307,7 @@ def snapshot_updates_at(
     out = base.join(latest, key, "left")
     return out.select(
         *[
-            F.coalesce(F.col(f"__new_{c}"), F.col(c)).alias(c) if c in values else F.col(c)
+            F.when(F.col("__last_ts").isNull() | (F.lit(values[c][1]) & F.col(f"__new_{c}").isNull()), F.col(c)).otherwise(F.col(f"__new_{c}")).alias(c) if c in values else F.col(c)
             for c in vt.current.columns
             if c != vf and c != vto
         ],

@@ -314,7 +314,7 @@ SELECT o_orderkey AS production_id, CAST(o_orderdate AS DATE) AS production_date
   TIMESTAMP '9999-12-31 23:59:59' AS valid_to
 FROM orders"""
 
-_VERSIONS = f"""
+VERSIONS_CTE = f"""
 WITH line AS (SELECT * REPLACE ({_STATUS} AS production_status_id) FROM production_line),
 ch AS (SELECT DISTINCT * FROM production_changes),
 acc AS (SELECT c.* FROM ch c JOIN line l USING (production_id) WHERE c.change_ts >= l.valid_from),
@@ -343,7 +343,7 @@ SELECT s.origin, production_id, production_date, production_station_id + moved A
   production_employee_id, n AS production_status_id, s.valid_from, s.valid_to
 FROM line, steps s"""
 
-STATION_PEAK_LOAD_SQL = _VERSIONS + """,
+STATION_PEAK_LOAD_SQL = VERSIONS_CTE + """,
 busy AS (SELECT * FROM versions WHERE production_status_id > 0 AND valid_from < valid_to),
 m AS (SELECT production_station_id AS s, valid_from AS t, 1 AS d FROM busy UNION ALL SELECT production_station_id, valid_to, -1 FROM busy),
 n AS (SELECT s, t, sum(d) AS d FROM m GROUP BY s, t HAVING sum(d) <> 0),
@@ -351,14 +351,14 @@ l AS (SELECT s, t, sum(d) OVER (PARTITION BY s ORDER BY t) AS load, lead(t) OVER
 SELECT s AS production_station_id, load::BIGINT AS peak_items, t AS peak_from, coalesce(nxt, TIMESTAMP '9999-12-31 23:59:59') AS peak_to
 FROM l QUALIFY row_number() OVER (PARTITION BY s ORDER BY load DESC, t) = 1"""
 
-PRODUCTION_CHANGE_APPLY_SQL = _VERSIONS + "\nSELECT * FROM versions"
+PRODUCTION_CHANGE_APPLY_SQL = VERSIONS_CTE + "\nSELECT * FROM versions"
 
-STATION_LOAD_AS_OF_SQL = _VERSIONS + f"""
+STATION_LOAD_AS_OF_SQL = VERSIONS_CTE + f"""
 SELECT production_station_id, count(*) AS items, avg(production_status_id)::DOUBLE AS avg_status FROM versions
 WHERE valid_from <= TIMESTAMP '{STATION_INSTANT}' AND valid_to > TIMESTAMP '{STATION_INSTANT}'
 GROUP BY production_station_id"""
 
-SNAPSHOT_DIFF_SQL = _VERSIONS + f""",
+SNAPSHOT_DIFF_SQL = VERSIONS_CTE + f""",
 b AS (SELECT production_id, production_status_id AS s, production_station_id AS st FROM versions
       WHERE valid_from <= TIMESTAMP '{DIFF_FROM}' AND valid_to > TIMESTAMP '{DIFF_FROM}'),
 a AS (SELECT production_id, production_status_id AS s, production_station_id AS st FROM versions
@@ -371,7 +371,7 @@ j AS (
   FROM b FULL JOIN a USING (production_id))
 SELECT * FROM j WHERE change IS NOT NULL"""
 
-FIELD_LEVEL_CHANGES_SQL = _VERSIONS + """,
+FIELD_LEVEL_CHANGES_SQL = VERSIONS_CTE + """,
 p AS (SELECT v.production_id, v.version_no, v.valid_from, v.production_status_id AS ns, v.production_station_id AS nst,
         o.production_status_id AS os, o.production_station_id AS ost
       FROM versions v JOIN versions o ON o.production_id = v.production_id AND o.version_no = v.version_no - 1)
@@ -379,7 +379,7 @@ SELECT production_id, version_no, 'production_status_id' AS column_name, valid_f
 FROM p WHERE os IS DISTINCT FROM ns
 UNION ALL SELECT production_id, version_no, 'production_station_id', valid_from, ost, nst FROM p WHERE ost IS DISTINCT FROM nst"""
 
-DAILY_IN_PROCESS_SERIES_SQL = _VERSIONS + f""",
+DAILY_IN_PROCESS_SERIES_SQL = VERSIONS_CTE + f""",
 days AS (SELECT CAST(d AS DATE) AS day FROM range(DATE '{SERIES_DAYS[0]}', DATE '{SERIES_DAYS[1]}' + INTERVAL 1 DAY, INTERVAL 1 DAY) r(d))
 SELECT day, (SELECT count(*) FROM versions v WHERE v.production_status_id > 0
   AND v.valid_from <= CAST(day AS TIMESTAMP) AND v.valid_to > CAST(day AS TIMESTAMP)) AS items_in_process
