@@ -6,15 +6,16 @@ From ten words on, the run's last ten words are an occurrence of a window.  An i
 fewer words counts when it occurs as a whole.
 
 Words are runs of letters and digits, with A-Z lower-cased; all characters beyond ASCII
-belong to words.  The items are taken in blocks of bounded size, so that each automaton
-fits a worker; they are written to the shared folder, and each batch of documents passes
-through one after another.
+belong to words.  The items are dealt over blocks of bounded size, so that each automaton
+fits a worker.  Tasks build one automaton each and write it to the shared folder; each batch
+of documents passes through one after another.
 """
 
 from __future__ import annotations
 
 import pickle
 import re
+import uuid
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -27,7 +28,7 @@ from timeslice.llm.files import open_store
 from timeslice.sources.tables import new_run_folder
 
 WINDOW = 10
-# Words of test items in one automaton, and so in the driver and each worker at a time.
+# Words of test items in one automaton, about, and so in each worker at a time.
 BLOCK_WORDS = 300_000
 
 _WORD = re.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
@@ -144,33 +145,33 @@ class Automaton:
         return spans, items.union(*(self.items.get(s, ()) for s in states))
 
 
-def _blocks(items: DataFrame, id_column: str, text_column: str, block_words: int) -> Iterator[list[tuple[str, list[bytes]]]]:
-    """Items with their words, in blocks; the driver holds one block and one partition of items."""
-    block, size = [], 0
-    for item, text in items.where(F.col(id_column).isNotNull()).select(F.col(id_column).cast("string"), text_column).toLocalIterator():
-        words = split_words(text)
-        if block and size + len(words) > block_words:
-            yield block
-            block, size = [], 0
-        block.append((item, words))
-        size += len(words)
-    yield block
+def _write_automata(items: DataFrame, id_column: str, text_column: str, folder: str, window: int, block_words: int) -> list[str]:
+    """Deal the items over blocks of about ``block_words`` words; one task builds and stores each block's automaton.
 
+    Only the names of the stored files come back.  A task that runs twice writes two files,
+    and only the name of the one that counts is returned.
+    """
+    known = items.where(F.col(id_column).isNotNull()).select(F.col(id_column).cast("string").alias("item"), F.coalesce(text_column, F.lit("")).alias("text"))
+    words = known.agg(F.sum(F.regexp_count("text", F.lit(_WORD.pattern)))).first()[0] or 0
+    block = F.pmod(F.xxhash64("item", "text"), F.lit(words // block_words + 1))
+
+    def build(table: pa.Table) -> pa.Table:
+        automaton = Automaton([(item, split_words(text)) for item, text in zip(*(c.to_pylist() for c in table.select(["item", "text"]).columns))], window)
+        name = f"{folder}/items-{uuid.uuid4().hex}"
+        store, path = open_store(name)
+        store.create_dir(path.rsplit("/", 1)[0])
+        with store.open_output_stream(path) as file:
+            file.write(pickle.dumps(automaton))
+        return pa.table({"name": [name]})
 
-def _write_automata(blocks: Iterator[list[tuple[str, list[bytes]]]], folder: str, window: int) -> list[str]:
-    store, path = open_store(folder)
-    store.create_dir(path)
-    names = []
-    for k, block in enumerate(blocks):
-        names.append(f"{folder}/items-{k}")
-        with store.open_output_stream(f"{path}/items-{k}") as file:
-            file.write(pickle.dumps(Automaton(block, window)))
-    return names
+    return [row.name for row in known.withColumn("block", block).groupBy("block").applyInArrow(build, "name string").collect()]
 
 
 @lru_cache(maxsize=1)
-def _automaton(name: str) -> Automaton:
-    """The one automaton that a worker holds at a time."""
+def _automaton(name: str | None) -> Automaton:
+    """The one automaton that a worker holds at a time; without a name one that finds nothing."""
+    if name is None:
+        return Automaton([])
     store, path = open_store(name)
     with store.open_input_file(path) as file:
         return pickle.loads(file.read())
@@ -189,8 +190,7 @@ def find_passages(
     carry = [c for c in carry if c not in _FOUND.names]
     new = StructType.fromDDL("n_words bigint, spans array<struct<first:int,last:int,start:int,end:int>>, items array<string>")
     schema = StructType([*docs.select(*carry).schema, *new])
-    blocks = _blocks(items, item_column, item_text, block_words)
-    automata = _write_automata(blocks, new_run_folder(docs.sparkSession, "automata"), window)
+    automata = _write_automata(items, item_column, item_text, new_run_folder(docs.sparkSession, "automata"), window, block_words) or [None]
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
