@@ -9,7 +9,8 @@ serialises a third of the job.
 
 1. Rows get a *bucket* that never decreases along the order (a time bucket of the first
    order column).  A partial aggregation summarises each (key, bucket): first row,
-   last non-NULL value, maximum and count.  Map-side combining keeps this small.
+   last non-NULL value, maximum and count.  Map-side combining keeps this small, and only
+   keys that are cut into several buckets take part.
 2. A window over the summaries of each key (one row per bucket) carries those facts
    across bucket boundaries.
 3. The rows, joined to their bucket's carried facts, run the window locally within
@@ -90,6 +91,8 @@ def _frame(w, inclusive: bool):
 
 # Rows without a time sort first, so they form a bucket before all others.
 FIRST_BUCKET = -(2**62)
+# The bucket of all rows of a key that is not cut.
+WHOLE_KEY = FIRST_BUCKET - 1
 
 
 def keyed_scan(
@@ -97,12 +100,16 @@ def keyed_scan(
     keys: list[str],
     order: list[str],
     scans: list,
-    bucket: Column | None = None,
+    bucket: Column | str | None = None,
+    dealt: bool = False,
 ) -> DataFrame:
     """Add one column per scan, computed along ``order`` within each key.
 
     ``order`` must be a total order within a key for the result to be deterministic.
     ``bucket`` must not decrease along ``order`` within a key (see :func:`time_bucket`).
+    The name of a column made by :func:`with_buckets` may stand for it.  ``dealt`` says that
+    the rows come from :func:`drop_copies` or an earlier scan with the same keys and bucket;
+    they are not shuffled again.
     """
     values = {}
     d = df
@@ -118,11 +125,13 @@ def keyed_scan(
     if bucket is None:
         return _local(d, keys, order, scans, values, carries=None).drop(*values.values())
 
-    # One shuffle of the rows on (key, bucket); the summary, the join back and the local
-    # window all reuse it.  The key is wrapped in a struct so that NULL keys group and
-    # join like any other value.
-    k, b = "__scan_key", "__scan_bucket"
-    d = d.withColumn(k, F.struct(*[F.col(c) for c in keys])).withColumn(b, F.coalesce(bucket, F.lit(FIRST_BUCKET))).repartition(k, b)
+    # The rows are shuffled once, on (key, bucket).  The summary reads only rows of keys that
+    # are cut.  Its key is wrapped in a struct so that NULL keys group and join like others.
+    k, sb = "__scan_key", "__scan_summary_bucket"
+    b = bucket if isinstance(bucket, str) else "__scan_bucket"
+    if not isinstance(bucket, str):
+        d = d.withColumn(b, F.coalesce(bucket, F.lit(FIRST_BUCKET)))
+    key = F.struct(*[F.col(c) for c in keys])
     order_cols = [F.col(c) for c in order]
 
     aggs = []
@@ -143,13 +152,13 @@ def keyed_scan(
             aggs.append(F.max(v).alias(f"__scan_s{i}"))
         elif isinstance(s, Position):
             aggs.append(F.sum(F.when(v, 1).otherwise(0)).cast("long").alias(f"__scan_s{i}"))
-    summary = d.groupBy(k, b).agg(*aggs)
+    summary = d.where(F.col(b) != WHOLE_KEY).groupBy(key.alias(k), F.col(b).alias(sb)).agg(*aggs)
 
     # Every frame below grows or shifts by one row, so each is evaluated in one pass over
     # a key's buckets; "the next ones" are read as "the previous ones" in reverse order.
-    wk = Window.partitionBy(k).orderBy(b)
+    wk = Window.partitionBy(k).orderBy(sb)
     before = wk.rowsBetween(Window.unboundedPreceding, -1)
-    after_reversed = Window.partitionBy(k).orderBy(F.desc(b)).rowsBetween(Window.unboundedPreceding, -1)
+    after_reversed = Window.partitionBy(k).orderBy(F.desc(sb)).rowsBetween(Window.unboundedPreceding, -1)
     carried = []
     for i, s in enumerate(scans):
         src = F.col(f"__scan_s{i}")
@@ -164,12 +173,25 @@ def keyed_scan(
         else:
             c = F.sum(src).over(before)
         carried.append(c.alias(f"__scan_c{i}"))
-    summary = summary.select(k, b, *carried)
+    summary = summary.select(k, sb, *carried)
+    if isinstance(bucket, str):  # a few rows for each heavy key
+        summary = F.broadcast(summary)
 
-    joined = d.join(summary, [k, b], "inner")
+    joined = (d if dealt else d.repartition(*keys, b)).join(summary, (key == F.col(k)) & (F.col(b) == F.col(sb)), "left")
     carries = {i: f"__scan_c{i}" for i in range(len(scans))}
-    out = _local(joined, [k, b], order, scans, values, carries)
-    return out.drop(k, b, *values.values(), *carries.values())
+    out = _local(joined, [*keys, b], order, scans, values, carries)
+    return out.drop(k, sb, "__scan_bucket", *values.values(), *carries.values())
+
+
+def drop_copies(df: DataFrame, keys: list[str], order: list[str], bucket: Column | str | None) -> DataFrame:
+    """One row of those that are equal in ``keys`` and ``order``, dealt out for :func:`keyed_scan`.
+
+    ``df`` and ``bucket`` come from :func:`with_buckets`.  Copies share a bucket and are
+    neighbours in the order of the scan, so leaving them out takes no shuffle or sort of its own.
+    """
+    parts = keys if bucket is None else [*keys, BUCKET_COLUMN]
+    copy = F.row_number().over(Window.partitionBy(*parts, *order).orderBy(order[-1]))
+    return df.repartition(*parts).withColumn("__copy", copy).where("__copy = 1").drop("__copy")
 
 
 def _local(d, part_keys, order, scans, values, carries):
@@ -203,8 +225,9 @@ def _local(d, part_keys, order, scans, values, carries):
     return d
 
 
-# Rows per bucket aimed at by adaptive bucketing: a few hundred MB of typical rows.
-ROWS_PER_BUCKET = 1_000_000
+# Rows per bucket aimed at by adaptive bucketing: a few dozen MB of typical rows, so that a
+# task that gets several buckets of a heavy key needs little more memory than others.
+ROWS_PER_BUCKET = 250_000
 
 
 # Most buckets that one key is cut into.
@@ -231,14 +254,17 @@ def heavy_keys(df: DataFrame, keys: list[str], rows_per_bucket: int = ROWS_PER_B
 def time_cuts(df: DataFrame, keys: list[str], time_col: str, heavy: DataFrame, rows_per_bucket: int) -> DataFrame:
     """For each heavy key the instants that part its rows into about equal numbers.
 
-    The instants are approximate quantiles, kept in a summary of bounded size per key.
+    The instants are approximate quantiles, kept in a summary of bounded size per key.  They
+    are taken for the heaviest key; others keep every second, third and so on of theirs.
     """
     most = heavy.agg(F.max("__n")).first()[0] or 0
     parts = max(2, min(MOST_BUCKETS, -(-most // rows_per_bucket)))
     rows = df.select(F.struct(*[F.col(c) for c in keys]).alias("__bucket_key"), instant_micros(F.col(time_col)).alias("__at"))
     shares = [i / parts for i in range(1, parts)]
-    cuts = F.array_distinct(F.percentile_approx("__at", shares, 10 * MOST_BUCKETS)).alias("__cuts")
-    return rows.join(sized_broadcast(heavy), "__bucket_key", "left_semi").groupBy("__bucket_key").agg(cuts)
+    cuts = rows.join(sized_broadcast(heavy), "__bucket_key").groupBy("__bucket_key", "__n").agg(F.percentile_approx("__at", shares, 10 * MOST_BUCKETS).alias("__cuts"))
+    step = F.greatest(F.lit(1), F.floor(parts / F.ceil(F.col("__n") / rows_per_bucket)))
+    kept = F.filter("__cuts", lambda cut, i: (i + 1) % step == 0)
+    return cuts.select("__bucket_key", F.array_distinct(kept).alias("__cuts"))
 
 
 def _attach(df: DataFrame, keys: list[str], time_col: str, cuts: DataFrame, name: str) -> DataFrame:
@@ -246,7 +272,7 @@ def _attach(df: DataFrame, keys: list[str], time_col: str, cuts: DataFrame, name
     keyed = df.withColumn("__bucket_key", F.struct(*[F.col(c) for c in keys])).withColumn("__at", instant_micros(F.col(time_col)))
     joined = keyed.join(sized_broadcast(cuts), "__bucket_key", "left")
     before = F.size(F.filter("__cuts", lambda cut: cut <= F.col("__at")))
-    bucket = F.when(F.col("__cuts").isNull(), 0).otherwise(before).cast("long")
+    bucket = F.when(F.col("__cuts").isNull(), WHOLE_KEY).otherwise(before).cast("long")
     return joined.withColumn(name, bucket).drop("__bucket_key", "__at", "__cuts")
 
 
@@ -260,7 +286,7 @@ def adaptive_bucket(
 ) -> DataFrame:
     """Add column ``name``: a time bucket sized to each key's row count.
 
-    Keys with at most ``rows_per_bucket`` rows get one bucket (0).  A heavier key's rows
+    Keys with at most ``rows_per_bucket`` rows get one bucket (``WHOLE_KEY``).  A heavier key's rows
     are cut at time quantiles into buckets of about equal row counts, so that bursts are
     spread as well; only rows of the very same instant stay together.
 
@@ -289,7 +315,7 @@ def with_buckets(
     time_col: str,
     bucketing: str | int | None = "adaptive",
     stats: DataFrame | None = None,
-) -> tuple[DataFrame, Column | None]:
+) -> tuple[DataFrame, Column | str | None]:
     """``df`` with the bucket column for :func:`keyed_scan`, and that column.
 
     ``bucketing`` is ``"adaptive"`` or :class:`Adaptive` (buckets sized to each key's
@@ -309,5 +335,6 @@ def with_buckets(
         if heavy.isEmpty():
             return df, None
         cuts = time_cuts(counted, keys, time_col, heavy, bucketing.rows_per_bucket)
-        return _attach(df, keys, time_col, cuts, BUCKET_COLUMN), F.col(BUCKET_COLUMN)
-    return df.withColumn(BUCKET_COLUMN, time_bucket(time_col, int(bucketing))), F.col(BUCKET_COLUMN)
+        return _attach(df, keys, time_col, materialize(cuts, "time-cuts"), BUCKET_COLUMN), BUCKET_COLUMN
+    bucket = F.coalesce(time_bucket(time_col, int(bucketing)), F.lit(FIRST_BUCKET))
+    return df.withColumn(BUCKET_COLUMN, bucket), F.col(BUCKET_COLUMN)

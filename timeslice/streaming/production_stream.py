@@ -94,14 +94,15 @@ class ProductionVersioner:
             "production_id",
             *[F.col(c).alias(f"s_{c}") for c in state.columns if c not in ("production_id", "kind")],
         )
-        j = batch.join(st, "production_id", "left")
+        # Buckets come first: the scans' summaries then join only heavy items with their states.
+        updates, bucket = with_buckets(batch, ["production_id"], "ingested_at", "adaptive")
+        j = updates.join(st, "production_id", "left")
         pre = F.when(F.col("s_load_from").isNull(), F.lit("unknown item")).when(
             F.col("change_ts") < F.col("s_load_from"), F.lit("before load")
         )
         j = j.withColumn("__pre", pre)
 
         # Scan 1: the largest time among the item's earlier-arriving eligible updates.
-        j, bucket = with_buckets(j, ["production_id"], "ingested_at", "adaptive", stats=batch)
         order = ["ingested_at", "change_id"]
         eligible_ts = F.when(F.col("__pre").isNull(), F.col("change_ts"))
         j = keyed_scan(j, ["production_id"], order, [RunningMax("__prior_max", eligible_ts)], bucket)
@@ -121,6 +122,7 @@ class ProductionVersioner:
                 Next("__next", F.when(ok, F.col("change_ts")), skip_nulls=True),
             ],
             bucket,
+            dealt=True,
         )
 
         version = dict(
