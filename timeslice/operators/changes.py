@@ -28,7 +28,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from timeslice.operators.scan import Next, Position, Prev, keyed_scan, with_buckets
+from timeslice.operators.scan import Next, Position, Prev, drop_copies, keyed_scan, with_buckets
 from timeslice.sources.tables import materialize
 from timeslice.spec import VersionSpec, ntz, open_end
 from timeslice.table import VersionedTable
@@ -88,13 +88,15 @@ def apply_changes(
     order: list[str],
     bucketing: str | int | None = "adaptive",
     materialize: bool = True,
+    copies: bool = False,
 ) -> tuple[VersionedTable, DataFrame]:
     """Apply a log of I/U/D changes as if run one by one; return (table, rejects).
 
     ``changes`` holds the key, ``ts``, the ``order`` tie-breakers and a full new image
     for every non-period column of the table.  ``op`` must evaluate to 'I', 'U' or 'D';
     anything else is rejected as an invalid kind.  Rejects keep the change columns and
-    add ``reason``.  Current rows are assumed unique per key.
+    add ``reason``.  Current rows are assumed unique per key.  With ``copies``, changes that
+    are equal in key, ``ts`` and ``order`` were delivered again and count once.
 
     With ``materialize`` the output of each scan is stored once in the shared folder:
     the rejects, the current side and the history side all read it instead of
@@ -124,7 +126,8 @@ def apply_changes(
 
     # One row per event: the key's initial current row (kind 0), then every change.
     order_cols = ["__t", "__kind"] + [f"__o{i}" for i in range(len(order))]
-    change_type = changes.select(F.struct(*change_cols).alias("s")).schema["s"].dataType
+    extra = [c for c in change_cols if c != key and c not in payload]
+    change_type = changes.select(F.struct(*extra).alias("s")).schema["s"].dataType
     init = vt.current.select(
         F.col(key),
         F.col(vf).alias("__t"),
@@ -142,7 +145,7 @@ def apply_changes(
         *[F.col(c).alias(f"__o{i}") for i, c in enumerate(order)],
         F.col("__op"),
         pre_reason.alias("__pre"),
-        F.struct(*change_cols).alias("__change"),
+        F.struct(*extra).alias("__change"),
         *[F.col(c) for c in payload],
     )
     raw_times = vt.current.select(F.col(key), F.col(vf).alias("__t")).unionByName(
@@ -152,13 +155,17 @@ def apply_changes(
     setter = F.when(F.col("__pre").isNotNull(), F.lit(None)).when(
         F.col("__op").isin("S", INSERT), F.lit("E")
     ).when(F.col("__op") == DELETE, F.lit("N"))
-    events = keyed_scan(events, [key], order_cols, [Prev("__state", setter)], bucket)
+    if copies:
+        events = drop_copies(events, [key], order_cols, bucket)
+    events = keyed_scan(events, [key], order_cols, [Prev("__state", setter)], bucket, dealt=copies)
     exists = F.coalesce(F.col("__state"), F.lit("N")) == "E"
     reason = F.when(F.col("__op") == "S", F.lit(None)).when(F.col("__pre").isNotNull(), F.col("__pre")).when(
         (F.col("__op") == INSERT) & exists, F.lit("insert of an existing key")
     ).when((F.col("__op") != INSERT) & ~exists, F.lit("no current row"))
     events = _materialize(events.withColumn("__reason", reason).drop("__state", "__pre"), materialize)
-    rejects = events.where(F.col("__reason").isNotNull()).select("__change.*", F.col("__reason").alias("reason"))
+    rejects = events.where(F.col("__reason").isNotNull()).select(
+        *[F.col(f"__change.{c}" if c in extra else c).alias(c) for c in change_cols], F.col("__reason").alias("reason")
+    )
 
     kept = events.where(F.col("__reason").isNull())
     kept = keyed_scan(kept, [key], order_cols, [Next("__next", F.col("__t"))], bucket)
@@ -185,6 +192,7 @@ def apply_updates(
     version_col: str = "version_no",
     bucketing: str | int | None = "adaptive",
     materialize: bool = True,
+    copies: bool = False,
 ) -> tuple[DataFrame, DataFrame]:
     """Apply update-only changes to a keyed table, numbering the versions.
 
@@ -192,10 +200,12 @@ def apply_updates(
     accepted when its key has a current row and its time is not before that row's
     start; accepted changes of a key apply in ``[ts] + order`` order.  Each one closes
     the version before it at ``ts`` and opens a new one; equal times leave zero-length
-    versions.  Columns not in ``values`` keep the loaded row's value.
+    versions.  Columns not in ``values`` keep the loaded row's value.  With ``copies``,
+    changes that are equal in key, ``ts`` and ``order`` were delivered again and count once.
 
-    One ordered scan per key (see :mod:`timeslice.operators.scan`) yields the version
-    number, the carried values and each version's end together.  Returns (versions with
+    Loaded rows and changes are shuffled once.  One ordered scan per key (see
+    :mod:`timeslice.operators.scan`) finds the changes that come after the loaded row, and a
+    second over the same partitions yields their number, the carried values and each version's end.  Returns (versions with
     ``origin``, ``version_col`` and every table column; rejected changes with ``reason``).
     """
     (key,) = vt.spec.key
@@ -207,7 +217,8 @@ def apply_updates(
         *changes.columns,
         F.when(F.col("__start").isNull(), F.lit("unknown item")).otherwise(F.lit("before load")).alias("reason"),
     )
-    accepted = known.where(F.col(ts) >= F.col("__start"))
+    if copies:
+        rejected = rejected.dropDuplicates([key, ts, *order])
 
     carried = [c for c in cols if c not in (key, vf, vto)]
     order_cols = ["__t", "__kind"] + [f"__o{i}" for i in range(len(order))]
@@ -218,7 +229,7 @@ def apply_updates(
         *[F.lit(None).cast(changes.schema[c].dataType).alias(f"__o{i}") for i, c in enumerate(order)],
         *[F.col(c).alias(f"__v_{c}") for c in carried],
     )
-    upd = accepted.select(
+    upd = changes.select(
         F.col(key),
         F.col(ts).alias("__t"),
         F.lit(1).alias("__kind"),
@@ -237,7 +248,11 @@ def apply_updates(
         changes.select(F.col(key), F.col(ts).alias("__t"))
     )
     events, bucket = with_buckets(events, [key], "__t", bucketing, stats=raw_times)
-    out = keyed_scan(events, [key], order_cols, scans, bucket)
+    if copies:
+        events = drop_copies(events, [key], order_cols, bucket)
+    loaded = Prev("__loaded", F.when(F.col("__kind") == 0, F.lit(True)), inclusive=True)
+    events = keyed_scan(events, [key], order_cols, [loaded], bucket, dealt=copies).where("__loaded")
+    out = keyed_scan(events, [key], order_cols, scans, bucket, dealt=True)
     picked = {c: (F.col(f"__c_{c}") if c not in values or values[c][1] else F.col(f"__v_{c}")) for c in carried}
     versions = out.select(
         F.when(F.col("__next").isNull(), F.lit("current")).otherwise(F.lit("history")).alias("origin"),

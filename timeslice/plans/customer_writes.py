@@ -19,7 +19,7 @@ from timeslice.operators.load import split_load
 from timeslice.operators.restore import restore_as_of
 from timeslice.plans.common import customer_current, customer_pair, distinct_changes, normalized_op
 from timeslice.sources.pairs import load_pair, save_pair, save_table
-from timeslice.sources.tables import new_run_folder
+from timeslice.sources.tables import new_run_folder, read_table
 from timeslice.spec import CUSTOMER_COLUMNS, CUSTOMER_PAYLOAD, CUSTOMERS, ntz
 from timeslice.table import VersionedTable
 
@@ -62,10 +62,10 @@ def customer_change_apply(spark: SparkSession, folder: str, arrived_before: str
     rejected changes are stored with a reason.  Returns every stored row afterwards.
     """
     vt, _ = loaded_customers(spark, folder)
-    changes = distinct_changes(spark, folder, "cust_changes")
+    changes = read_table(spark, folder, "cust_changes")
     if arrived_before is not None:
         changes = changes.where(F.col("ingested_at") < ntz(arrived_before))
-    result, rejects = apply_changes(vt, changes, normalized_op(), "change_ts", ["seq", "change_id"])
+    result, rejects = apply_changes(vt, changes, normalized_op(), "change_ts", ["seq", "change_id"], copies=True)
     run = new_run_folder(spark, "customer_change_apply")
     save_pair(result, f"{run}/pair")
     save_table(rejects, f"{run}/rejects")

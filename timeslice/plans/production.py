@@ -121,8 +121,8 @@ def production_versions(spark: SparkSession, folder: str) -> tuple[DataFrame, Da
     Redelivered changes count once.  Returns (versions, rejected changes with reason).
     """
     vt = production_line(spark, folder)
-    changes = _distinct_changes(spark, folder, "production_changes")
-    versions, rejected = apply_updates(vt, changes, "change_ts", ["seq", "change_id"], update_values())
+    changes = read_table(spark, folder, "production_changes")
+    versions, rejected = apply_updates(vt, changes, "change_ts", ["seq", "change_id"], update_values(), copies=True)
     return versions.select(*VERSION_COLUMNS), rejected
 
 
