@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from timeslice.operators.joins import sized_broadcast
 from timeslice.operators.scan import Next, Prev, keyed_scan, with_buckets
-from timeslice.plans.common import distinct_changes
 from timeslice.plans.production import production_versions
-from timeslice.sources.tables import materialize
+from timeslice.sources.tables import materialize, read_table
 from timeslice.spec import open_end
 from timeslice.streaming import customer_stream, production_stream
 
@@ -17,15 +17,15 @@ def overtaken(changes: DataFrame, rejects: DataFrame, log: str, key: str) -> Dat
     """Each late change of a log with the accepted change that overtook it.
 
     Accepted changes of a key have ascending times in arrival order, so the first to arrive
-    with a later time is also the next one by time.
+    with a later time is also the next one by time.  ``changes`` may hold redelivered copies.
     """
     refused = rejects.select("change_id", F.when(F.startswith("reason", F.lit("late")), True).otherwise(False).alias("late"))
-    rows = changes.join(refused, "change_id", "left").where("late is null or late")
+    rows = changes.join(sized_broadcast(refused), "change_id", "left").where("late is null or late")
     rows = rows.select(F.lit(log).alias("log"), F.col(key).alias("key"), "change_id", "change_ts", "ingested_at", F.coalesce("late", F.lit(False)).alias("late"))
-    rows, bucket = with_buckets(rows, ["key"], "change_ts", "adaptive")
+    rows, bucket = with_buckets(rows, ["key"], "change_ts", "adaptive", stats=changes.withColumnRenamed(key, "key"))
     accepted = F.when(~F.col("late"), F.struct("change_id", "change_ts", "ingested_at"))
     rows = keyed_scan(rows, ["key"], ["change_ts", "late", "ingested_at", "change_id"], [Next("by", accepted, skip_nulls=True)], bucket)
-    return rows.where("late").select(
+    return rows.where("late").dropDuplicates(["change_id"]).select(
         "log", "key", "change_id", "change_ts", "ingested_at",
         F.col("by.change_id").alias("overtaken_by"), F.col("by.change_ts").alias("overtaken_by_ts"), F.col("by.ingested_at").alias("overtaken_by_ingested_at"),
     )
@@ -35,8 +35,8 @@ def late_change_impact(spark: SparkSession, folder: str) -> DataFrame:
     """Changes of both logs that the streaming jobs refuse as late, with what overtook them."""
     production = production_stream.stored_rejects(production_stream.run_on_tables(spark, folder, "late_production_changes"))
     customers = customer_stream.rejected_changes(customer_stream.run_on_tables(spark, folder, "late_customer_changes"))
-    return overtaken(distinct_changes(spark, folder, "production_changes"), production, "production", "production_id").unionByName(
-        overtaken(distinct_changes(spark, folder, "cust_changes"), customers, "customer", "c_custkey")
+    return overtaken(read_table(spark, folder, "production_changes"), production, "production", "production_id").unionByName(
+        overtaken(read_table(spark, folder, "cust_changes"), customers, "customer", "c_custkey")
     )
 
 
