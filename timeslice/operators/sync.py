@@ -74,9 +74,12 @@ def row_differences(original: DigestedTable, copy: DigestedTable) -> tuple[DataF
     Repeated rows are counted, and NULLs are equal.
     """
     ranges = differing_ranges(original, copy)
-    theirs, mine = (materialize(table.rows(ranges), "differing-rows") for table in (original, copy))
-    add, remove = theirs.exceptAll(mine), mine.exceptAll(theirs)
-    return materialize(add.select(F.lit("add").alias("action"), "*").unionByName(remove.select(F.lit("remove").alias("action"), "*")), "row-differences"), ranges
+    theirs, mine = (table.rows(ranges).withColumn("__n", F.lit(n)) for table, n in ((original, 1), (copy, -1)))
+    columns = original.schema.names
+    counted = theirs.unionByName(mine).groupBy(*columns).agg(F.sum("__n").cast("int").alias("__n")).where("__n <> 0")
+    times = F.explode(F.sequence(F.lit(1), F.abs("__n"))).alias("__time")
+    rows = counted.select(F.when(F.col("__n") > 0, "add").otherwise("remove").alias("action"), *columns, times)
+    return materialize(rows.drop("__time"), "row-differences"), ranges
 
 
 def synchronise(original: DigestedTable, copy: DigestedTable, key: str, folder: str) -> tuple[DigestedTable, DataFrame]:
