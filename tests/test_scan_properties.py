@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from tests.oracle import norm
 from timeslice.operators.asof import as_of_join, as_of_join_plain
-from timeslice.operators.scan import Adaptive, Next, Position, Prev, RunningMax, adaptive_bucket, keyed_scan, time_bucket
+from timeslice.operators import scan
+from timeslice.operators.scan import Adaptive, Next, Parts, Position, Prev, RunningMax, adaptive_bucket, drop_copies, keyed_scan, time_bucket, with_buckets
 from timeslice.spec import VersionSpec
 
 T0 = datetime.datetime(2024, 1, 1)
@@ -90,3 +91,30 @@ def test_hybrid_as_of_join_equals_range_join(spark, versions, probe_rows):
     plain = as_of_join_plain(v, SPEC, p, "pk", "ts", cols)
     assert rows_of(hybrid) == rows_of(plain)
     assert rows_of(adaptive) == rows_of(plain)
+
+
+def test_tasks_of_a_larger_scan_hold_no_more_rows(spark, monkeypatch):
+    monkeypatch.setattr(scan, "ROWS_PER_PARTITION", 100)
+    at = F.timestamp_seconds(F.col("id")).cast("timestamp_ntz").alias("t")
+    df = spark.range(8000).select((F.col("id") % 2000).alias("k"), at)
+    for bucketing in ("adaptive", Adaptive(rows_per_bucket=3)):
+        rows, parts = with_buckets(df, ["k"], "t", bucketing)
+        for dealt in (False, True):
+            given = drop_copies(rows, ["k"], ["t"], parts) if dealt else rows
+            out = keyed_scan(given, ["k"], ["t"], [Position("pos")], parts, dealt=dealt)
+            sizes = [r["count"] for r in out.groupBy(F.spark_partition_id()).count().collect()]
+            assert sum(sizes) == 8000 and max(sizes) < 250
+
+
+def test_scanned_values_are_not_shuffled_beside_their_columns(spark):
+    df = spark.createDataFrame([(1, 2, 3)], "k int, t int, b int")
+    out = keyed_scan(df, ["k"], ["t"], [Prev("before", F.col("t") + 1)], Parts("b"))
+    plan = out._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    (at,) = [i for i, line in enumerate(plan) if "RepartitionByExpression" in line]
+    depth = plan[at].index("RepartitionByExpression")
+    below = []
+    for line in plan[at + 1:]:
+        if len(line) - len(line.lstrip(" :+-")) <= depth:
+            break
+        below.append(line)
+    assert below and not any("__scan_v" in line for line in below)

@@ -51,7 +51,7 @@ def as_of_join(
     v = versions.select(F.col(key).alias("__k"), *[F.col(c) for c in [vf, vto] + tiebreak])
     v, bucket = with_buckets(v, ["__k"], vf, bucketing)
     v = keyed_scan(v, ["__k"], [vf, vto] + tiebreak, [Next("__next_from", F.col(vf))], bucket)
-    if bucket is not None:
+    if bucket.bucket is not None:
         v = v.drop(BUCKET_COLUMN)
     overlaps = F.coalesce(F.col(vto) > F.col("__next_from"), F.lit(False))
     flagged = v.where(overlaps).select("__k", *[F.col(c).alias(f"__v_{c}") for c in carried])

@@ -51,7 +51,7 @@ def validate_history(
     live = F.col(vf) < F.col(vto)
     live_rows, bucket = with_buckets(h.where(live), [key], vf, bucketing)
     scanned = keyed_scan(live_rows, [key], _order(history, spec), [RunningMax("__prev_end", F.col(vto))], bucket)
-    if bucket is not None:
+    if bucket.bucket is not None:
         scanned = scanned.drop(BUCKET_COLUMN)
     rest = h.where(~live).withColumn("__prev_end", F.lit(None).cast(h.schema[vto].dataType))
     rows = scanned.unionByName(rest)
@@ -83,7 +83,7 @@ def next_start(
     (key,) = spec.key
     rows, bucket = with_buckets(history, [key], spec.valid_from, bucketing)
     scanned = keyed_scan(rows, [key], _order(history, spec), [Next("__next", F.col(spec.valid_from))], bucket)
-    if bucket is not None:
+    if bucket.bucket is not None:
         scanned = scanned.drop(BUCKET_COLUMN)
     return scanned.withColumn(name, F.coalesce(F.col("__next"), F.col(spec.valid_to))).drop("__next")
 

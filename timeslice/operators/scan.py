@@ -25,7 +25,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from timeslice.operators.joins import sized_broadcast
@@ -89,6 +89,27 @@ def _frame(w, inclusive: bool):
     return w.rowsBetween(Window.unboundedPreceding, Window.currentRow if inclusive else -1)
 
 
+@dataclass(frozen=True)
+class Parts:
+    """How the rows of a scan are dealt out to tasks.
+
+    ``bucket`` is the column that cuts heavy keys, if any is cut.  ``count`` is the number of
+    partitions; it grows with the rows, so that a task of a larger table holds no more of
+    them.  Without it Spark chooses the number.
+    """
+
+    bucket: Column | str | None = None
+    count: int | None = None
+
+    def columns(self, keys: list[str]) -> list[str]:
+        """The columns whose values each partition holds whole; ``bucket`` must be a name."""
+        return keys if self.bucket is None else [*keys, self.bucket]
+
+    def deal(self, df: DataFrame, keys: list[str]) -> DataFrame:
+        columns = self.columns(keys)
+        return df.repartition(*columns) if self.count is None else df.repartition(self.count, *columns)
+
+
 # Rows without a time sort first, so they form a bucket before all others.
 FIRST_BUCKET = -(2**62)
 # The bucket of all rows of a key that is not cut.
@@ -100,37 +121,40 @@ def keyed_scan(
     keys: list[str],
     order: list[str],
     scans: list,
-    bucket: Column | str | None = None,
+    bucket: Parts | Column | str | None = None,
     dealt: bool = False,
 ) -> DataFrame:
     """Add one column per scan, computed along ``order`` within each key.
 
     ``order`` must be a total order within a key for the result to be deterministic.
     ``bucket`` must not decrease along ``order`` within a key (see :func:`time_bucket`).
-    The name of a column made by :func:`with_buckets` may stand for it.  ``dealt`` says that
-    the rows come from :func:`drop_copies` or an earlier scan with the same keys and bucket;
+    What :func:`with_buckets` returns may stand for it.  ``dealt`` says that the rows come from
+    :meth:`Parts.deal`, :func:`drop_copies` or an earlier scan with the same keys and bucket;
     they are not shuffled again.
     """
-    values = {}
-    d = df
-    for i, s in enumerate(scans):
-        tmp = f"__scan_v{i}"
-        if isinstance(s, Position):
-            expr = F.lit(True) if s.where is None else F.coalesce(s.where, F.lit(False))
-        else:
-            expr = s.value
-        d = d.withColumn(tmp, expr)
-        values[i] = tmp
+    parts = bucket if isinstance(bucket, Parts) else Parts(bucket)
+    bucket = parts.bucket
+    values = {i: f"__scan_v{i}" for i in range(len(scans))}
+
+    def valued(rows: DataFrame) -> DataFrame:
+        for i, s in enumerate(scans):
+            if isinstance(s, Position):
+                expr = F.lit(True) if s.where is None else F.coalesce(s.where, F.lit(False))
+            else:
+                expr = s.value
+            rows = rows.withColumn(values[i], expr)
+        return rows
 
     if bucket is None:
-        return _local(d, keys, order, scans, values, carries=None).drop(*values.values())
+        rows = df if dealt or parts.count is None else parts.deal(df, keys)
+        return _local(valued(rows), keys, order, scans, values, carries=None).drop(*values.values())
 
     # The rows are shuffled once, on (key, bucket).  The summary reads only rows of keys that
     # are cut.  Its key is wrapped in a struct so that NULL keys group and join like others.
     k, sb = "__scan_key", "__scan_summary_bucket"
     b = bucket if isinstance(bucket, str) else "__scan_bucket"
     if not isinstance(bucket, str):
-        d = d.withColumn(b, F.coalesce(bucket, F.lit(FIRST_BUCKET)))
+        df = df.withColumn(b, F.coalesce(bucket, F.lit(FIRST_BUCKET)))
     key = F.struct(*[F.col(c) for c in keys])
     order_cols = [F.col(c) for c in order]
 
@@ -152,7 +176,7 @@ def keyed_scan(
             aggs.append(F.max(v).alias(f"__scan_s{i}"))
         elif isinstance(s, Position):
             aggs.append(F.sum(F.when(v, 1).otherwise(0)).cast("long").alias(f"__scan_s{i}"))
-    summary = d.where(F.col(b) != WHOLE_KEY).groupBy(key.alias(k), F.col(b).alias(sb)).agg(*aggs)
+    summary = valued(df.where(F.col(b) != WHOLE_KEY)).groupBy(key.alias(k), F.col(b).alias(sb)).agg(*aggs)
 
     # Every frame below grows or shifts by one row, so each is evaluated in one pass over
     # a key's buckets; "the next ones" are read as "the previous ones" in reverse order.
@@ -177,21 +201,24 @@ def keyed_scan(
     if isinstance(bucket, str):  # a few rows for each heavy key
         summary = F.broadcast(summary)
 
-    joined = (d if dealt else d.repartition(*keys, b)).join(summary, (key == F.col(k)) & (F.col(b) == F.col(sb)), "left")
+    # The scanned values are added after the shuffle, which then moves each of them once.
+    joined = valued(df if dealt else Parts(b, parts.count).deal(df, keys)).join(summary, (key == F.col(k)) & (F.col(b) == F.col(sb)), "left")
     carries = {i: f"__scan_c{i}" for i in range(len(scans))}
     out = _local(joined, [*keys, b], order, scans, values, carries)
     return out.drop(k, sb, "__scan_bucket", *values.values(), *carries.values())
 
 
-def drop_copies(df: DataFrame, keys: list[str], order: list[str], bucket: Column | str | None) -> DataFrame:
+def drop_copies(df: DataFrame, keys: list[str], order: list[str], bucket: Parts | Column | str | None) -> DataFrame:
     """One row of those that are equal in ``keys`` and ``order``, dealt out for :func:`keyed_scan`.
 
     ``df`` and ``bucket`` come from :func:`with_buckets`.  Copies share a bucket and are
     neighbours in the order of the scan, so leaving them out takes no shuffle or sort of its own.
     """
-    parts = keys if bucket is None else [*keys, BUCKET_COLUMN]
-    copy = F.row_number().over(Window.partitionBy(*parts, *order).orderBy(order[-1]))
-    return df.repartition(*parts).withColumn("__copy", copy).where("__copy = 1").drop("__copy")
+    count = bucket.count if isinstance(bucket, Parts) else None
+    cut = bucket.bucket if isinstance(bucket, Parts) else bucket
+    parts = Parts(None if cut is None else BUCKET_COLUMN, count)
+    copy = F.row_number().over(Window.partitionBy(*parts.columns(keys), *order).orderBy(order[-1]))
+    return parts.deal(df, keys).withColumn("__copy", copy).where("__copy = 1").drop("__copy")
 
 
 def _local(d, part_keys, order, scans, values, carries):
@@ -230,6 +257,11 @@ def _local(d, part_keys, order, scans, values, carries):
 ROWS_PER_BUCKET = 250_000
 
 
+# Rows aimed at for each partition of a scan that is too large to be dealt out by Spark's own
+# choice, which lets partitions grow with the table.
+ROWS_PER_PARTITION = 250_000
+
+
 # Most buckets that one key is cut into.
 MOST_BUCKETS = 4096
 
@@ -240,15 +272,28 @@ def instant_micros(t: Column) -> Column:
     return (days * 1440 + F.hour(t) * 60 + F.minute(t)) * 60_000_000 + (F.date_part(F.lit("SECOND"), t) * 1_000_000).cast("long")
 
 
-def heavy_keys(df: DataFrame, keys: list[str], rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
-    """Keys with more than ``rows_per_bucket`` rows, and their row counts.
+def key_counts(df: DataFrame, keys: list[str], rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
+    """Row counts of the keys with more than ``rows_per_bucket`` rows, and of all others together.
 
-    One aggregation, combined map-side.  There are at most ``rows / rows_per_bucket``
-    such keys, so the result is small.  The key is wrapped in a struct (``__bucket_key``)
-    so that NULL keys match.
+    The counts are combined map-side.  There are at most ``rows / rows_per_bucket`` such keys,
+    so the result is small.  The key is wrapped in a struct (``__bucket_key``) so that NULL
+    keys match; the row of the other keys has no struct.
     """
     counts = df.groupBy(F.struct(*[F.col(c) for c in keys]).alias("__bucket_key")).agg(F.count(F.lit(1)).alias("__n"))
-    return materialize(counts.where(F.col("__n") > rows_per_bucket), "heavy-keys")
+    heavy = F.when(F.col("__n") > rows_per_bucket, F.col("__bucket_key")).alias("__bucket_key")
+    return materialize(counts.groupBy(heavy).agg(F.sum("__n").alias("__n")), "key-counts")
+
+
+def heavy_keys(df: DataFrame, keys: list[str], rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
+    """Keys with more than ``rows_per_bucket`` rows, and their row counts."""
+    return key_counts(df, keys, rows_per_bucket).where("__bucket_key is not null")
+
+
+def partition_count(spark: SparkSession, rows: int) -> int | None:
+    """Partitions for a scan of ``rows`` rows; None if the usual number keeps them small enough."""
+    if rows <= ROWS_PER_PARTITION * spark.sparkContext.defaultParallelism:
+        return None
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-rows // ROWS_PER_PARTITION))
 
 
 def time_cuts(df: DataFrame, keys: list[str], time_col: str, heavy: DataFrame, rows_per_bucket: int) -> DataFrame:
@@ -315,8 +360,8 @@ def with_buckets(
     time_col: str,
     bucketing: str | int | None = "adaptive",
     stats: DataFrame | None = None,
-) -> tuple[DataFrame, Column | str | None]:
-    """``df`` with the bucket column for :func:`keyed_scan`, and that column.
+) -> tuple[DataFrame, Parts]:
+    """``df`` with the bucket column for :func:`keyed_scan`, and how to deal out its rows.
 
     ``bucketing`` is ``"adaptive"`` or :class:`Adaptive` (buckets sized to each key's
     rows, see :func:`adaptive_bucket`; a plain window when no key exceeds the budget), a
@@ -324,17 +369,19 @@ def with_buckets(
     The bucket column is named ``BUCKET_COLUMN``; drop it when done.
     """
     if bucketing is None:
-        return df, None
+        return df, Parts()
     if bucketing == "adaptive":
         bucketing = Adaptive()
     if isinstance(bucketing, Adaptive):
         # With no heavy key every key's rows fit the budget, so the plain window (one
         # shuffle on the key) is bounded and is used instead.
         counted = df if stats is None else stats
-        heavy = heavy_keys(counted, keys, bucketing.rows_per_bucket)
-        if heavy.isEmpty():
-            return df, None
-        cuts = time_cuts(counted, keys, time_col, heavy, bucketing.rows_per_bucket)
-        return _attach(df, keys, time_col, materialize(cuts, "time-cuts"), BUCKET_COLUMN), BUCKET_COLUMN
+        counts = key_counts(counted, keys, bucketing.rows_per_bucket)
+        rows, heavy = counts.agg(F.sum("__n"), F.count("__bucket_key")).first()
+        count = partition_count(df.sparkSession, rows or 0)
+        if not heavy:
+            return df, Parts(count=count)
+        cuts = time_cuts(counted, keys, time_col, counts.where("__bucket_key is not null"), bucketing.rows_per_bucket)
+        return _attach(df, keys, time_col, materialize(cuts, "time-cuts"), BUCKET_COLUMN), Parts(BUCKET_COLUMN, count)
     bucket = F.coalesce(time_bucket(time_col, int(bucketing)), F.lit(FIRST_BUCKET))
-    return df.withColumn(BUCKET_COLUMN, bucket), F.col(BUCKET_COLUMN)
+    return df.withColumn(BUCKET_COLUMN, bucket), Parts(F.col(BUCKET_COLUMN))
