@@ -175,3 +175,30 @@ def test_folded_states_give_the_same_rows(spark, sf001, monkeypatch):
     folded = newest(6)
     monkeypatch.setattr(stores, "FOLD_EVERY", 100)  # now every batch is read
     assert newest(6) == folded
+
+
+def test_production_stream_spreads_the_updates_of_a_heavy_item(spark, sf001, monkeypatch):
+    from timeslice.operators.scan import Adaptive, with_buckets
+    from timeslice.streaming import production_stream as ps
+    from timeslice.streaming.store import BatchStore
+
+    whole = ps.run_on_tables(spark, sf001, "whole_items")
+    plans, write = [], BatchStore.write
+
+    def noted(store, df, name, batch_id):
+        if batch_id >= 0:
+            plans.append(df._jdf.queryExecution().executedPlan().toString())
+        write(store, df, name, batch_id)
+
+    monkeypatch.setattr(BatchStore, "write", noted)
+    monkeypatch.setattr(ps, "with_buckets", lambda df, keys, at, _: with_buckets(df, keys, at, Adaptive(rows_per_bucket=20)))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        cut = ps.run_on_tables(spark, sf001, "cut_items")
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert _counter(ps.stored_versions(cut)) == _counter(ps.stored_versions(whole))
+    assert _counter(ps.stored_rejects(cut)) == _counter(ps.stored_rejects(whole))
+    # No join brings all updates of an item to one task.
+    joins = [line for plan in plans for line in plan.splitlines() if "Join [production_id#" in line]
+    assert joins and all("__time_bucket" in line for line in joins)

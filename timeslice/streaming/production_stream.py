@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from timeslice.functions.scalars import counter_to_long
 from timeslice.operators.scan import Next, Position, Prev, RunningMax, keyed_scan, with_buckets
-from timeslice.sources.tables import new_run_folder, read_table
+from timeslice.sources.tables import materialize, new_run_folder, read_table
 from timeslice.spec import open_end
 from timeslice.streaming.arrow import flat_schema
 from timeslice.streaming.customer_stream import change_source
@@ -42,6 +42,17 @@ OUTPUT_SCHEMA = flat_schema(
     " worker string, ingested_at timestamp_ntz, reason string"
 )
 STATE, HISTORY, REJECT = "state", "history", "reject"
+# What a batch needs of an item's stored state.
+STATE_COLUMNS = [
+    "version_no",
+    "production_date",
+    "production_station_id",
+    "production_employee_id",
+    "production_status_id",
+    "valid_from",
+    "last_ts",
+    "load_from",
+]
 VERSION_COLUMNS = [
     "production_id",
     "version_no",
@@ -88,15 +99,20 @@ class ProductionVersioner:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         store = BatchStore(batch.sparkSession, self.store.root)
-        items = batch.select("production_id").distinct()
-        state = store.states("output", OUTPUT_SCHEMA, "production_id", before=batch_id, keys=items).drop(BATCH)
+        # Updates are shuffled once, by item and, for items with very many, by time as well.  Each
+        # such part of an item then meets a copy of the item's state, by a hash join because the
+        # states of a task are few and its updates need no sort for it.
+        updates, parts = with_buckets(batch, ["production_id"], "ingested_at", "adaptive")
+        part = parts.columns(["production_id"])
+        touched = updates.select(*part).distinct()
+        state = store.states("output", OUTPUT_SCHEMA, "production_id", before=batch_id, keys=touched).drop(BATCH)
         st = state.select(
             "production_id",
-            *[F.col(c).alias(f"s_{c}") for c in state.columns if c not in ("production_id", "kind")],
+            *[F.col(c).alias(f"s_{c}") for c in STATE_COLUMNS],
         )
-        # Buckets come first: the scans' summaries then join only heavy items with their states.
-        updates, bucket = with_buckets(batch, ["production_id"], "ingested_at", "adaptive")
-        j = updates.join(st, "production_id", "left")
+        if parts.bucket is not None:
+            st = materialize(st.join(touched, "production_id"), "item-states")
+        j = parts.deal(updates, ["production_id"]).join(st.hint("shuffle_hash"), part, "left")
         pre = F.when(F.col("s_load_from").isNull(), F.lit("unknown item")).when(
             F.col("change_ts") < F.col("s_load_from"), F.lit("before load")
         )
@@ -105,7 +121,7 @@ class ProductionVersioner:
         # Scan 1: the largest time among the item's earlier-arriving eligible updates.
         order = ["ingested_at", "change_id"]
         eligible_ts = F.when(F.col("__pre").isNull(), F.col("change_ts"))
-        j = keyed_scan(j, ["production_id"], order, [RunningMax("__prior_max", eligible_ts)], bucket)
+        j = keyed_scan(j, ["production_id"], order, [RunningMax("__prior_max", eligible_ts)], parts, dealt=True)
         bound = F.greatest(F.col("__prior_max"), F.col("s_last_ts"))
         late = F.col("__pre").isNull() & F.coalesce(F.col("change_ts") < bound, F.lit(False))
         j = j.withColumn("__reason", F.coalesce(F.col("__pre"), F.when(late, F.lit("late"))))
@@ -121,7 +137,7 @@ class ProductionVersioner:
                 Prev("__station", F.when(ok, F.col("production_station_id")), inclusive=True),
                 Next("__next", F.when(ok, F.col("change_ts")), skip_nulls=True),
             ],
-            bucket,
+            parts,
             dealt=True,
         )
 
