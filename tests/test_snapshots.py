@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.oracle import norm
+from timeslice.operators import scan
 from timeslice.operators.changes import snapshot_from_changes
 from timeslice.plans import production
 from timeslice.plans.shared_tables import user_versions
@@ -34,3 +35,10 @@ def test_production_state_equals_as_of(spark, sf001, t):
     versions, _ = production.production_versions(spark, sf001)
     at = versions.where((F.col("valid_from") <= t) & (F.col("valid_to") > t))
     assert rows(production.production_state_at(spark, sf001, t), cols) == rows(at, cols)
+
+
+def test_field_changes_of_a_larger_log_come_from_more_tasks(spark, sf001, monkeypatch):
+    want = production.field_level_changes(spark, sf001).count()
+    monkeypatch.setattr(scan, "ROWS_PER_PARTITION", 500)
+    sizes = [r["count"] for r in production.field_level_changes(spark, sf001).groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == want and len(sizes) > 20

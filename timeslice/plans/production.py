@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from timeslice.functions.scalars import counter_to_long, long_to_counter
 from timeslice.operators.changes import apply_updates, snapshot_updates_at
+from timeslice.operators.scan import Parts, partition_count
 from timeslice.operators.schema import enable
 from timeslice.operators.writes import update
 from timeslice.plans.common import distinct_changes as _distinct_changes
@@ -186,7 +187,11 @@ def field_level_changes(spark: SparkSession, folder: str) -> DataFrame:
         "production_id", (F.col("version_no") + 1).alias("version_no"),
         F.col("production_status_id").alias("old_status"), F.col("production_station_id").alias("old_station"),
     )
-    j = cur.join(prev, ["production_id", "version_no"], "inner")
+    keys = ["production_id", "version_no"]
+    parts = Parts(count=partition_count(spark, versions.count()))
+    if parts.count is not None:
+        cur, prev = parts.deal(cur, keys), parts.deal(prev, keys)
+    j = cur.join(prev, keys, "inner")
     fields = F.array(
         F.struct(F.lit("production_status_id").alias("column_name"), F.col("old_status").alias("old_value"), F.col("new_status").alias("new_value")),
         F.struct(F.lit("production_station_id").alias("column_name"), F.col("old_station").alias("old_value"), F.col("new_station").alias("new_value")),
