@@ -116,14 +116,15 @@ def production_line(spark: SparkSession, folder: str) -> VersionedTable:
     return VersionedTable(line.select(*PRODUCTION_COLUMNS), line.where(F.lit(False)), PRODUCTION)
 
 
-def production_versions(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+def production_versions(spark: SparkSession, folder: str, materialize: bool = True) -> tuple[DataFrame, DataFrame]:
     """Every version of every item after applying all status updates in one batch.
 
-    Redelivered changes count once.  Returns (versions, rejected changes with reason).
+    Redelivered changes count once.  Returns (versions, rejected changes with reason).  A
+    caller that reads the versions once need not have them stored (``materialize``).
     """
     vt = production_line(spark, folder)
     changes = read_table(spark, folder, "production_changes")
-    versions, rejected = apply_updates(vt, changes, "change_ts", ["seq", "change_id"], update_values(), copies=True)
+    versions, rejected = apply_updates(vt, changes, "change_ts", ["seq", "change_id"], update_values(), materialize=materialize, copies=True)
     return versions.select(*VERSION_COLUMNS), rejected
 
 

@@ -68,4 +68,4 @@ def version_differences(streamed: DataFrame, replayed: DataFrame) -> DataFrame:
 def stream_history_diff(spark: SparkSession, folder: str) -> DataFrame:
     """Periods in which the streamed production history differs from a full replay of the log."""
     streamed = production_stream.production_change_stream(spark, folder)
-    return version_differences(streamed, production_versions(spark, folder)[0])
+    return version_differences(streamed, production_versions(spark, folder, materialize=False)[0])
