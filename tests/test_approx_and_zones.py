@@ -54,3 +54,19 @@ def test_warsaw_local_time_and_offsets(spark, sf001):
         # Wall time read in Warsaw; in the repeated hour the earlier instant (fold=0).
         back = ts.replace(tzinfo=warsaw, fold=0).astimezone(utc).replace(tzinfo=None)
         assert r.utc_from_local == back
+
+
+def test_duration_quantiles_are_exact_over_day_long_ranges(spark):
+    day = 86_400
+    durations = {
+        1: [60] * 500 + [7 * i for i in range(1, 60_000)] + [3 * day] * 40,
+        2: [0, day - 1, day, day + 1, 40 * day],
+        None: [5, 5, 9],
+    }
+    rows = [(station, s) for station, values in durations.items() for s in values]
+    got = production.duration_quantiles(spark.createDataFrame(rows, "production_station_id long, seconds long")).collect()
+    assert len(got) == len(durations)
+    for r in got:
+        ds = sorted(durations[r.production_station_id])
+        assert r.versions == len(ds)
+        assert [r.p50, r.p90, r.p99] == [ds[math.ceil(q * len(ds)) - 1] for q in (0.5, 0.9, 0.99)]

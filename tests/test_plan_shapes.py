@@ -56,3 +56,10 @@ def test_chained_updates_read_the_current_side_once_each(spark, sf001):
         pair = writes.update(pair, {"c_acctbal": F.col("c_acctbal") + 1}, F.col("c_custkey") % 10 == i, f"2025-11-0{i} 12:00:00")
         scans.append(plan_text(pair.audit_trail()).split("\n\n")[0].count("Scan parquet"))
     assert len({b - a for a, b in zip(scans, scans[1:])}) == 1
+
+
+def test_duration_quantiles_keep_no_summary_per_station_in_memory(spark, sf001):
+    """Such summaries can't be spilled, and a task may hold very many stations."""
+    text = plan_text(production.version_duration_quantiles(spark, sf001))
+    assert "ObjectHashAggregate" not in text
+    assert "BroadcastExchange" not in text

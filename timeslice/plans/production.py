@@ -248,22 +248,41 @@ def approx_changed_items_daily(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def version_duration_quantiles(spark: SparkSession, folder: str) -> DataFrame:
-    """Approximate 50th, 90th and 99th percentile of closed version durations per station."""
+    """50th, 90th and 99th percentile of closed version durations, in seconds, per station."""
     versions, _ = production_versions(spark, folder)
     closed = versions.where((F.col("origin") == "history") & (F.col("valid_to") > F.col("valid_from")))
-    dur = F.timestamp_diff("SECOND", F.col("valid_from"), F.col("valid_to")).cast("double")
-    q = F.percentile_approx(dur, [0.5, 0.9, 0.99], 100000)
-    return (
-        closed.groupBy("production_station_id")
-        .agg(F.count(F.lit(1)).alias("versions"), q.alias("q"))
-        .select(
-            "production_station_id",
-            "versions",
-            F.col("q")[0].alias("p50"),
-            F.col("q")[1].alias("p90"),
-            F.col("q")[2].alias("p99"),
-        )
-    )
+    seconds = F.timestamp_diff("SECOND", F.col("valid_from"), F.col("valid_to"))
+    return duration_quantiles(closed.select("production_station_id", seconds.alias("seconds")))
+
+
+def duration_quantiles(durations: DataFrame) -> DataFrame:
+    """Number of ``seconds`` per station, and the smallest that 50, 90 and 99 % of them don't exceed.
+
+    Equal durations are counted first.  A running sum over day-long ranges of durations gives
+    the number of shorter ones before each range, and each range of a station, which has at
+    most 86,400 different durations, is scanned alone.
+    """
+    counts = materialize(durations.groupBy("production_station_id", "seconds").agg(F.count(F.lit(1)).alias("n")), "duration_counts")
+    station = F.struct("production_station_id")  # so that a missing station joins like any other
+    counts = counts.select(station.alias("station"), F.expr("seconds div 86400").alias("days"), "seconds", "n")
+
+    ranges = counts.groupBy("station", "days").agg(F.sum("n").alias("n"))
+    of_station = Window.partitionBy("station")
+    earlier = of_station.orderBy("days").rowsBetween(Window.unboundedPreceding, -1)
+    opening = ranges.select("station", "days", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("opening"), F.sum("n").over(of_station).alias("versions"))
+
+    keys = ["station", "days"]
+    within = Window.partitionBy(*keys).orderBy("seconds").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    dealt = Parts(count=partition_count(durations.sparkSession, counts.count())).deal(counts, keys)
+    # A merge join keeps the counts where they were dealt to; they are never broadcast.
+    ranked = dealt.withColumn("upto", F.sum("n").over(within)).join(opening.hint("merge"), keys)
+
+    def quantile(share: float):
+        reached = F.col("opening") + F.col("upto") >= F.ceil(F.lit(share) * F.col("versions"))
+        return F.min(F.when(reached, F.col("seconds"))).cast("double")
+
+    found = ranked.groupBy("station", "versions").agg(quantile(0.5).alias("p50"), quantile(0.9).alias("p90"), quantile(0.99).alias("p99"))
+    return found.select("station.production_station_id", "versions", "p50", "p90", "p99")
 
 
 def random_sample(spark: SparkSession, folder: str) -> DataFrame:
@@ -391,6 +410,15 @@ SELECT day, (SELECT count(*) FROM versions v WHERE v.production_status_id > 0
   AND v.valid_from <= CAST(day AS TIMESTAMP) AND v.valid_to > CAST(day AS TIMESTAMP)) AS items_in_process
 FROM days"""
 
+VERSION_DURATION_QUANTILES_SQL = VERSIONS_CTE + """,
+d AS (SELECT production_station_id, datesub('second', valid_from, valid_to)::DOUBLE AS s FROM versions
+  WHERE origin = 'history' AND valid_to > valid_from),
+r AS (SELECT *, row_number() OVER (PARTITION BY production_station_id ORDER BY s) AS pos,
+  count(*) OVER (PARTITION BY production_station_id) AS n FROM d)
+SELECT production_station_id, n AS versions, min(s) FILTER (pos >= 0.5 * n) AS p50,
+  min(s) FILTER (pos >= 0.9 * n) AS p90, min(s) FILTER (pos >= 0.99 * n) AS p99
+FROM r GROUP BY production_station_id, n"""
+
 RANDOM_SAMPLE_SQL = """
 SELECT * FROM production_line ORDER BY md5('42:' || CAST(production_id AS VARCHAR)), production_id LIMIT 1000"""
 
